@@ -9,6 +9,7 @@ from tessera import schemas
 from tessera.plans import films, flights, payroll
 from tessera.plans.reports import write_reports
 from tessera.sources import read_delimited, read_nested_json
+from tessera.workspace import fresh_path
 
 FLIGHT_REPORTS = ["busiest_airports", "airport_traffic_by_year", "carrier_volume_by_year", "carrier_popularity",
                   "delays_by_year", "delays_by_month", "delays_by_weekday", "delays_by_hour", "carrier_delays",
@@ -51,10 +52,15 @@ def film_reports(spark: SparkSession, films_path: str, artists_path: str, out: s
     return write_reports(spark, results, out)
 
 
-def flight_reports(spark: SparkSession, flights_path: str, out: str) -> DataFrame:
+def flight_reports(spark: SparkSession, flights_path: str, out: str, parsed: str | None = None) -> DataFrame:
     """The seventeen flight analyses over the delimited 29-column flight file, one folder each.
 
-    A header line reads as a row with a null year, which the validity filter drops.
+    A header line reads as a row with a null year, which the validity filter drops. The text is
+    parsed once into a Parquet table at ``parsed`` (a fresh folder under the checkpoint folder by
+    default): every analysis then reads only its own columns, and a lost executor re-reads that
+    table instead of re-parsing the text.
     """
-    valid = flights.valid_flights(read_delimited(spark, flights_path, schemas.FLIGHTS))
+    parsed = parsed or fresh_path(spark, "flights_parsed")
+    flights.valid_flights(read_delimited(spark, flights_path, schemas.FLIGHTS)).write.mode("error").parquet(parsed)
+    valid = spark.read.parquet(parsed)
     return write_reports(spark, {name: getattr(flights, name)(valid) for name in FLIGHT_REPORTS}, out)
