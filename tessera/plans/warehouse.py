@@ -20,8 +20,8 @@ def parse_reservation_export(lines: DataFrame, column: str = "line") -> DataFram
     ``\\N`` or invalid field is null and fields past the sixth are dropped. Lines that are blank
     after trimming and header lines (first field ``reservation_id``) give no row.
     """
-    first = F.regexp_replace(F.split(F.col(column), ",", 2)[0], r"^\s+|\s+$", "")
-    body = lines.where(~F.col(column).rlike(r"^\s*$") & (first != "reservation_id"))
+    first = F.regexp_replace(F.split(F.col(column), ",", 2)[0], r"\A\s+|\s+\z", "")
+    body = lines.where(~F.col(column).rlike(r"\A\s*\z") & (first != "reservation_id"))
     return parse_delimited(body, RESERVATIONS, ",", column, trim=True, null_tokens=EXPORT_NULLS)
 
 

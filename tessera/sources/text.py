@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, StructType
 
 # A field's surrounding white space is not part of its value.
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = r"\A\s+|\s+\z"
 # The only accepted spellings of a date and of a decimal number.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_INTEGER = r"^[+-]?[0-9]+$"
+_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -21,7 +21,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     dropped, so files written on either platform read the same. Empty lines are empty strings.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
-    return raw.select(F.regexp_replace("value", "\r$", "").alias("line"))
+    return raw.select(F.regexp_replace("value", "\r\\z", "").alias("line"))
 
 
 def typed_field(text: Column, kind, trim: bool = False, null_tokens: tuple[str, ...] = ("",)) -> Column:

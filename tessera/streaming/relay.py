@@ -15,7 +15,7 @@ def watch_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(folder).select(F.regexp_replace("value", "\r$", "").alias("line"))
+    return reader.text(folder).select(F.regexp_replace("value", "\r\\z", "").alias("line"))
 
 
 def start_files_to_topic(spark: SparkSession, folder: str, topic_path: str, topic: str, checkpoint: str,
