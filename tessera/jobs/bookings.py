@@ -22,6 +22,13 @@ def hotels_in_city(spark: SparkSession, folder: str) -> DataFrame:
     return plan.hotels_in_city(_t(spark, folder, "hotels"))
 
 
+def hotels_in_city_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the hotels partitioned by city, then lists one city's hotels; only its folder is read."""
+    db = fresh_database(spark, "bookings")
+    write_partitioned(_t(spark, folder, "hotels"), f"{db}.hotels_partitioned", "ville")
+    return plan.hotels_in_city(spark.table(f"{db}.hotels_partitioned"))
+
+
 def reservation_details(spark: SparkSession, folder: str) -> DataFrame:
     return plan.reservation_details(_t(spark, folder, "reservations"), _t(spark, folder, "guests"),
                                     _t(spark, folder, "hotels"))

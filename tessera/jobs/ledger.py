@@ -24,6 +24,21 @@ def ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return build_ledger(spark, folder)
 
 
+def put_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies every write of ``ledger_puts`` twice to a fresh ledger; the cells equal one application."""
+    table = f"{fresh_database(spark, 'ledger')}.ledger"
+    cells.create_cell_table(spark, table, LEDGER_FAMILIES)
+    writes = read_table(spark, folder, "ledger_puts")
+    cells.put_cells(spark, table, writes)
+    cells.put_cells(spark, table, writes)
+    return cells.current_cells(spark, table)
+
+
+def cell_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ledger row as one map of its current cells."""
+    return cells.row_view(build_ledger(spark, folder))
+
+
 def get_row(spark: SparkSession, folder: str) -> DataFrame:
     return cells.get_row(build_ledger(spark, folder), ["102", "99"])
 
@@ -58,3 +73,27 @@ def scan_prefix(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_page(spark: SparkSession, folder: str) -> DataFrame:
     return cells.scan_page(build_ledger(spark, folder), 2)
+
+
+# Reference SQL (DuckDB, over view ledger_puts) for the current cells and the scans.
+CURRENT_CELLS_SQL = """
+SELECT row_key, family, qualifier, arg_max(value, (version, value)) AS value, max(version) AS version
+FROM ledger_puts WHERE family IN ('customer', 'sales') GROUP BY row_key, family, qualifier
+"""
+GET_ROW_SQL = f"SELECT * FROM ({CURRENT_CELLS_SQL}) WHERE row_key IN ('102', '99')"
+GET_CELL_SQL = (f"SELECT * FROM ({CURRENT_CELLS_SQL}) "
+                "WHERE row_key = '102' AND family = 'sales' AND qualifier = 'product'")
+SCAN_ROW_KEY_SQL = f"SELECT * FROM ({CURRENT_CELLS_SQL}) WHERE row_key > '102'"
+SCAN_FAMILY_SQL = f"SELECT * FROM ({CURRENT_CELLS_SQL}) WHERE family = 'customer'"
+SCAN_QUALIFIER_SQL = f"SELECT * FROM ({CURRENT_CELLS_SQL}) WHERE qualifier = 'amount'"
+SCAN_VALUE_CONTAINS_SQL = f"SELECT * FROM ({CURRENT_CELLS_SQL}) WHERE contains(lower(value), 'sofa')"
+SCAN_COLUMN_EQUALS_SQL = f"""
+WITH c AS ({CURRENT_CELLS_SQL})
+SELECT * FROM c WHERE row_key NOT IN (SELECT row_key FROM c WHERE family = 'sales' AND qualifier = 'amount'
+                                      AND value <> '$450.00')
+"""
+SCAN_PREFIX_SQL = f"SELECT * FROM ({CURRENT_CELLS_SQL}) WHERE starts_with(row_key, '10')"
+SCAN_PAGE_SQL = f"""
+WITH c AS ({CURRENT_CELLS_SQL})
+SELECT * FROM c WHERE row_key IN (SELECT DISTINCT row_key FROM c ORDER BY row_key LIMIT 2)
+"""

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera import sinks
 from tessera.plans import warehouse as plan
 from tessera.plans.flights import valid_flights
 from tessera.sources import read_table
@@ -22,3 +26,46 @@ def flights_partitioned_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the valid flights by year and month in a fresh table and reports each month's rows."""
     table = f"{fresh_database(spark, 'flights')}.flights_by_month"
     return plan.flights_partitioned_load(valid_flights(read_table(spark, folder, "flights")), table)
+
+
+PROJECT_TABLES = ["guests", "hotels", "reservations", "reservation_lines", "departments", "employees", "artists",
+                  "films", "flights", "text_lines", "topic_records", "ledger_puts"]
+
+
+def load_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the guests into a fresh catalog table, replacing its rows, and returns the table."""
+    table = f"{fresh_database(spark, 'load')}.clients"
+    sinks.load_table(read_table(spark, folder, "guests"), table)
+    return spark.table(table)
+
+
+def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the hotels partitioned by city (the city column last) and returns the stored rows."""
+    table = f"{fresh_database(spark, 'partitioned')}.hotels_partitioned"
+    sinks.write_partitioned(read_table(spark, folder, "hotels"), table, "ville")
+    return spark.table(table)
+
+
+def write_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the reservations in 4 hash buckets on client id and returns the stored rows."""
+    table = f"{fresh_database(spark, 'bucketed')}.reservations_bucketed"
+    sinks.write_bucketed(read_table(spark, folder, "reservations"), table, "client_id", 4)
+    return spark.table(table)
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of every table of the folder, as a load check."""
+    frames = {name: read_table(spark, folder, name) for name in PROJECT_TABLES}
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in frames.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def reset_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads a fresh booking database, empties every table of it, and reports each table's rows."""
+    database = fresh_database(spark, "reset")
+    plan.booking_warehouse_load(spark, read_table(spark, folder, "reservation_lines"),
+                                read_table(spark, folder, "guests"), read_table(spark, folder, "hotels"),
+                                database).collect()
+    remaining = [r["tableName"] for r in sinks.reset_tables(spark, database).collect()]
+    return sinks.table_row_counts(spark, {name: f"{database}.{name}" for name in remaining})

@@ -69,6 +69,16 @@ def get_row(cells: DataFrame, keys: list[str]) -> DataFrame:
     return cells.where(F.col("row_key").isin(*keys))
 
 
+def row_view(cells: DataFrame) -> DataFrame:
+    """One row per row key with its current cells as a map ``family:qualifier -> value``.
+
+    Each row's map holds only that row's cells, so the group collected per key is one row's
+    width, never a table-sized group.
+    """
+    entry = F.struct(F.concat_ws(":", "family", "qualifier").alias("column"), F.col("value"))
+    return cells.groupBy("row_key").agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("cells"))
+
+
 def get_cell(cells: DataFrame, row_key: str, family: str, qualifier: str) -> DataFrame:
     """The one current cell at (row_key, family, qualifier), or no row."""
     return cells.where((F.col("row_key") == row_key) & (F.col("family") == family)

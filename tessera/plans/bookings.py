@@ -271,3 +271,5 @@ SELECT CAST(year(date_debut) AS INTEGER) AS annee, CAST(month(date_debut) AS INT
        CAST(sum(prix_total) AS DECIMAL(20,2)) AS revenus_mensuels
 FROM reservations GROUP BY 1, 2 ORDER BY 1, 2
 """
+HOTEL_ROWS_SQL = "SELECT hotel_id, nom, etoiles, ville FROM hotels"
+RESERVATION_ROWS_SQL = "SELECT * FROM reservations"

@@ -64,8 +64,11 @@ def film_cast_details(films: DataFrame, artists: DataFrame, country: str = "US")
             .orderBy("film_id", "actor_id", F.asc_nulls_first("role")))
 
 
-def films_with_cast(films: DataFrame, artists: DataFrame, country: str = "US") -> DataFrame:
-    """Each film with the (first name, last name, role) of its cast entries naming a known artist."""
+def films_with_cast(films: DataFrame, artists: DataFrame, country: str = "US", limit: int | None = None) -> DataFrame:
+    """Each film with the (first name, last name, role) of its cast entries naming a known artist.
+
+    ``limit`` keeps only the first rows, as a preview.
+    """
     people = artists.select(F.col("_id").alias("actor_id"), "first_name", "last_name")
     cast = (_cast_entries(films, country).select("film_id", "actor_id", "role").join(people, "actor_id")
             .groupBy("film_id")
@@ -74,13 +77,17 @@ def films_with_cast(films: DataFrame, artists: DataFrame, country: str = "US") -
     heads = _films_of(films, country).select(F.col("_id").alias("film_id"), "title", "year", "genre",
                                               F.col("director.id").alias("director_id"))
     element = "struct<actor_first:string,actor_last:string,role:string>"
-    return (heads.join(cast, "film_id", "left")
-            .select("film_id", "title", "year", "genre", "director_id", _empty_if_null("actors", element))
-            .orderBy(F.asc_nulls_first("year"), "film_id"))
+    result = (heads.join(cast, "film_id", "left")
+              .select("film_id", "title", "year", "genre", "director_id", _empty_if_null("actors", element))
+              .orderBy(F.asc_nulls_first("year"), "film_id"))
+    return result.limit(limit) if limit is not None else result
+
 
+def artist_filmography(films: DataFrame, country: str = "US", limit: int | None = None) -> DataFrame:
+    """For every artist id that directs or acts: the films directed and the roles played.
 
-def artist_filmography(films: DataFrame, country: str = "US") -> DataFrame:
-    """For every artist id that directs or acts: the films directed and the roles played."""
+    ``limit`` keeps only the first rows, as a preview.
+    """
     us = _films_of(films, country)
     directed = (us.where(F.col("director.id").isNotNull())
                 .groupBy(F.col("director.id").alias("artist_id"))
@@ -89,11 +96,12 @@ def artist_filmography(films: DataFrame, country: str = "US") -> DataFrame:
     acted = (_cast_entries(films, country).where(F.col("actor_id").isNotNull())
              .groupBy(F.col("actor_id").alias("artist_id"))
              .agg(_sorted_bag("film_id", "film_title", "role").alias("films_acted")))
-    return (directed.join(acted, "artist_id", "full")
-            .select("artist_id",
-                    _empty_if_null("films_directed", "struct<film_id:string,film_title:string>"),
-                    _empty_if_null("films_acted", "struct<film_id:string,film_title:string,role:string>"))
-            .orderBy("artist_id"))
+    result = (directed.join(acted, "artist_id", "full")
+              .select("artist_id",
+                      _empty_if_null("films_directed", "struct<film_id:string,film_title:string>"),
+                      _empty_if_null("films_acted", "struct<film_id:string,film_title:string,role:string>"))
+              .orderBy("artist_id"))
+    return result.limit(limit) if limit is not None else result
 
 
 # Reference SQL (DuckDB, over views films and artists) for the flat results.

@@ -128,3 +128,4 @@ FROM employees e JOIN departments d ON e.depno = d.depno
 WHERE e.prenom IN ('Camille', 'Elise', 'Fanny', 'Inès', 'Maëlle', 'Romane', 'Victoire', 'Zoé', 'Anaïs', 'Oriane')
 GROUP BY d.name ORDER BY nb_femmes DESC
 """
+EMPLOYEES_ROWS_SQL = "SELECT id, nom, prenom, depno, region, salaire FROM employees"
