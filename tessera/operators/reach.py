@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.workspace import scratch_root
+
 
 def fewest_legs(edges: DataFrame, start: str, src: str = "src", dst: str = "dst",
                 node: str = "node", hops: str = "hops", max_rounds: int | None = None) -> DataFrame:
@@ -17,6 +19,7 @@ def fewest_legs(edges: DataFrame, start: str, src: str = "src", dst: str = "dst"
     it runs at most as many rounds as the longest shortest path.
     """
     spark = edges.sparkSession
+    scratch_root(spark)
     links = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
              .where(F.col("a").isNotNull() & F.col("b").isNotNull())
              .distinct()

@@ -85,8 +85,9 @@ def delays_by_weekday(valid: DataFrame) -> DataFrame:
 
 
 def delays_by_hour(valid: DataFrame) -> DataFrame:
-    """Late-arrival share per hour of actual departure (``dep_time`` div 100, 0 to 23)."""
-    hourly = valid.withColumn("hour", F.expr("dep_time div 100").cast("int")).where(F.col("hour").between(0, 23))
+    """Late-arrival share per hour of actual departure (``dep_time`` / 100 rounded down, 0 to 23)."""
+    hourly = (valid.withColumn("hour", F.floor(F.col("dep_time") / 100).cast("int"))
+              .where(F.col("hour").between(0, 23)))
     return _delay_measures(hourly, ["hour"], None, "delay_proportion").orderBy("hour")
 
 
@@ -228,7 +229,7 @@ DELAYS_BY_YEAR_SQL = _delay_sql("year", "*", "delay_proportion")
 DELAYS_BY_MONTH_SQL = _delay_sql("year, month", "*", "delay_proportion")
 DELAYS_BY_WEEKDAY_SQL = _delay_sql("day_of_week", "*", "delay_proportion")
 DELAYS_BY_HOUR_SQL = _delay_sql("hour", "*", "delay_proportion", "WHERE hour BETWEEN 0 AND 23",
-                                "CAST(dep_time // 100 AS INTEGER) AS hour")
+                                "CAST(floor(dep_time / 100) AS INTEGER) AS hour")
 CARRIER_DELAYS_SQL = _delay_sql("carrier", "carrier", "delay_rate")
 CARRIER_DELAYS_BY_YEAR_SQL = _delay_sql("carrier, year", "carrier", "delay_rate")
 CARRIER_DELAYS_BY_MONTH_SQL = _delay_sql("carrier, year, month", "carrier", "delay_rate")

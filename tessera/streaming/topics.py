@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.schemas import RECORDS
+from tessera.workspace import is_file, path_exists
 
 # monotonically_increasing_id() keeps a row's position within its task in the low 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
@@ -44,14 +45,11 @@ def publish(df: DataFrame, path: str, topic: str, key: Column | None, value: Col
 
 def _next_offsets(spark: SparkSession, path: str, topic: str) -> dict[int, int]:
     """Next free offset per partition: one small row per partition, read back to the driver."""
-    try:
-        stored = spark.read.schema(RECORDS).parquet(path)
-        rows = stored.where(F.col("topic") == topic).groupBy("partition").agg(F.max("offset").alias("m")).collect()
-    except Exception as err:  # a topic folder that does not exist yet has no offsets
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    if not path_exists(spark, path):
         return {}
-    return {r["partition"]: r["m"] + 1 for r in rows}
+    stored = spark.read.schema(RECORDS).parquet(path)
+    rows = stored.where(F.col("topic") == topic).groupBy("partition").agg(F.max("offset").alias("m")).collect()
+    return {r["partition"]: r["m"] + 1 for r in rows if r["m"] is not None}
 
 
 def read_topic(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
@@ -86,10 +84,7 @@ def subscribe(spark: SparkSession, path: str, topic: str | None = None, max_file
 def _folder_and_pattern(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A stream reads folders; a single file is read as its folder filtered to its name."""
     path = path.rstrip("/")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+    if is_file(spark, path):
         folder, _, name = path.rpartition("/")
         return folder, name
     return path, None
