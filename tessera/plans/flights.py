@@ -164,11 +164,13 @@ def carrier_delay_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFram
             .orderBy("carrier"))
 
 
-def approx_distinct_routes_by_carrier(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_routes_by_carrier(valid: DataFrame, rsd: float = 0.0125) -> DataFrame:
     """Estimated distinct (origin, dest) routes per carrier, by HyperLogLog++ sketches.
 
     Each route is hashed to 64 bits first so the sketch sees one value per pair. The relative
-    standard deviation ``rsd`` sets the sketch size; 1% keeps estimates well inside 5%.
+    standard deviation ``rsd`` sets the sketch size: 1.25% gives 8,192 registers per carrier, so a
+    5% error is about four standard errors, and below a few thousand routes the sketch counts
+    almost exactly. Halving ``rsd`` quadruples the sketch and its merge cost.
     """
     known = F.col("carrier").isNotNull() & F.col("origin").isNotNull() & F.col("dest").isNotNull()
     return (valid.where(known)
