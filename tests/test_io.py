@@ -143,3 +143,11 @@ def test_nested_json_round_trip(spark, scratch, small):
     made.write.json(f"{scratch}/made")
     assert sorted(rows(read_nested_json(spark, f"{scratch}/made", schemas.FILMS)), key=str) == \
         sorted(rows(made), key=str)
+
+
+def test_doubles_are_written_in_plain_notation(spark):
+    values = [60000.0, 1e7, 1.2345e7, 1e-4, -2.5e8, 123.456, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in rows(delimited(df))]
+    assert got == ["60000.0", "10000000.0", "12345000.0", "0.0001", "-250000000.0", "123.456", ""]
+    assert all(float(t) == v for t, v in zip(got, values) if v is not None)
