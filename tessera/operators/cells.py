@@ -52,6 +52,19 @@ def put_cells(spark: SparkSession, table: str, writes: DataFrame) -> DataFrame:
     return cells.where(~F.col("family").isin(*families) | F.col("family").isNull())
 
 
+def compact_cells(spark: SparkSession, table: str, target: str) -> None:
+    """Write only the current cells of ``table`` into the new table ``target``, with the same
+    declared families, leaving overwritten and repeated writes behind.
+
+    Reads of ``target`` give the same cells as reads of ``table``, from one write per cell. The
+    source table is left as it is; pointing readers at the compacted table is the caller's step.
+    """
+    if spark.catalog.tableExists(target):
+        raise ValueError(f"{target} already exists")
+    create_cell_table(spark, target, declared_families(spark, table))
+    current_cells(spark, table).sortWithinPartitions("row_key").write.insertInto(target)
+
+
 def current_cells(spark: SparkSession, table: str) -> DataFrame:
     """The current cell for every (row_key, family, qualifier)."""
     return resolve_cells(spark.table(table))

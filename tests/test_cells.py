@@ -76,3 +76,14 @@ def test_ledger_matches_sql(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
     want = sorted(tuple(r) for r in duck(folder).execute(LEDGER_SQL).fetchall())
     assert sorted(rows(ledger.ledger_upsert(spark, folder))) == want
+
+
+def test_compaction_keeps_current_cells_and_families(spark, table):
+    before = sorted(rows(cells.current_cells(spark, table)))
+    assert spark.table(table).count() == 11
+    target = f"{table}_compact"
+    cells.compact_cells(spark, table, target)
+    assert spark.table(target).count() == 8
+    assert sorted(rows(cells.current_cells(spark, target))) == before
+    assert cells.declared_families(spark, target) == ["customer", "sales"]
+    assert spark.table(table).count() == 11
