@@ -13,26 +13,29 @@ def load_table(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
-def write_partitioned(df: DataFrame, table: str, by: str | list[str], files_per_partition: int = 1) -> None:
+def write_partitioned(df: DataFrame, table: str, by: str | list[str], files_per_partition: int | None = None) -> None:
     """Write ``df`` into ``table`` partitioned by ``by``, replacing only the partitions present.
 
     A new table is created with the ``by`` columns last. An existing one is overwritten by
     position with dynamic partition overwrite, which the session setting controls for
     ``insertInto``; the setting is restored afterwards. A null value goes to the default partition.
 
-    Rows are shuffled by the partition values into ``spark.sql.shuffle.partitions`` tasks, so each
-    partition value is written by one task (one file) and many values are written in parallel.
-    ``files_per_partition`` above 1 spreads each value over that many tasks by a hash of the whole
-    row, which is deterministic, so a retried task writes exactly the rows it wrote before; use it
-    when single partition values are large.
+    Rows are shuffled by the partition values, plus a salt, into ``spark.sql.shuffle.partitions``
+    tasks. The salt spreads every partition value over ``files_per_partition`` tasks (and files),
+    so a large or hot value is written by many tasks, not one. It is a hash of the whole row, so a
+    retried task receives exactly the rows of its first attempt. By default it scales with the
+    cluster: one file per value on a small session, and shuffle partitions / 64 files per value on
+    a large one (about 300 at 20,000 partitions). The explicit task count is never merged by
+    adaptive execution, so many small values are still written in parallel.
     """
     spark = df.sparkSession
     keys = [by] if isinstance(by, str) else list(by)
     ordered = df.select(*[c for c in df.columns if c not in keys], *keys)
-    spread = list(keys)
-    if files_per_partition > 1:
-        spread.append(F.pmod(F.xxhash64(*[F.col(c) for c in ordered.columns]), F.lit(files_per_partition)))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = files_per_partition if files_per_partition else max(1, tasks // 64)
+    spread = list(keys)
+    if salts > 1:
+        spread.append(F.pmod(F.xxhash64(*[F.col(c) for c in ordered.columns]), F.lit(salts)))
     ordered = ordered.repartition(tasks, *spread)
     if not spark.catalog.tableExists(table):
         ordered.write.format("parquet").partitionBy(*keys).saveAsTable(table)

@@ -151,3 +151,14 @@ def test_doubles_are_written_in_plain_notation(spark):
     got = [r[0] for r in rows(delimited(df))]
     assert got == ["60000.0", "10000000.0", "12345000.0", "0.0001", "-250000000.0", "123.456", ""]
     assert all(float(t) == v for t, v in zip(got, values) if v is not None)
+
+
+def test_salted_partitions_spread_a_value_over_files(spark, scratch):
+    import glob
+    table = f"{fresh_database(spark, 'test')}.salted"
+    df = spark.range(2000).select((F.col("id") % 3).cast("int").alias("p"), F.col("id"))
+    write_partitioned(df, table, "p", files_per_partition=4)
+    assert spark.table(table).count() == 2000
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    files = glob.glob(location.replace("file:", "") + "/p=0/*.parquet")
+    assert 2 <= len(files) <= 4
