@@ -21,16 +21,24 @@ def _records(df: DataFrame, topic: str, key: Column, value: Column, partitions:
                         "key", "value", F.current_timestamp().alias("ts"))
 
 
-def publish(df: DataFrame, path: str, topic: str, key: Column | None, value: Column,
-            partitions: int | None = None) -> None:
+def publish(df: DataFrame, path: str | None, topic: str, key: Column | None, value: Column,
+            partitions: int | None = None, kafka_options: dict[str, str] | None = None) -> None:
     """Append the rows of ``df`` to the topic folder ``path`` as string key/value records.
 
+    With ``kafka_options`` (``kafka.bootstrap.servers`` and friends) the records go to the Kafka
+    topic instead, and the broker assigns partitions and offsets.
+
     Records go to the partition of the task that writes them (with ``partitions``, records are
     first hashed by key into that many partitions, so equal keys share one). Offsets continue
     from the partition's last stored offset and are dense within each publish. The write is one
     Spark job with an atomic commit, so a retried task never leaves duplicates.
     """
     spark = df.sparkSession
+    if kafka_options is not None:
+        (df.select((key if key is not None else F.lit(None)).cast("string").alias("key"),
+                   value.cast("string").alias("value"))
+         .write.format("kafka").options(**kafka_options).option("topic", topic).save())
+        return
     records = _records(df, topic, key if key is not None else F.lit(None), value, partitions)
     base = _next_offsets(spark, path, topic)
     if base:

@@ -49,10 +49,24 @@ def _run(counts: DataFrame, mode: str, out: str, checkpoint: str, shape, trigger
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_word_count_updates(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Emit each batch's changed words as records ``key`` (the word) and ``value`` (count as text)."""
-    shape = lambda b: b.select(F.col("word").alias("key"), F.col("count").cast("string").alias("value"))
-    return _run(word_count_updates(records), "update", out, checkpoint, shape, trigger)
+def _as_records(counts: DataFrame) -> DataFrame:
+    return counts.select(F.col("word").alias("key"), F.col("count").cast("string").alias("value"))
+
+
+def start_word_count_updates(records: DataFrame, out: str | None, checkpoint: str, trigger: dict | None = None,
+                             kafka_topic: str | None = None,
+                             kafka_options: dict[str, str] | None = None) -> StreamingQuery:
+    """Emit each batch's changed words as records ``key`` (the word) and ``value`` (count as text).
+
+    Records go to one folder per batch under ``out``, or, with ``kafka_options``, straight to the
+    Kafka topic ``kafka_topic``, whose sink takes updates as they are.
+    """
+    counts = word_count_updates(records)
+    if kafka_options is not None:
+        return (_as_records(counts).writeStream.outputMode("update").format("kafka").options(**kafka_options)
+                .option("topic", kafka_topic).option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})).start())
+    return _run(counts, "update", out, checkpoint, _as_records, trigger)
 
 
 def start_word_count_totals(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
