@@ -162,3 +162,12 @@ def test_salted_partitions_spread_a_value_over_files(spark, scratch):
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
     files = glob.glob(location.replace("file:", "") + "/p=0/*.parquet")
     assert 2 <= len(files) <= 4
+
+
+def test_write_delimited_job_has_five_commas_per_line(spark, medium):
+    lines = [line for (line,) in rows(files.write_delimited(spark, medium))]
+    employees = spark.read.parquet(f"{medium}/employees.parquet")
+    assert len(lines) == employees.count()
+    text_commas = sum((r["nom"] or "").count(",") + (r["prenom"] or "").count(",") + (r["region"] or "").count(",")
+                      for r in employees.collect())
+    assert sum(line.count(",") for line in lines) == 5 * len(lines) + text_commas

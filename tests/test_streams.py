@@ -131,3 +131,17 @@ def test_topic_to_files_and_files_to_topic(spark, scratch):
             f.write(text)
         got = jobs.files_to_topic(spark, f"{watched}/*", f"{scratch}/ft")
     assert Counter(rows(got)) == Counter([(None, "a"), (None, "b"), (None, "c"), (None, "")])
+
+
+def test_publish_records_keeps_every_line_once(spark, medium):
+    got = Counter(rows(jobs.publish_records(spark, medium)))
+    want = Counter((str(r["line_id"]), r["line"]) for r in spark.read.parquet(f"{medium}/text_lines.parquet").collect())
+    assert got == want
+
+
+def test_topic_to_files_job_writes_every_value(spark, medium):
+    got = Counter(line for (line,) in rows(jobs.stream_topic_to_files(spark, medium)))
+    values = spark.read.parquet(f"{medium}/topic_records.parquet").where(
+        (F.col("topic") == "word-lines") & F.col("value").isNotNull()).select("value").collect()
+    want = Counter(v[:-1] if v.endswith("\r") else v for (v,) in values)
+    assert got == want
