@@ -75,9 +75,20 @@ def start_word_count_totals(records: DataFrame, out: str, checkpoint: str, trigg
 
 
 def start_windowed_word_counts(records: DataFrame, out: str, checkpoint: str, window: str = "1 hour",
-                               lateness: str = "3 hours", trigger: dict | None = None) -> StreamingQuery:
-    """Emit changed (window, word) counts each batch; closed windows stop changing."""
-    return _run(windowed_word_counts(records, window, lateness), "update", out, checkpoint, lambda b: b, trigger)
+                               lateness: str = "3 hours", trigger: dict | None = None,
+                               mode: str = "update") -> StreamingQuery:
+    """Emit (window, word) counts.
+
+    ``update``: every batch emits the counts that changed, one folder per batch, so the newest row
+    per (window, word) is the count so far, also for windows still open. ``append``: a window's
+    counts are emitted once, after the watermark passes its end, to Parquet files written exactly
+    once; windows still open when the input pauses are emitted when later records close them.
+    """
+    counts = windowed_word_counts(records, window, lateness)
+    if mode == "append":
+        return (counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})).start(out))
+    return _run(counts, "update", out, checkpoint, lambda b: b, trigger)
 
 
 def latest_updates(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:

@@ -104,3 +104,14 @@ def test_monthly_bookings_keeps_null_month(spark):
     got = rows(plan.monthly_bookings(reservations))
     assert got[0] == (None, None, 1, 50.5)
     assert (2024, 1, 3, 200.0) in got
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_decimal_mean_equals_avg(spark, data_root, tables):
+    from pyspark.sql import functions as F
+    from tessera.functions import decimal_mean
+    r = spark.read.parquet(f"{data_root}/{tables}/reservations.parquet")
+    g = r.groupBy("client_id").agg(F.avg("prix_total").alias("a"),
+                                   decimal_mean(F.sum("prix_total"), F.count("prix_total")).alias("b"))
+    assert g.schema["a"].dataType == g.schema["b"].dataType
+    assert g.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0

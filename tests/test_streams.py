@@ -145,3 +145,17 @@ def test_topic_to_files_job_writes_every_value(spark, medium):
         (F.col("topic") == "word-lines") & F.col("value").isNotNull()).select("value").collect()
     want = Counter(v[:-1] if v.endswith("\r") else v for (v,) in values)
     assert got == want
+
+
+def test_append_mode_emits_each_window_once_after_it_closes(spark, scratch):
+    topic, out, ck = f"{scratch}/topic", f"{scratch}/win", f"{scratch}/ck"
+    t = dt.datetime(2024, 1, 1, 10, 30)
+    batches = [[("word-lines", 0, 0, None, "a a", t)], [("word-lines", 0, 1, None, "a b", t + dt.timedelta(minutes=10))],
+               [("word-lines", 0, 2, None, "c", t + dt.timedelta(hours=3))],
+               [("word-lines", 0, 3, None, "d", t + dt.timedelta(hours=3, minutes=5))]]
+    for batch in batches:
+        _arrive(spark, topic, batch, 1)
+        wordcount.start_windowed_word_counts(subscribe(spark, topic, "word-lines"), out, ck, lateness="1 hour",
+                                             mode="append").awaitTermination()
+    got = sorted((r["window_start"].hour, r["word"], r["count"]) for r in spark.read.parquet(out).collect())
+    assert got == [(10, "a", 3), (10, "b", 1)]
