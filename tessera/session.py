@@ -10,6 +10,9 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Small shuffles (a few MB) still spread over the cores instead of merging into one task; large
+    # ones are sized by the advisory partition size as usual.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.session.timeZone": "UTC",
     # Streaming state (running counts grow with the vocabulary) lives in RocksDB off the JVM heap,
     # and each micro-batch checkpoints only its changes.

@@ -20,23 +20,22 @@ def write_partitioned(df: DataFrame, table: str, by: str | list[str], files_per_
     position with dynamic partition overwrite, which the session setting controls for
     ``insertInto``; the setting is restored afterwards. A null value goes to the default partition.
 
-    Rows are shuffled by the partition values, plus a salt, into ``spark.sql.shuffle.partitions``
-    tasks. The salt spreads every partition value over ``files_per_partition`` tasks (and files),
-    so a large or hot value is written by many tasks, not one. It is a hash of the whole row, so a
-    retried task receives exactly the rows of its first attempt. By default it scales with the
-    cluster: one file per value on a small session, and shuffle partitions / 64 files per value on
-    a large one (about 300 at 20,000 partitions). The explicit task count is never merged by
-    adaptive execution, so many small values are still written in parallel.
+    Rows are rebalanced by the partition values before the write: adaptive execution sizes the
+    writer tasks from the shuffle's real statistics, merging small values into one task and
+    splitting a hot value (a city holding a third of the rows) over several tasks and files.
+    ``files_per_partition`` instead fixes the spread: each value goes to that many tasks by a hash
+    of the whole row, which is deterministic, so a retried task receives the rows of its first
+    attempt.
     """
     spark = df.sparkSession
     keys = [by] if isinstance(by, str) else list(by)
     ordered = df.select(*[c for c in df.columns if c not in keys], *keys)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts = files_per_partition if files_per_partition else max(1, tasks // 64)
-    spread = list(keys)
-    if salts > 1:
-        spread.append(F.pmod(F.xxhash64(*[F.col(c) for c in ordered.columns]), F.lit(salts)))
-    ordered = ordered.repartition(tasks, *spread)
+    if files_per_partition:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in ordered.columns]), F.lit(files_per_partition))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = ordered.repartition(tasks, *keys, salt)
+    else:
+        ordered = ordered.hint("rebalance", *keys)
     if not spark.catalog.tableExists(table):
         ordered.write.format("parquet").partitionBy(*keys).saveAsTable(table)
         return
