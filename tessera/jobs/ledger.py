@@ -34,6 +34,14 @@ def put_cells(spark: SparkSession, folder: str) -> DataFrame:
     return cells.current_cells(spark, table)
 
 
+def cell_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored version of the ledger cells that were overwritten, newest first."""
+    table = f"{fresh_database(spark, 'ledger')}.ledger"
+    cells.create_cell_table(spark, table, LEDGER_FAMILIES)
+    cells.put_cells(spark, table, read_table(spark, folder, "ledger_puts"))
+    return cells.cell_history(spark.table(table))
+
+
 def cell_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every ledger row as one map of its current cells."""
     return cells.row_view(build_ledger(spark, folder))
@@ -97,3 +105,13 @@ SCAN_PAGE_SQL = f"""
 WITH c AS ({CURRENT_CELLS_SQL})
 SELECT * FROM c WHERE row_key IN (SELECT DISTINCT row_key FROM c ORDER BY row_key LIMIT 2)
 """
+CELL_HISTORY_SQL = """
+WITH w AS (SELECT DISTINCT row_key, family, qualifier, value, version FROM ledger_puts
+           WHERE family IN ('customer', 'sales')),
+c AS (SELECT row_key, family, qualifier, max(version) AS cur_version,
+             arg_max(value, (version, value)) AS cur_value FROM w
+      GROUP BY row_key, family, qualifier HAVING count(*) > 1)
+SELECT w.row_key, w.family, w.qualifier, w.value, w.version,
+       (c.cur_version = w.version AND c.cur_value = w.value) AS current
+FROM w JOIN c USING (row_key, family, qualifier)
+"""

@@ -76,6 +76,14 @@ def stream_windowed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return wordcount.latest_updates(spark, f"{out}/windows", ["window_start", "window_end", "word"])
 
 
+def stream_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running record counts per topic and partition over every record; returns the last table."""
+    out = fresh_path(spark, "topic_counts")
+    records = subscribe(spark, _records_path(folder))
+    _await(wordcount.start_topic_counts(records, f"{out}/counts", f"{out}/checkpoint"))
+    return wordcount.latest_table(spark, f"{out}/counts")
+
+
 def stream_topic_to_files(spark: SparkSession, folder: str) -> DataFrame:
     """Appends the values of the text topic to text files; returns the lines of those files."""
     out = fresh_path(spark, "topic_text")
@@ -89,3 +97,9 @@ def files_to_topic(spark: SparkSession, watched: str, out: str) -> DataFrame:
     ``out/topic``, resuming from ``out/checkpoint``; returns the topic's key and value."""
     _await(relay.start_files_to_topic(spark, watched, f"{out}/topic", "lines", f"{out}/checkpoint"))
     return read_topic(spark, f"{out}/topic").select("key", "value")
+
+
+# Reference SQL (DuckDB, over view topic_records) for the record counts.
+TOPIC_COUNTS_SQL = """
+SELECT topic, partition, CAST(count(*) AS BIGINT) AS records FROM topic_records GROUP BY topic, partition
+"""

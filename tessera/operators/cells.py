@@ -70,6 +70,22 @@ def current_cells(spark: SparkSession, table: str) -> DataFrame:
     return resolve_cells(spark.table(table))
 
 
+def cell_history(writes: DataFrame, only_overwritten: bool = True) -> DataFrame:
+    """Every distinct stored write of each cell, newest version first (value order breaks ties),
+    with ``current`` marking the write reads return. With ``only_overwritten`` only cells holding
+    more than one distinct write are listed. Counting versions per cell is a map-side aggregate, so
+    a cell with many writes does not gather them in one task before the filter."""
+    distinct = writes.select(*CELL_KEY, "value", "version").distinct()
+    latest = distinct.groupBy(*CELL_KEY).agg(F.max(F.struct("version", "value")).alias("cur"),
+                                             F.count(F.lit(1)).alias("writes"))
+    if only_overwritten:
+        latest = latest.where(F.col("writes") > 1)
+    joined = distinct.join(latest, CELL_KEY)
+    is_current = (F.col("cur.version") == F.col("version")) & (F.col("cur.value") == F.col("value"))
+    return (joined.select(*CELL_KEY, "value", "version", is_current.alias("current"))
+            .orderBy(*CELL_KEY, F.desc("version"), F.desc("value")))
+
+
 def resolve_cells(writes: DataFrame) -> DataFrame:
     """Latest version per cell; on a version tie the larger value wins."""
     latest = F.max(F.struct("version", "value")).alias("cur")

@@ -37,6 +37,16 @@ def windowed_word_counts(records: DataFrame, window: str = "1 hour", lateness: s
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"))
 
 
+def topic_counts(records: DataFrame) -> DataFrame:
+    """Running number of records per topic and partition, redelivered copies included."""
+    return records.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"))
+
+
+def start_topic_counts(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Emit the whole per-topic, per-partition record count table after each batch."""
+    return _run(topic_counts(records), "complete", out, checkpoint, lambda b: b, trigger)
+
+
 def _batch_folder_writer(path: str, shape):
     def write(batch: DataFrame, batch_id: int) -> None:
         shape(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")

@@ -87,3 +87,8 @@ def test_compaction_keeps_current_cells_and_families(spark, table):
     assert sorted(rows(cells.current_cells(spark, target))) == before
     assert cells.declared_families(spark, target) == ["customer", "sales"]
     assert spark.table(table).count() == 11
+
+
+def test_history_lists_distinct_writes_newest_first(spark, table):
+    got = [r[3:] for r in rows(cells.cell_history(spark.table(table))) if r[0] in ("102", "1020")]
+    assert got == [("$9.00", 5, True), ("$450.00", 1, False), ("Nancy", 3, True), ("Metz", 3, False)]

@@ -159,3 +159,12 @@ def test_append_mode_emits_each_window_once_after_it_closes(spark, scratch):
                                              mode="append").awaitTermination()
     got = sorted((r["window_start"].hour, r["word"], r["count"]) for r in spark.read.parquet(out).collect())
     assert got == [(10, "a", 3), (10, "b", 1)]
+
+
+def test_topic_counts_include_redeliveries(spark, scratch):
+    topic, out, ck = f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ck"
+    for batch in _batches():
+        _arrive(spark, topic, batch, 1)
+        wordcount.start_topic_counts(subscribe(spark, topic), out, ck).awaitTermination()
+    got = {(r[0], r[1]): r[2] for r in rows(wordcount.latest_table(spark, out))}
+    assert got == {("word-lines", 0): 6, ("word-lines", 1): 1, ("events", 0): 1, ("events", 1): 1}
