@@ -39,6 +39,7 @@ def test_matches_reference_sql(spark, data_root, tables, job, sql):
 
 
 def _frames(spark):
+    """Guests, hotels and reservations made up for the test: namesakes, repeats, unknown and null keys."""
     guests = spark.createDataFrame(
         [(1, "Ana", "a@x", "0601"), (2, "Ana", None, None), (3, "Bo", "b@x", "0603"), (4, None, None, None)],
         "client_id bigint, nom string, email string, telephone string")

@@ -10,6 +10,7 @@ from tessera.operators import cells
 from tessera.jobs import ledger
 from tests.compare import duck, rows
 
+# Cell writes made up for the test: overwrites, a version tie, a repeat and an undeclared family.
 WRITES = [
     ("99", "customer", "name", "Ann", 1), ("99", "sales", "amount", "$450.00", 1),
     ("102", "customer", "name", "Bob", 1), ("102", "sales", "product", "Lamps", 2),

@@ -31,6 +31,7 @@ def test_matches_reference_sql(spark, data_root, tables, job, sql):
 
 @pytest.fixture()
 def staff(spark):
+    """Employees made up for the test: a null id, a repeated row, a padded first name, no department."""
     employees = spark.createDataFrame(
         [(1, "A", "Zoé", 1, "Paris", 60000.0), (None, "B", "Zoé", 1, "paris", 70000.0),
          (3, "C", " Zoé", 2, "Paris", 70000.0), (3, "C", " Zoé", 2, "Paris", 70000.0),

@@ -22,6 +22,8 @@ def _arrive(spark, topic_dir, batch, n):
 
 
 def _batches():
+    """Two arrivals of records made up for the test: empty, separator-only and null values, a
+    redelivered copy and a late record."""
     t = dt.datetime(2024, 1, 1, 10, 0)
     first = [("word-lines", 0, 0, None, "Hi, hi end.", t), ("word-lines", 0, 1, None, "", t),
              ("word-lines", 0, 2, None, ",,,", t), ("word-lines", 0, 3, None, None, t),
