@@ -98,7 +98,7 @@ def repeat_booked_hotels(hotels: DataFrame, reservations: DataFrame, more_than:
 def unbooked_hotels(hotels: DataFrame, reservations: DataFrame) -> DataFrame:
     """Hotels whose id appears in no reservation.
 
-    Reservation ids are never null, so the outer-join-and-null-id test of the original
+    Reservation ids are never null, so testing for a missing reservation id after an outer join
     equals an anti join; the booked ids are made distinct map-side before it.
     """
     booked = reservations.where(F.col("hotel_id").isNotNull()).select("hotel_id").distinct()

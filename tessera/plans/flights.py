@@ -2,8 +2,8 @@
 
 The busiest origin can hold a large share of all rows; every grouping here is a plain
 ``groupBy`` whose partial aggregation collapses such a key in each task before the shuffle, so no
-hot key reaches one reducer as raw rows. Bag counts follow the original dataflow: a count skips
-rows whose first grouped field is null, so a null-carrier group counts 0 flights.
+hot key reaches one reducer as raw rows. A group's flight count skips rows whose first grouped
+field is null, so a null-carrier group counts 0 flights.
 """
 
 from __future__ import annotations

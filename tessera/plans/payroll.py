@@ -1,7 +1,7 @@
 """Payroll analytics over ``employees`` and ``departments``.
 
-A head is a row with a non-null id, as in the original dataflow, whose bag count skips tuples
-with a null first field. Department numbers are few, so whenever employees meet departments the
+A head is a row with a non-null id: counts over a group of employees skip rows whose id is
+null. Department numbers are few, so whenever employees meet departments the
 employees are first reduced per ``depno`` (or filtered); no department-sized key ever carries a
 shuffle of all employees.
 """
