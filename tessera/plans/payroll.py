@@ -1,9 +1,10 @@
 """Payroll analytics over ``employees`` and ``departments``.
 
 A head is a row with a non-null id: counts over a group of employees skip rows whose id is
-null. Department numbers are few, so whenever employees meet departments the
-employees are first reduced per ``depno`` (or filtered); no department-sized key ever carries a
-shuffle of all employees.
+null. Departments are few. Joins that keep one row per employee let Spark broadcast the
+departments, which passes its size check. Questions answered per department count employees per
+``depno`` before any join, so a handful of department keys never carries a shuffle of every
+employee row.
 """
 
 from __future__ import annotations
