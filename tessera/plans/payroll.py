@@ -53,17 +53,16 @@ def top_salary_dept(employees: DataFrame) -> DataFrame:
 def empty_departments(departments: DataFrame, employees: DataFrame) -> DataFrame:
     """Departments left-joined with employees, keeping the joined rows whose employee id is null.
 
-    A department without employees gives one row; one with employees gives a row per employee
-    row of its number with a null id. Employees are first counted per department number, so the
-    result is built from one small row per department instead of joining every employee.
+    That is the union of two cheap parts. Each employee row with a null id and a known department
+    gives its department once. Each department with no employee row at all gives itself once.
+    Only the null-id rows and the distinct department numbers of the employees move, never every
+    employee row or a per-department array.
     """
-    counts = (employees.where(F.col("depno").isNotNull()).groupBy("depno")
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.sum(F.when(F.col("id").isNull(), 1).otherwise(0)).alias("null_ids")))
-    copies = F.when(F.col("rows").isNull(), F.lit(1)).otherwise(F.col("null_ids")).cast("int")
-    return (departments.join(counts, "depno", "left")
-            .select("depno", "name", F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy"))
-            .select("depno", "name"))
+    d = departments.select("depno", "name")
+    orphans = employees.where(F.col("id").isNull() & F.col("depno").isNotNull()).select("depno")
+    staffed = employees.where(F.col("depno").isNotNull()).select("depno").distinct()
+    return (orphans.join(d, "depno").select("depno", "name")
+            .unionByName(d.join(staffed, "depno", "left_anti")))
 
 
 def total_headcount(employees: DataFrame) -> DataFrame:
