@@ -108,9 +108,13 @@ def unbooked_hotels(hotels: DataFrame, reservations: DataFrame) -> DataFrame:
 
 def luxury_hotel_clients(guests: DataFrame, reservations: DataFrame, hotels: DataFrame,
                          more_than: int = 4) -> DataFrame:
-    """Clients with at least one booking at a hotel of more than ``more_than`` stars, once each."""
+    """Clients with at least one booking at a hotel of more than ``more_than`` stars, once each.
+
+    The qualifying client ids are made distinct map-side first, so a client with many bookings
+    is one key on the probe side of the final semi join.
+    """
     luxury = hotels.where(F.col("etoiles") > more_than).select("hotel_id")
-    clients = reservations.join(luxury, "hotel_id", "left_semi").select("client_id")
+    clients = reservations.join(luxury, "hotel_id", "left_semi").select("client_id").distinct()
     return guests.join(clients, "client_id", "left_semi").select("client_id", "nom", "email")
 
 

@@ -52,15 +52,15 @@ def write_bucketed(df: DataFrame, table: str, by: str, buckets: int = 4) -> None
     """Replace ``table`` with ``df`` hashed into ``buckets`` buckets on ``by``.
 
     Grouping or joining the table on ``by`` then needs no shuffle; the shuffle happens once, at
-    load. Rows are first hashed into a multiple of ``buckets`` tasks (at least the session's
-    shuffle partitions): Spark's bucket of a row is its hash modulo ``buckets``, so every task
-    holds rows of a single bucket and writes one file, and the write runs in parallel however few
-    buckets there are. A bucketed read runs one task per bucket, so choose ``buckets`` from the
-    table size (about one bucket per GB) for large tables.
+    load. Rows are rebalanced on ``by`` into a multiple of ``buckets`` tasks (at least the session's
+    shuffle partitions). Spark's bucket of a row is its hash modulo ``buckets``, so every task holds
+    rows of a single bucket and writes one file. Adaptive execution splits a hot key's task into
+    several files of the same bucket and merges tiny tasks. A bucketed read runs one task per
+    bucket, so choose ``buckets`` from the table size (about one bucket per GB) for large tables.
     """
     spark = df.sparkSession
     per_bucket = max(1, -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets))
-    (df.repartition(buckets * per_bucket, by).write.mode("overwrite").format("parquet")
+    (df.hint("rebalance", buckets * per_bucket, by).write.mode("overwrite").format("parquet")
      .bucketBy(buckets, by).saveAsTable(table))
 
 
