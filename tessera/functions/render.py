@@ -28,7 +28,7 @@ def plain_decimal(value: Column) -> Column:
     """
     text = value.cast("string")
     mantissa = F.substring_index(text, "E", 1)
-    exponent = F.substring_index(text, "E", -1).cast("int")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
     sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     unsigned = F.regexp_replace(mantissa, "^-", "")
     digits = F.regexp_replace(unsigned, r"\.", "")
