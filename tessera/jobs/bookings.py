@@ -18,6 +18,10 @@ def list_clients(spark: SparkSession, folder: str) -> DataFrame:
     return plan.list_clients(_t(spark, folder, "guests"))
 
 
+def clean_client_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.clean_client_contacts(_t(spark, folder, "guests"))
+
+
 def hotels_in_city(spark: SparkSession, folder: str) -> DataFrame:
     return plan.hotels_in_city(_t(spark, folder, "hotels"))
 

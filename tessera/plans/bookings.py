@@ -24,6 +24,25 @@ def list_clients(guests: DataFrame) -> DataFrame:
     return guests.select("client_id", "nom", "email", "telephone")
 
 
+def clean_client_contacts(guests: DataFrame) -> DataFrame:
+    """Every client with normalized contacts, and how many clients share the cleaned email.
+
+    The email is trimmed and lower-cased, and an empty one is null. The phone keeps only its
+    digits, with a ``+33`` country prefix written as a leading 0; a result that is not ten digits
+    is null. ``email_clients`` counts the clients holding the same cleaned email (null without one).
+    The counts are a map-side aggregate joined back on the email, so a popular email does not
+    gather its clients in one task.
+    """
+    email = F.lower(F.trim(F.col("email")))
+    digits = F.regexp_replace(F.col("telephone"), "[^0-9]", "")
+    national = F.when(F.col("telephone").startswith("+33"), F.concat(F.lit("0"), F.substring(digits, 3, 100)))
+    phone = F.coalesce(national, digits)
+    clean = guests.select("client_id", "nom", F.when(email != "", email).alias("email"),
+                          F.when(phone.rlike(r"\A[0-9]{10}\z"), phone).alias("telephone"))
+    shared = clean.where(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("email_clients"))
+    return clean.join(shared, "email", "left").select("client_id", "nom", "email", "telephone", "email_clients")
+
+
 def hotels_in_city(hotels: DataFrame, city: str = "Paris") -> DataFrame:
     """Hotels whose city equals ``city`` exactly (case and spaces count)."""
     return hotels.where(F.col("ville") == city).select("hotel_id", "nom", "etoiles", "ville")
@@ -277,3 +296,13 @@ FROM reservations GROUP BY 1, 2 ORDER BY 1, 2
 """
 HOTEL_ROWS_SQL = "SELECT hotel_id, nom, etoiles, ville FROM hotels"
 RESERVATION_ROWS_SQL = "SELECT * FROM reservations"
+CLEAN_CLIENT_CONTACTS_SQL = """
+WITH c AS (
+  SELECT client_id, nom, nullif(lower(trim(email)), '') AS email,
+         CASE WHEN telephone LIKE '+33%' THEN '0' || substr(regexp_replace(telephone, '[^0-9]', '', 'g'), 3)
+              ELSE regexp_replace(telephone, '[^0-9]', '', 'g') END AS phone
+  FROM guests)
+SELECT client_id, nom, email, CASE WHEN regexp_full_match(phone, '[0-9]{10}') THEN phone END AS telephone,
+       CASE WHEN email IS NOT NULL THEN CAST(count(*) OVER (PARTITION BY email) AS BIGINT) END AS email_clients
+FROM c
+"""

@@ -116,3 +116,14 @@ def test_decimal_mean_equals_avg(spark, data_root, tables):
                                    decimal_mean(F.sum("prix_total"), F.count("prix_total")).alias("b"))
     assert g.schema["a"].dataType == g.schema["b"].dataType
     assert g.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+
+
+def test_clean_client_contacts(spark):
+    # Contacts made up for the test, in each stored shape.
+    guests = spark.createDataFrame(
+        [(1, "A", " Ana@X.fr ", "+33 611511910"), (2, "B", "ana@x.fr", "07 95 049585"), (3, "C", "", "0227407856"),
+         (4, "D", None, "12345"), (5, "E", "ÉLO@x.fr", None)],
+        "client_id bigint, nom string, email string, telephone string")
+    got = sorted(rows(plan.clean_client_contacts(guests)))
+    assert got == [(1, "A", "ana@x.fr", "0611511910", 2), (2, "B", "ana@x.fr", "0795049585", 2),
+                   (3, "C", None, "0227407856", None), (4, "D", None, None, None), (5, "E", "élo@x.fr", None, 1)]
