@@ -94,3 +94,7 @@ def approx_distinct_routes_by_carrier(spark: SparkSession, folder: str) -> DataF
 
 def route_reachability(spark: SparkSession, folder: str) -> DataFrame:
     return plan.route_reachability(_valid(spark, folder))
+
+
+def carrier_route_share(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.carrier_route_share(_valid(spark, folder))

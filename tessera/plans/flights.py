@@ -8,7 +8,7 @@ field is null, so a null-carrier group counts 0 flights.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import ratio
@@ -151,6 +151,20 @@ def longest_routes(valid: DataFrame, k: int = 20) -> DataFrame:
                              F.asc_nulls_first("dest")])
 
 
+def carrier_route_share(valid: DataFrame) -> DataFrame:
+    """Per directed route, each carrier's flights and its share of the route's valid flights.
+
+    Flights are counted per (origin, dest, carrier) first; the route totals are then a window over
+    those few rows per route, so a busy route never gathers its flights in one task.
+    """
+    known = F.col("carrier").isNotNull() & F.col("origin").isNotNull() & F.col("dest").isNotNull()
+    per_carrier = valid.where(known).groupBy("origin", "dest", "carrier").agg(F.count(F.lit(1)).alias("flights"))
+    route = Window.partitionBy("origin", "dest")
+    return (per_carrier.withColumn("route_flights", F.sum("flights").over(route))
+            .withColumn("share", ratio(F.col("flights"), F.col("route_flights")))
+            .orderBy("origin", "dest", F.desc("flights"), "carrier"))
+
+
 def carrier_delay_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of arrival delay per carrier, with the exact count.
 
@@ -270,3 +284,12 @@ walk(airport, legs) AS (SELECT 'N7H', 0
                         WHERE walk.legs < (SELECT count(*) FROM e))
 SELECT airport, CAST(min(legs) AS INTEGER) AS legs FROM walk GROUP BY airport
 """
+CARRIER_ROUTE_SHARE_SQL = f"""
+WITH v AS ({VALID_FLIGHTS_VIEW_SQL}),
+c AS (SELECT origin, dest, carrier, count(*) AS flights FROM v
+      WHERE carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL GROUP BY origin, dest, carrier)
+SELECT origin, dest, carrier, CAST(flights AS BIGINT) AS flights,
+       CAST(sum(flights) OVER (PARTITION BY origin, dest) AS BIGINT) AS route_flights,
+       flights / sum(flights) OVER (PARTITION BY origin, dest) AS share
+FROM c
+"""
