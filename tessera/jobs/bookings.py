@@ -94,5 +94,9 @@ def hotel_nights(spark: SparkSession, folder: str) -> DataFrame:
     return plan.hotel_nights(_t(spark, folder, "hotels"), _t(spark, folder, "reservations"))
 
 
+def stay_length_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.stay_length_by_city(_t(spark, folder, "hotels"), _t(spark, folder, "reservations"))
+
+
 def monthly_bookings(spark: SparkSession, folder: str) -> DataFrame:
     return plan.monthly_bookings(_t(spark, folder, "reservations"))

@@ -98,3 +98,7 @@ def route_reachability(spark: SparkSession, folder: str) -> DataFrame:
 
 def carrier_route_share(spark: SparkSession, folder: str) -> DataFrame:
     return plan.carrier_route_share(_valid(spark, folder))
+
+
+def delay_cause_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.delay_cause_minutes(_valid(spark, folder))

@@ -206,6 +206,20 @@ def hotel_nights(hotels: DataFrame, reservations: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_last("total_nuitees"), "nom_hotel", "ville"))
 
 
+def stay_length_by_city(hotels: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Bookings per hotel city and stay length in nights (negative and null lengths kept apart).
+
+    Reservations are counted per (hotel, length) first, so the join to hotels moves one row per
+    hotel and length.
+    """
+    nights = F.datediff("date_fin", "date_debut").alias("nuitees")
+    per_hotel = (reservations.where(F.col("hotel_id").isNotNull()).groupBy("hotel_id", nights)
+                 .agg(F.count(F.lit(1)).alias("n")))
+    return (per_hotel.join(hotels.select("hotel_id", "ville"), "hotel_id")
+            .groupBy("ville", "nuitees").agg(F.sum("n").cast("bigint").alias("nombre_reservations"))
+            .orderBy(F.asc_nulls_first("ville"), F.asc_nulls_first("nuitees")))
+
+
 def monthly_bookings(reservations: DataFrame) -> DataFrame:
     """Bookings and revenue per check-in month, in date order."""
     return (reservations.groupBy(F.year("date_debut").alias("annee"), F.month("date_debut").alias("mois"))
@@ -306,3 +320,7 @@ SELECT client_id, nom, email, CASE WHEN regexp_full_match(phone, '[0-9]{10}') TH
        CASE WHEN email IS NOT NULL THEN CAST(count(*) OVER (PARTITION BY email) AS BIGINT) END AS email_clients
 FROM c
 """
+STAY_LENGTH_BY_CITY_SQL = """
+SELECT h.ville, CAST(r.date_fin - r.date_debut AS INTEGER) AS nuitees, CAST(count(*) AS BIGINT) AS nombre_reservations
+FROM reservations r JOIN hotels h ON r.hotel_id = h.hotel_id GROUP BY 1, 2
+"""

@@ -165,6 +165,23 @@ def carrier_route_share(valid: DataFrame) -> DataFrame:
             .orderBy("origin", "dest", F.desc("flights"), "carrier"))
 
 
+DELAY_CAUSES = ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"]
+
+
+def delay_cause_minutes(valid: DataFrame) -> DataFrame:
+    """Per carrier and year, the minutes of late arrival attributed to each cause, and their total.
+
+    The cause columns are filled only for arrivals more than 15 minutes late; nulls are skipped.
+    """
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c.replace("_delay", "_minutes")) for c in DELAY_CAUSES]
+    per = valid.where(F.col("carrier").isNotNull()).groupBy("carrier", "year").agg(*sums)
+    minutes = [F.col(c.replace("_delay", "_minutes")) for c in DELAY_CAUSES]
+    total = minutes[0]
+    for m in minutes[1:]:
+        total = total + m
+    return per.withColumn("total_minutes", total).orderBy("year", F.desc("total_minutes"), "carrier")
+
+
 def carrier_delay_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of arrival delay per carrier, with the exact count.
 
@@ -293,3 +310,15 @@ SELECT origin, dest, carrier, CAST(flights AS BIGINT) AS flights,
        flights / sum(flights) OVER (PARTITION BY origin, dest) AS share
 FROM c
 """
+DELAY_CAUSE_MINUTES_SQL = f"""
+WITH v AS ({VALID_FLIGHTS_VIEW_SQL})
+SELECT carrier, year,
+       CAST(coalesce(sum(carrier_delay), 0) AS BIGINT) AS carrier_minutes,
+       CAST(coalesce(sum(weather_delay), 0) AS BIGINT) AS weather_minutes,
+       CAST(coalesce(sum(nas_delay), 0) AS BIGINT) AS nas_minutes,
+       CAST(coalesce(sum(security_delay), 0) AS BIGINT) AS security_minutes,
+       CAST(coalesce(sum(late_aircraft_delay), 0) AS BIGINT) AS late_aircraft_minutes,
+       CAST(coalesce(sum(carrier_delay), 0) + coalesce(sum(weather_delay), 0) + coalesce(sum(nas_delay), 0)
+            + coalesce(sum(security_delay), 0) + coalesce(sum(late_aircraft_delay), 0) AS BIGINT) AS total_minutes
+FROM v WHERE carrier IS NOT NULL GROUP BY carrier, year
+"""

@@ -28,6 +28,8 @@ CASES = [
     (jobs.top_spenders, plan.TOP_SPENDERS_SQL),
     (jobs.hotel_nights, plan.HOTEL_NIGHTS_SQL),
     (jobs.monthly_bookings, plan.MONTHLY_BOOKINGS_SQL),
+    (jobs.stay_length_by_city, plan.STAY_LENGTH_BY_CITY_SQL),
+    (jobs.clean_client_contacts, plan.CLEAN_CLIENT_CONTACTS_SQL),
 ]
 
 
