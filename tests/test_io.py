@@ -171,3 +171,13 @@ def test_write_delimited_job_has_five_commas_per_line(spark, medium):
     text_commas = sum((r["nom"] or "").count(",") + (r["prenom"] or "").count(",") + (r["region"] or "").count(",")
                       for r in employees.collect())
     assert sum(line.count(",") for line in lines) == 5 * len(lines) + text_commas
+
+
+def test_malformed_json_line_reads_as_nulls(spark, scratch):
+    os.makedirs(f"{scratch}/j")
+    with open(f"{scratch}/j/films.json", "w") as f:
+        # Film records made up for the test; the second line is deliberately broken.
+        f.write('{"_id": "m1", "title": "T", "year": 2001, "director": {"id": "a1"}, "actors": []}\n{"_id": "m2", "tit\n')
+    got = sorted(rows(read_nested_json(spark, f"{scratch}/j", schemas.FILMS)), key=str)
+    assert got[0] == ("m1", "T", 2001, None, None, None, ("a1",), ())
+    assert got[1] == (None,) * 8
