@@ -15,7 +15,7 @@ max, so a row with many writes spreads over its cells rather than landing in one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.schemas import CELLS
@@ -40,6 +40,22 @@ def declared_families(spark: SparkSession, table: str) -> list[str]:
     return [f for f in props.get(FAMILIES_PROPERTY, "").split(",") if f]
 
 
+def cells_from_wide(rows: DataFrame, row_key: str, family: str, version: Column | int,
+                    qualifiers: list[str] | None = None) -> DataFrame:
+    """Cell writes from wide rows: one write per (row, qualifier column) with a non-null value.
+
+    ``qualifiers`` are the columns to write (all but ``row_key`` by default); each becomes a
+    qualifier of ``family``, with its value as text, written at ``version``.
+    """
+    columns = qualifiers or [c for c in rows.columns if c != row_key]
+    text = rows.select(F.col(row_key).cast("string").alias("row_key"),
+                       *[F.col(c).cast("string").alias(c) for c in columns])
+    long = text.unpivot(["row_key"], columns, "qualifier", "value").where(F.col("value").isNotNull())
+    stamp = version if isinstance(version, Column) else F.lit(version)
+    return long.select("row_key", F.lit(family).alias("family"), "qualifier", "value",
+                       stamp.cast("bigint").alias("version"))
+
+
 def put_cells(spark: SparkSession, table: str, writes: DataFrame) -> DataFrame:
     """Append the writes to declared families and return the rejected ones (lazily).
 

@@ -93,3 +93,10 @@ def test_compaction_keeps_current_cells_and_families(spark, table):
 def test_history_lists_distinct_writes_newest_first(spark, table):
     got = [r[3:] for r in rows(cells.cell_history(spark.table(table))) if r[0] in ("102", "1020")]
     assert got == [("$9.00", 5, True), ("$450.00", 1, False), ("Nancy", 3, True), ("Metz", 3, False)]
+
+
+def test_wide_rows_become_cell_writes(spark, table):
+    wide = spark.createDataFrame([(77, "Zed", "Metz"), (78, None, "Brest")], "id int, name string, city string")
+    cells.put_cells(spark, table, cells.cells_from_wide(wide, "id", "customer", 9))
+    cur = {(r[0], r[2]): r[3] for r in rows(cells.current_cells(spark, table)) if r[0] in ("77", "78")}
+    assert cur == {("77", "name"): "Zed", ("77", "city"): "Metz", ("78", "city"): "Brest"}
