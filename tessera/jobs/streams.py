@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.sources import read_lines, read_table
 from tessera.streaming import publish, read_topic, subscribe
+from tessera.streaming import publish_lines as publish_non_blank_lines
 from tessera.streaming import relay, wordcount
 from tessera.workspace import fresh_path
 
@@ -38,8 +39,7 @@ def publish_records(spark: SparkSession, folder: str) -> DataFrame:
 def publish_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes every non-blank line, untrimmed and without a key; returns the topic's records."""
     topic = fresh_path(spark, "lines")
-    lines = read_table(spark, folder, "text_lines").where(F.col("line").rlike(r"[^\x00-\x20]"))
-    publish(lines, topic, "lines", None, F.col("line"))
+    publish_non_blank_lines(read_table(spark, folder, "text_lines"), topic, "lines")
     return read_topic(spark, topic).select("key", "value")
 
 

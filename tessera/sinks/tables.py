@@ -6,6 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tessera.sources.text import read_delimited
 
 
 def load_table(df: DataFrame, table: str) -> None:
@@ -13,6 +16,16 @@ def load_table(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
+def load_table_from_file(spark: SparkSession, path: str, schema: StructType, table: str, sep: str = ",",
+                         null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
+    """Create the table's database if absent, then replace the table's rows with those of the
+    delimited file(s) at ``path``, typed by the declared positional ``schema``. Returns the table."""
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
+    load_table(read_delimited(spark, path, schema, sep, null_tokens), table)
+    return spark.table(table)
+
+
 def write_partitioned(df: DataFrame, table: str, by: str | list[str], files_per_partition: int | None = None) -> None:
     """Write ``df`` into ``table`` partitioned by ``by``, replacing only the partitions present.
 

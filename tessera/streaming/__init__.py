@@ -5,6 +5,6 @@ key, value, ts`` (Kafka's record fields as text). The same jobs run on a Kafka t
 Kafka reader; the transforms never depend on the transport.
 """
 
-from tessera.streaming.topics import publish, read_topic, subscribe
+from tessera.streaming.topics import publish, publish_lines, read_topic, subscribe
 
-__all__ = ["publish", "read_topic", "subscribe"]
+__all__ = ["publish", "publish_lines", "read_topic", "subscribe"]

@@ -51,6 +51,17 @@ def publish(df: DataFrame, path: str | None, topic: str, key: Column | None, val
     out.write.mode("append").parquet(path)
 
 
+def publish_lines(lines: DataFrame, path: str | None, topic: str, column: str = "line",
+                  kafka_options: dict[str, str] | None = None) -> None:
+    """Publish every line holding a character above U+0020 as a record with no key.
+
+    Empty lines and lines of only spaces, tabs or other control characters are skipped; the value
+    keeps its spaces. (Spark's ``trim`` would leave tabs, so the test is a pattern instead.)
+    """
+    kept = lines.where(F.col(column).rlike(r"[^\x00-\x20]"))
+    publish(kept, path, topic, None, F.col(column), kafka_options=kafka_options)
+
+
 def _next_offsets(spark: SparkSession, path: str, topic: str) -> dict[int, int]:
     """Next free offset per partition: one small row per partition, read back to the driver."""
     if not path_exists(spark, path):

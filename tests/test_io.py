@@ -181,3 +181,18 @@ def test_malformed_json_line_reads_as_nulls(spark, scratch):
     got = sorted(rows(read_nested_json(spark, f"{scratch}/j", schemas.FILMS)), key=str)
     assert got[0] == ("m1", "T", 2001, None, None, None, ("a1",), ())
     assert got[1] == (None,) * 8
+
+
+def test_load_table_from_file_creates_database_and_replaces_rows(spark, scratch):
+    import uuid
+    from tessera.sinks import load_table_from_file
+    os.makedirs(f"{scratch}/d")
+    with open(f"{scratch}/d/depts.txt", "w") as f:
+        f.write("1,Sales\n2,\n")
+    table = f"load_{uuid.uuid4().hex[:8]}.departments"
+    assert sorted(rows(load_table_from_file(spark, f"{scratch}/d", schemas.DEPARTMENTS, table))) == \
+        [(1, "Sales"), (2, None)]
+    with open(f"{scratch}/d/depts.txt", "w") as f:
+        f.write("3,Ops\n")
+    spark.catalog.refreshByPath(f"{scratch}/d")
+    assert rows(load_table_from_file(spark, f"{scratch}/d", schemas.DEPARTMENTS, table)) == [(3, "Ops")]
