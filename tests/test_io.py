@@ -196,3 +196,24 @@ def test_load_table_from_file_creates_database_and_replaces_rows(spark, scratch)
         f.write("3,Ops\n")
     spark.catalog.refreshByPath(f"{scratch}/d")
     assert rows(load_table_from_file(spark, f"{scratch}/d", schemas.DEPARTMENTS, table)) == [(3, "Ops")]
+
+
+def test_hot_partition_value_is_split_without_losing_rows(spark):
+    import glob
+    table = f"{fresh_database(spark, 'test')}.hot"
+    # One city made up to hold a third of the rows.
+    df = spark.range(12000).select(F.when(F.col("id") % 3 == 0, F.lit("Paris"))
+                                   .otherwise(F.concat(F.lit("c"), (F.col("id") % 50).cast("string"))).alias("ville"),
+                                   F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "32k")
+    try:
+        write_partitioned(df, table, "ville")
+    finally:
+        spark.conf.set(key, before)
+    stored = spark.table(table)
+    assert stored.count() == 12000 and stored.select("id").distinct().count() == 12000
+    assert stored.where(F.col("ville") == "Paris").count() == 4000
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    assert len(glob.glob(location.replace("file:", "") + "/ville=Paris/*.parquet")) > 1
