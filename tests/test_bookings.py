@@ -129,3 +129,33 @@ def test_clean_client_contacts(spark):
     got = sorted(rows(plan.clean_client_contacts(guests)))
     assert got == [(1, "A", "ana@x.fr", "0611511910", 2), (2, "B", "ana@x.fr", "0795049585", 2),
                    (3, "C", None, "0227407856", None), (4, "D", None, None, None), (5, "E", "élo@x.fr", None, 1)]
+
+
+def test_hot_client_through_skew_join(spark):
+    from pyspark.sql import functions as F
+    # Reservations made up for the test: client 1 holds a third of them.
+    reservations = spark.range(18000).select(
+        F.col("id").alias("reservation_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).alias("client_id"),
+        (F.col("id") % 50).alias("hotel_id"), F.lit(None).cast("date").alias("date_debut"),
+        F.lit(None).cast("date").alias("date_fin"), F.lit(10).cast("decimal(10,2)").alias("prix_total"))
+    guests = spark.range(1, 1000).select(F.col("id").alias("client_id"), F.concat(F.lit("n"), F.col("id")).alias("nom"),
+                                         F.lit(None).cast("string").alias("email"))
+    hotels = spark.range(50).select(F.col("id").alias("hotel_id"), F.lit("H").alias("nom"), F.lit(3).alias("etoiles"),
+                                    F.lit("Lyon").alias("ville"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        details = plan.reservation_details(reservations, guests, hotels)
+        per_client = dict(rows(details.groupBy("nom_client").count()))
+        spend = {r[0]: r[3] for r in rows(plan.top_spenders(guests, reservations, k=1))}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert per_client["n1"] == 6000 and sum(per_client.values()) == 18000
+    assert spend == {1: 60000.0}
