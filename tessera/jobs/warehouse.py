@@ -65,7 +65,6 @@ def reset_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Loads a fresh booking database, empties every table of it, and reports each table's rows."""
     database = fresh_database(spark, "reset")
     plan.booking_warehouse_load(spark, read_table(spark, folder, "reservation_lines"),
-                                read_table(spark, folder, "guests"), read_table(spark, folder, "hotels"),
-                                database).collect()
+                                read_table(spark, folder, "guests"), read_table(spark, folder, "hotels"), database)
     remaining = [r["tableName"] for r in sinks.reset_tables(spark, database).collect()]
     return sinks.table_row_counts(spark, {name: f"{database}.{name}" for name in remaining})
