@@ -15,14 +15,17 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def list_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Every client with contact details, unchanged. Reads guests."""
     return plan.list_clients(_t(spark, folder, "guests"))
 
 
 def clean_client_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every client with normalized contacts, and how many clients share the cleaned email. Reads guests."""
     return plan.clean_client_contacts(_t(spark, folder, "guests"))
 
 
 def hotels_in_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotels whose city is exactly Paris (case and spaces count). Reads hotels."""
     return plan.hotels_in_city(_t(spark, folder, "hotels"))
 
 
@@ -34,37 +37,48 @@ def hotels_in_city_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reservation_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reservation whose client and hotel exist, with their details. Reads reservations, guests, hotels."""
     return plan.reservation_details(_t(spark, folder, "reservations"), _t(spark, folder, "guests"),
                                     _t(spark, folder, "hotels"))
 
 
 def reservations_per_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Reservation rows per client, 0 for clients without any, most first. Reads guests, reservations."""
     return plan.reservations_per_client(_t(spark, folder, "guests"), _t(spark, folder, "reservations"))
 
 
 def long_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Reservations of more than 2 nights, with the client. Reads guests, reservations."""
     return plan.long_stays(_t(spark, folder, "guests"), _t(spark, folder, "reservations"))
 
 
 def hotels_per_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings per client name, hotel name and city; namesakes merge. Reads reservations, guests, hotels."""
     return plan.hotels_per_client(_t(spark, folder, "reservations"), _t(spark, folder, "guests"),
                                   _t(spark, folder, "hotels"))
 
 
 def repeat_booked_hotels(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotels, by name and city, with more than 1 booking. Reads hotels, reservations."""
     return plan.repeat_booked_hotels(_t(spark, folder, "hotels"), _t(spark, folder, "reservations"))
 
 
 def unbooked_hotels(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotels whose id appears in no reservation. Reads hotels, reservations."""
     return plan.unbooked_hotels(_t(spark, folder, "hotels"), _t(spark, folder, "reservations"))
 
 
 def luxury_hotel_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients with at least one booking at a hotel of more than 4 stars, once each.
+
+    Reads guests, reservations, hotels.
+    """
     return plan.luxury_hotel_clients(_t(spark, folder, "guests"), _t(spark, folder, "reservations"),
                                      _t(spark, folder, "hotels"))
 
 
 def revenue_per_hotel(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of every hotel, 0 when unbooked, highest first. Reads hotels, reservations."""
     return plan.revenue_per_hotel(_t(spark, folder, "hotels"), _t(spark, folder, "reservations"))
 
 
@@ -83,20 +97,37 @@ def client_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city: hotels, bookings, booking-weighted mean stars, revenue and mean booking price.
+
+    Reads hotels, reservations.
+    """
     return plan.city_stats(_t(spark, folder, "hotels"), _t(spark, folder, "reservations"))
 
 
 def top_spenders(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 clients with the largest total spend; null totals last, ties to the smaller id.
+
+    Reads guests, reservations.
+    """
     return plan.top_spenders(_t(spark, folder, "guests"), _t(spark, folder, "reservations"))
 
 
 def hotel_nights(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked nights and bookings per hotel name and city; nights are null without a booking.
+
+    Reads hotels, reservations.
+    """
     return plan.hotel_nights(_t(spark, folder, "hotels"), _t(spark, folder, "reservations"))
 
 
 def stay_length_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings per hotel city and stay length in nights (negative and null lengths kept apart).
+
+    Reads hotels, reservations.
+    """
     return plan.stay_length_by_city(_t(spark, folder, "hotels"), _t(spark, folder, "reservations"))
 
 
 def monthly_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings and revenue per check-in month, in date order. Reads reservations."""
     return plan.monthly_bookings(_t(spark, folder, "reservations"))

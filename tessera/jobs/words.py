@@ -32,4 +32,5 @@ def clean_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most frequent clean words; ties go to the smaller word. Reads text_lines."""
     return plan.top_words(read_table(spark, folder, "text_lines"))
