@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
