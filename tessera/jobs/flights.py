@@ -125,3 +125,8 @@ def carrier_route_share(spark: SparkSession, folder: str) -> DataFrame:
 def delay_cause_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier and year, the minutes of late arrival attributed to each cause, and their total. Reads flights."""
     return plan.delay_cause_minutes(_valid(spark, folder))
+
+
+def hub_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport, pairs of valid flights arriving and departing in the same hour of a day. Reads flights."""
+    return plan.hub_connections(_valid(spark, folder))

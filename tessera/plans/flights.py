@@ -165,6 +165,27 @@ def carrier_route_share(valid: DataFrame) -> DataFrame:
             .orderBy("origin", "dest", F.desc("flights"), "carrier"))
 
 
+def hub_connections(valid: DataFrame) -> DataFrame:
+    """Per airport, connection opportunities: pairs of a valid flight arriving there and one
+    departing there within the same clock hour of the same day (by actual times).
+
+    Arrivals and departures are counted per (airport, day, hour) first and the two counts are
+    joined and multiplied, so no pair of flights is ever produced, and a busy hub is reduced to
+    a few hundred rows per day before the join.
+    """
+    day = ["year", "month", "day"]
+    hour = lambda c: F.floor(F.col(c) / 100).cast("int")
+    arrivals = (valid.where(F.col("dest").isNotNull() & hour("arr_time").between(0, 23))
+                .groupBy(F.col("dest").alias("airport"), *day, hour("arr_time").alias("hour"))
+                .agg(F.count(F.lit(1)).alias("arrivals")))
+    departures = (valid.where(F.col("origin").isNotNull() & hour("dep_time").between(0, 23))
+                  .groupBy(F.col("origin").alias("airport"), *day, hour("dep_time").alias("hour"))
+                  .agg(F.count(F.lit(1)).alias("departures")))
+    return (arrivals.join(departures, ["airport", *day, "hour"])
+            .groupBy("airport").agg(F.sum(F.col("arrivals") * F.col("departures")).cast("bigint").alias("connections"))
+            .orderBy(F.desc("connections"), "airport"))
+
+
 DELAY_CAUSES = ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"]
 
 
@@ -322,3 +343,12 @@ SELECT carrier, year,
             + coalesce(sum(security_delay), 0) + coalesce(sum(late_aircraft_delay), 0) AS BIGINT) AS total_minutes
 FROM v WHERE carrier IS NOT NULL GROUP BY carrier, year
 """
+HUB_CONNECTIONS_SQL = f"""
+WITH v AS ({VALID_FLIGHTS_VIEW_SQL}),
+a AS (SELECT dest AS airport, year, month, day, CAST(floor(arr_time / 100) AS INTEGER) AS hour, count(*) AS n
+      FROM v WHERE dest IS NOT NULL AND floor(arr_time / 100) BETWEEN 0 AND 23 GROUP BY 1, 2, 3, 4, 5),
+d AS (SELECT origin AS airport, year, month, day, CAST(floor(dep_time / 100) AS INTEGER) AS hour, count(*) AS n
+      FROM v WHERE origin IS NOT NULL AND floor(dep_time / 100) BETWEEN 0 AND 23 GROUP BY 1, 2, 3, 4, 5)
+SELECT a.airport, CAST(sum(a.n * d.n) AS BIGINT) AS connections
+FROM a JOIN d USING (airport, year, month, day, hour) GROUP BY a.airport
+"""
