@@ -130,3 +130,8 @@ def delay_cause_minutes(spark: SparkSession, folder: str) -> DataFrame:
 def hub_connections(spark: SparkSession, folder: str) -> DataFrame:
     """Per airport, pairs of valid flights arriving and departing in the same hour of a day. Reads flights."""
     return plan.hub_connections(_valid(spark, folder))
+
+
+def tail_rotations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per aircraft and day, legs flown and ground minutes between consecutive legs. Reads flights."""
+    return plan.tail_rotations(_valid(spark, folder))

@@ -186,6 +186,33 @@ def hub_connections(valid: DataFrame) -> DataFrame:
             .orderBy(F.desc("connections"), "airport"))
 
 
+def _clock_minutes(hhmm: str) -> Column:
+    """Minutes since midnight of an hhmm clock time (2400 is 1440)."""
+    return (F.floor(F.col(hhmm) / 100) * 60 + F.col(hhmm) % 100).cast("int")
+
+
+def tail_rotations(valid: DataFrame) -> DataFrame:
+    """Per aircraft and day: legs flown, and the ground minutes between consecutive legs.
+
+    Legs of one tail number on one day are ordered by actual departure (ties by the remaining
+    columns). A leg's ground time is its departure minus the previous leg's arrival, in clock
+    minutes of that day; it is null for the first leg or when a time is missing. Rows without a
+    tail number or departure time are left out. The window is partitioned by aircraft and day, so
+    even a busy aircraft contributes one day's legs per group.
+    """
+    day = ["tail_num", "year", "month", "day"]
+    legs = valid.where(F.col("tail_num").isNotNull() & F.col("dep_time").isNotNull())
+    order = Window.partitionBy(*day).orderBy("dep_time", F.asc_nulls_first("arr_time"), "flight_num",
+                                             F.asc_nulls_first("origin"), F.asc_nulls_first("dest"),
+                                             F.asc_nulls_first("carrier"))
+    ground = _clock_minutes("dep_time") - F.lag(_clock_minutes("arr_time")).over(order)
+    return (legs.select(*day, ground.alias("ground"))
+            .groupBy(*day)
+            .agg(F.count(F.lit(1)).alias("legs"), F.min("ground").alias("min_ground_minutes"),
+                 F.avg("ground").alias("avg_ground_minutes"))
+            .orderBy(*day))
+
+
 DELAY_CAUSES = ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"]
 
 
@@ -352,3 +379,16 @@ d AS (SELECT origin AS airport, year, month, day, CAST(floor(dep_time / 100) AS
 SELECT a.airport, CAST(sum(a.n * d.n) AS BIGINT) AS connections
 FROM a JOIN d USING (airport, year, month, day, hour) GROUP BY a.airport
 """
+TAIL_ROTATIONS_SQL = f"""
+WITH v AS ({VALID_FLIGHTS_VIEW_SQL}),
+g AS (SELECT tail_num, year, month, day,
+             CAST(floor(dep_time / 100) * 60 + dep_time % 100 AS INTEGER)
+             - lag(CAST(floor(arr_time / 100) * 60 + arr_time % 100 AS INTEGER)) OVER (
+                 PARTITION BY tail_num, year, month, day
+                 ORDER BY dep_time, arr_time NULLS FIRST, flight_num, origin NULLS FIRST, dest NULLS FIRST,
+                          carrier NULLS FIRST) AS ground
+      FROM v WHERE tail_num IS NOT NULL AND dep_time IS NOT NULL)
+SELECT tail_num, year, month, day, CAST(count(*) AS BIGINT) AS legs, min(ground) AS min_ground_minutes,
+       avg(ground) AS avg_ground_minutes
+FROM g GROUP BY tail_num, year, month, day
+"""
