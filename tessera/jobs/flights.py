@@ -135,3 +135,8 @@ def hub_connections(spark: SparkSession, folder: str) -> DataFrame:
 def tail_rotations(spark: SparkSession, folder: str) -> DataFrame:
     """Per aircraft and day, legs flown and ground minutes between consecutive legs. Reads flights."""
     return plan.tail_rotations(_valid(spark, folder))
+
+
+def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per directed route and year, the late-arrival rate and its change from the previous year. Reads flights."""
+    return plan.route_delay_trend(_valid(spark, folder))

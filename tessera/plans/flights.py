@@ -213,6 +213,22 @@ def tail_rotations(valid: DataFrame) -> DataFrame:
             .orderBy(*day))
 
 
+def route_delay_trend(valid: DataFrame) -> DataFrame:
+    """Per directed route and year: flights, late arrivals, the late-arrival rate, and its change
+    from the route's previous year with flights (null for its first year).
+
+    Flights are counted per (route, year) first; the year-over-year step is a window over those
+    few rows per route.
+    """
+    known = F.col("origin").isNotNull() & F.col("dest").isNotNull()
+    yearly = (valid.where(known).groupBy("origin", "dest", "year")
+              .agg(F.count(F.lit(1)).alias("total_flights"), F.sum("is_delayed").cast("bigint").alias("delayed_flights"))
+              .withColumn("delay_rate", ratio(F.col("delayed_flights"), F.col("total_flights"))))
+    previous = F.lag("delay_rate").over(Window.partitionBy("origin", "dest").orderBy("year"))
+    return (yearly.withColumn("rate_change", F.col("delay_rate") - previous)
+            .orderBy("origin", "dest", "year"))
+
+
 DELAY_CAUSES = ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"]
 
 
@@ -392,3 +408,10 @@ SELECT tail_num, year, month, day, CAST(count(*) AS BIGINT) AS legs, min(ground)
        avg(ground) AS avg_ground_minutes
 FROM g GROUP BY tail_num, year, month, day
 """
+ROUTE_DELAY_TREND_SQL = f"""
+WITH v AS ({VALID_FLIGHTS_VIEW_SQL}),
+y AS (SELECT origin, dest, year, CAST(count(*) AS BIGINT) AS total_flights,
+             CAST(sum(is_delayed) AS BIGINT) AS delayed_flights, sum(is_delayed) / count(*) AS delay_rate
+      FROM v WHERE origin IS NOT NULL AND dest IS NOT NULL GROUP BY origin, dest, year)
+SELECT *, delay_rate - lag(delay_rate) OVER (PARTITION BY origin, dest ORDER BY year) AS rate_change FROM y
+"""
