@@ -51,3 +51,10 @@ def test_row_key_lookups_reach_the_scan(spark, small):
 def test_joins_to_reservations_see_one_row_per_hotel(spark, small):
     text = plan_of(bookings.revenue_per_hotel(spark, small))
     assert "HashAggregate(keys=[hotel_id" in text and "partial_sum(prix_total" in text
+
+
+def test_hub_connections_join_counts_not_flights(spark, small):
+    text = plan_of(flights.hub_connections(spark, small))
+    join_at = text.index("Join")
+    assert "HashAggregate" in text[join_at:] and "CartesianProduct" not in text
+    assert "partial_count(1)" in text
