@@ -40,8 +40,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, i
                    .withColumn("key", line_key(F.col("line"))).where(F.char_length("key") >= min_chars)
                    .select("id", "version", "pos", F.xxhash64("key").alias("h1"),
                            F.xxhash64(F.lit("second"), "key").alias("h2")), "line-hashes")
-    shared = (lines.groupBy("h1", "h2").agg(F.count_distinct("id").alias("docs"), F.max("id").alias("keeper"))
-              .where(F.col("docs") >= min_docs))
+    # Stored, so that the join below sees plain shuffles on both sides and can split a frequent line.
+    shared = stored(lines.groupBy("h1", "h2").agg(F.count_distinct("id").alias("docs"), F.max("id").alias("keeper"))
+                    .where(F.col("docs") >= min_docs), "shared-lines")
     dropped = (lines.join(shared, ["h1", "h2"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
                .groupBy(F.col("id").alias("in_id"), F.col("version").alias("in_version"))
                .agg(F.collect_set("pos").alias("gone")))
