@@ -91,9 +91,10 @@ def mix_sources(docs: DataFrame, entropy_share: float = 0.92, max_repeats: float
                             .otherwise(F.when(F.col("left") >= 0, 1.0).otherwise(0.0)))
                 .where("share > 0").groupBy("source", "block", "blocks", "repeats")
                 .agg(F.collect_list(F.struct("pass", "turn", "share")).alias("draws")))
-    # One row per source holds all its blocks' draws, so that the documents meet it by source alone.
-    plan = (schedule.groupBy(F.col("source").alias("of"), "blocks", "repeats")
-            .agg(F.map_from_entries(F.collect_list(F.struct("block", "draws"))).alias("plan")))
+    # One row per source holds all its blocks' draws. It is stored, so that Spark knows its size before
+    # it plans the join: a small plan is broadcast, and beyond that a large source is split.
+    plan = stored(schedule.groupBy(F.col("source").alias("of"), "blocks", "repeats")
+                  .agg(F.map_from_entries(F.collect_list(F.struct("block", "draws"))).alias("plan")), "mixing-plan")
     drawn = (rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
              .withColumn("at", (F.pmod("draw", F.lit(fine)) * F.col("blocks") / fine).cast("int"))
              .withColumn("d", F.explode(F.col("plan")[F.col("at")])))
