@@ -48,7 +48,7 @@ def _routed(pivots: np.ndarray, width: int, top: float, rings: pd.DataFrame, nea
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The annuli that may hold a better score than a query has; the first time, only the nearest."""
-        for batch in batches:
+        for batch in batches if len(pivot) else ():
             x = matrix(batch["vector"], width)
             away = _distances(np.column_stack([x, np.zeros(len(x))]), pivots)[:, pivot]
             gap = np.maximum(low - away, away - high)

@@ -87,8 +87,8 @@ class QualityModel:
         lengths = np.array([len(s) for _, s in found], int)
         bad, _ = marginals(np.concatenate([x for x, _ in found]) @ self.weights, lengths, self.moves)
         lines = np.split(bad, np.cumsum(lengths)[:-1])
-        share = np.array([np.average(p, weights=s) if len(s) else np.inf for p, (_, s) in zip(lines, found)])
-        return 1 / (1 + np.exp(np.minimum(700, self.slope * share - self.offset))), lines
+        share = np.array([np.average(p, weights=s) if len(s) else 1.0 for p, (_, s) in zip(lines, found)])
+        return (lengths > 0) / (1 + np.exp(np.clip(self.slope * share - self.offset, -700, 700))), lines
 
 
 def _descend(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarray:

@@ -68,7 +68,9 @@ def surrogate(kind: Column, plain: Column, attempt: Column, key: str) -> Column:
                            lambda n: F.call_function("luhn_check", n)), F.lit(0))
     local, domain = F.split_part(plain, F.lit("@"), F.lit(1)), F.split_part(plain, F.lit("@"), F.lit(2))
     host = F.left(F.sha2(F.concat_ws("|", F.lit(key), domain).cast("binary"), 256), F.lit(6))
-    return (F.when(kind == "email", F.concat(_reshaped(local, digest), F.lit("@m"), host, F.lit(".example.net")))
+    # Short names run out of stand-ins soon, so later attempts get longer.
+    more = F.when(attempt > 2, _choice(digest, -1, 1_000_000).cast("string")).otherwise("")
+    return (F.when(kind == "email", F.concat(_reshaped(local, digest), more, F.lit("@m"), host, F.lit(".example.net")))
             .when(kind == "address", F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)),
                                                               lambda i: (_choice(digest, i, 254) + 1).cast("string")), "."))
             .when(kind == "code", _reshaped(plain, digest, F.when(plain.rlike("^[a-z]{2}[0-9]{2}"), 2).otherwise(0)))
