@@ -127,6 +127,11 @@ def delay_cause_minutes(spark: SparkSession, folder: str) -> DataFrame:
     return plan.delay_cause_minutes(_valid(spark, folder))
 
 
+def airport_peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport and day, the clock hour with the most departures."""
+    return plan.airport_peak_hours(_valid(spark, folder))
+
+
 def hub_connections(spark: SparkSession, folder: str) -> DataFrame:
     """Per airport, pairs of valid flights arriving and departing in the same hour of a day. Reads flights."""
     return plan.hub_connections(_valid(spark, folder))

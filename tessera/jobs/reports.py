@@ -18,10 +18,21 @@ FLIGHT_REPORTS = ["busiest_airports", "airport_traffic_by_year", "carrier_volume
                   "longest_routes"]
 
 
+#: The columns that the flight analyses use.
+FLIGHT_FIELDS = ["year", "month", "day_of_week", "dep_time", "carrier", "origin", "dest", "distance", "is_delayed"]
+
+
+def _parsed_once(rows: DataFrame, label: str) -> DataFrame:
+    """Rows typed from text once and kept as Parquet, for several analyses to read."""
+    path = fresh_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def employee_reports(spark: SparkSession, employees_path: str, departments_path: str, out: str) -> DataFrame:
     """The ten payroll analyses over delimited employees and departments, one folder each."""
-    e = read_delimited(spark, employees_path, schemas.EMPLOYEES)
-    d = read_delimited(spark, departments_path, schemas.DEPARTMENTS)
+    e = _parsed_once(read_delimited(spark, employees_path, schemas.EMPLOYEES), "employees_parsed")
+    d = _parsed_once(read_delimited(spark, departments_path, schemas.DEPARTMENTS), "departments_parsed")
     results = {
         "avg_salary_by_dept": payroll.avg_salary_by_dept(e),
         "headcount_by_dept": payroll.headcount_by_dept(e),
@@ -39,8 +50,8 @@ def employee_reports(spark: SparkSession, employees_path: str, departments_path:
 
 def film_reports(spark: SparkSession, films_path: str, artists_path: str, out: str) -> DataFrame:
     """The six film analyses over JSON films and artists, one folder each, bags as ``{(a,b)}``."""
-    f = read_nested_json(spark, films_path, schemas.FILMS)
-    a = read_nested_json(spark, artists_path, schemas.ARTISTS)
+    f = _parsed_once(read_nested_json(spark, films_path, schemas.FILMS).drop("summary"), "films_parsed")
+    a = _parsed_once(read_nested_json(spark, artists_path, schemas.ARTISTS), "artists_parsed")
     results = {
         "films_by_year": films.films_by_year(f),
         "films_by_director": films.films_by_director(f),
@@ -61,6 +72,6 @@ def flight_reports(spark: SparkSession, flights_path: str, out: str, parsed: str
     table instead of re-parsing the text.
     """
     parsed = parsed or fresh_path(spark, "flights_parsed")
-    flights.valid_flights(read_delimited(spark, flights_path, schemas.FLIGHTS)).write.mode("error").parquet(parsed)
+    flights.valid_flights(read_delimited(spark, flights_path, schemas.FLIGHTS)).select(*FLIGHT_FIELDS).write.mode("error").parquet(parsed)
     valid = spark.read.parquet(parsed)
     return write_reports(spark, {name: getattr(flights, name)(valid) for name in FLIGHT_REPORTS}, out)

@@ -56,7 +56,7 @@ def stream_word_count_updates(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_path(spark, "word_updates")
     records = subscribe(spark, _records_path(folder), TEXT_TOPIC)
     _await(wordcount.start_word_count_updates(records, f"{out}/updates", f"{out}/checkpoint"))
-    return wordcount.latest_updates(spark, f"{out}/updates", ["key"])
+    return wordcount.latest_updates(spark, f"{out}/updates", ["key"]).select("key", "value")
 
 
 def stream_word_count_totals(spark: SparkSession, folder: str) -> DataFrame:

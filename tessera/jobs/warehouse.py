@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera import sinks
 from tessera.plans import warehouse as plan
@@ -55,10 +52,10 @@ def write_bucketed(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of every table of the folder, as a load check."""
-    frames = {name: read_table(spark, folder, name) for name in PROJECT_TABLES}
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-              for name, df in frames.items()]
-    return reduce(DataFrame.unionByName, counts)
+    views = {name: f"counted_{name}" for name in PROJECT_TABLES}
+    for name, view in views.items():
+        read_table(spark, folder, name).createOrReplaceTempView(view)
+    return sinks.table_row_counts(spark, views)
 
 
 def reset_tables(spark: SparkSession, folder: str) -> DataFrame:

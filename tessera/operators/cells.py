@@ -173,8 +173,8 @@ def scan_prefix(cells: DataFrame, prefix: str) -> DataFrame:
 def scan_page(cells: DataFrame, n: int) -> DataFrame:
     """All cells of the first ``n`` rows in key order.
 
-    The n smallest keys are found by a top-n (each task keeps only n keys) and, being at most n
-    rows, are broadcast to pick the cells.
+    The n smallest keys are found by a top-n (each task keeps only n keys). Spark broadcasts them to
+    pick the cells while they are few, and joins by a shuffle beyond that.
     """
     first = cells.select("row_key").distinct().orderBy("row_key").limit(n)
-    return cells.join(F.broadcast(first), "row_key", "left_semi")
+    return cells.join(first, "row_key", "left_semi")

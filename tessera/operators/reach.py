@@ -14,7 +14,7 @@ def fewest_legs(edges: DataFrame, start: str, src: str = "src", dst: str = "dst"
 
     Level-synchronous search: each round joins the newest frontier to the edges and keeps the
     nodes not reached before (an anti join). Edges are deduplicated once and reused. Each round's
-    reached set is checkpointed to the session's checkpoint folder, so the lineage stays one round
+    new nodes are checkpointed to the session's checkpoint folder, so the lineage stays one round
     deep and a lost executor recomputes at most one round. The loop ends when a round adds nothing;
     it runs at most as many rounds as the longest shortest path.
     """
@@ -36,6 +36,6 @@ def fewest_legs(edges: DataFrame, start: str, src: str = "src", dst: str = "dst"
         step = step.checkpoint()
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint()
+        reached = reached.unionByName(step)
         frontier = step
     return reached

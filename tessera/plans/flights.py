@@ -34,35 +34,41 @@ def _delay_measures(valid: DataFrame, keys: list[Column | str], counted: str | N
 def busiest_airports(valid: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` airports with most departures plus arrivals, ties to the smaller code.
 
-    One scan: each flight yields an (origin, departure) and a (dest, arrival) row.
+    Flights are counted per route first, so only one row per route is doubled into its two ends.
     """
-    ends = F.explode(F.array(F.struct(F.col("origin").alias("airport"), F.lit(1).alias("dep")),
-                             F.struct(F.col("dest").alias("airport"), F.lit(0).alias("dep"))))
-    moves = valid.select(ends.alias("m")).select("m.airport", "m.dep").where(F.col("airport").isNotNull())
+    routes = valid.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("n"))
+    ends = F.explode(F.array(F.struct(F.col("origin").alias("airport"), F.col("n").alias("dep"), F.lit(0).alias("arr")),
+                             F.struct(F.col("dest").alias("airport"), F.lit(0).alias("dep"), F.col("n").alias("arr"))))
+    moves = routes.select(ends.alias("m")).select("m.*").where(F.col("airport").isNotNull())
     counts = (moves.groupBy("airport")
               .agg(F.sum("dep").cast("bigint").alias("departures"),
-                   F.sum(1 - F.col("dep")).cast("bigint").alias("arrivals"))
+                   F.sum("arr").cast("bigint").alias("arrivals"))
               .withColumn("total_flights", F.col("departures") + F.col("arrivals")))
     return top_k(counts, k, [F.desc("total_flights"), F.asc("airport")])
 
 
 def airport_traffic_by_year(valid: DataFrame) -> DataFrame:
     """Departures plus arrivals per year and airport (a null code is its own airport)."""
-    return (valid.select("year", F.explode(F.array("origin", "dest")).alias("airport"))
-            .groupBy("year", "airport").agg(F.count(F.lit(1)).alias("flight_count"))
+    routes = valid.groupBy("year", "origin", "dest").agg(F.count(F.lit(1)).alias("n"))
+    return (routes.select("year", "n", F.explode(F.array("origin", "dest")).alias("airport"))
+            .groupBy("year", "airport").agg(F.sum("n").alias("flight_count"))
             .orderBy("year", F.desc("flight_count"), F.asc_nulls_first("airport")))
 
 
+def _carrier_years(valid: DataFrame) -> DataFrame:
+    return (valid.groupBy("year", "carrier").agg(F.count(F.lit(1)).alias("flight_count"))
+            .withColumn("log_volume", F.log10(F.col("flight_count").cast("double"))))
+
+
 def carrier_volume_by_year(valid: DataFrame) -> DataFrame:
     """Flights per year and carrier with the base-10 logarithm of the count."""
-    return (valid.groupBy("year", "carrier").agg(F.count(F.lit(1)).alias("flight_count"))
-            .withColumn("log_volume", F.log10(F.col("flight_count").cast("double")))
+    return (_carrier_years(valid)
             .orderBy("year", F.desc("flight_count"), F.asc_nulls_first("carrier")))
 
 
 def carrier_popularity(valid: DataFrame) -> DataFrame:
     """Per carrier: years flown, and mean, minimum and maximum of the yearly log volume."""
-    yearly = carrier_volume_by_year(valid)
+    yearly = _carrier_years(valid)
     return (yearly.groupBy("carrier")
             .agg(F.count("carrier").alias("nb_years"), F.avg("log_volume").alias("avg_log_volume"),
                  F.min("log_volume").alias("min_log_volume"), F.max("log_volume").alias("max_log_volume"))
@@ -165,52 +171,79 @@ def carrier_route_share(valid: DataFrame) -> DataFrame:
             .orderBy("origin", "dest", F.desc("flights"), "carrier"))
 
 
+def _minutes(hhmm: str) -> Column:
+    """Minutes since midnight of an hhmm clock time (2400 is 1440)."""
+    return F.floor(F.col(hhmm) / 100) * 60 + F.col(hhmm) % 100
+
+
+def _with_days(valid: DataFrame) -> DataFrame:
+    """Flights with the calendar days of their actual departure and arrival.
+
+    The recorded day is that of the scheduled departure; a delay can move the actual one to the next
+    day. A flight whose arrival clock time is before its departure's lands the day after.
+    """
+    recorded = F.try_make_timestamp("year", "month", "day", F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    moved = F.floor((_minutes("crs_dep_time") + F.coalesce("dep_delay", F.lit(0))) / 1440).cast("int")
+    overnight = F.coalesce(F.col("arr_time") < F.col("dep_time"), F.lit(False)).cast("int")
+    return (valid.withColumn("departure_day", F.date_add(recorded, moved))
+            .withColumn("arrival_day", F.date_add("departure_day", overnight)))
+
+
+def _per_hour(flights: DataFrame, airport: str, day: str, time: str, count: str) -> DataFrame:
+    """Flights per airport, day and clock hour of one end of the flight."""
+    hour = F.floor(F.col(time) / 100).cast("int")
+    return (flights.where(F.col(airport).isNotNull() & F.col(day).isNotNull() & hour.between(0, 23))
+            .groupBy(F.col(airport).alias("airport"), F.col(day).alias("day"), hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias(count)))
+
+
+def airport_peak_hours(valid: DataFrame) -> DataFrame:
+    """Per airport and day of actual departure, the clock hour with most departures, ties to the earlier."""
+    hours = _per_hour(_with_days(valid), "origin", "departure_day", "dep_time", "departures")
+    best = F.max(F.struct("departures", (-F.col("hour")).alias("early"))).alias("best")
+    return (hours.groupBy("airport", "day").agg(best)
+            .select("airport", "day", (-F.col("best.early")).alias("hour"), F.col("best.departures").alias("departures")))
+
+
 def hub_connections(valid: DataFrame) -> DataFrame:
     """Per airport, connection opportunities: pairs of a valid flight arriving there and one
-    departing there within the same clock hour of the same day (by actual times).
+    departing there within the same clock hour of the same calendar day (by actual times).
 
     Arrivals and departures are counted per (airport, day, hour) first and the two counts are
     joined and multiplied, so no pair of flights is ever produced, and a busy hub is reduced to
     a few hundred rows per day before the join.
     """
-    day = ["year", "month", "day"]
-    hour = lambda c: F.floor(F.col(c) / 100).cast("int")
-    arrivals = (valid.where(F.col("dest").isNotNull() & hour("arr_time").between(0, 23))
-                .groupBy(F.col("dest").alias("airport"), *day, hour("arr_time").alias("hour"))
-                .agg(F.count(F.lit(1)).alias("arrivals")))
-    departures = (valid.where(F.col("origin").isNotNull() & hour("dep_time").between(0, 23))
-                  .groupBy(F.col("origin").alias("airport"), *day, hour("dep_time").alias("hour"))
-                  .agg(F.count(F.lit(1)).alias("departures")))
-    return (arrivals.join(departures, ["airport", *day, "hour"])
+    flights = _with_days(valid)
+    arrivals = _per_hour(flights, "dest", "arrival_day", "arr_time", "arrivals")
+    departures = _per_hour(flights, "origin", "departure_day", "dep_time", "departures")
+    return (arrivals.join(departures, ["airport", "day", "hour"])
             .groupBy("airport").agg(F.sum(F.col("arrivals") * F.col("departures")).cast("bigint").alias("connections"))
             .orderBy(F.desc("connections"), "airport"))
 
 
-def _clock_minutes(hhmm: str) -> Column:
-    """Minutes since midnight of an hhmm clock time (2400 is 1440)."""
-    return (F.floor(F.col(hhmm) / 100) * 60 + F.col(hhmm) % 100).cast("int")
-
-
 def tail_rotations(valid: DataFrame) -> DataFrame:
     """Per aircraft and day: legs flown, and the ground minutes between consecutive legs.
 
-    Legs of one tail number on one day are ordered by actual departure (ties by the remaining
-    columns). A leg's ground time is its departure minus the previous leg's arrival, in clock
-    minutes of that day; it is null for the first leg or when a time is missing. Rows without a
-    tail number or departure time are left out. The window is partitioned by aircraft and day, so
-    even a busy aircraft contributes one day's legs per group.
+    Exactly repeated flights count once. The legs of one tail number that depart on one calendar day
+    are ordered by actual departure. A leg's ground time runs from the previous leg's arrival, which
+    may be after midnight; it is null for the first leg or when a time is missing. Rows without a
+    tail number, a departure time or a day are left out.
     """
-    day = ["tail_num", "year", "month", "day"]
-    legs = valid.where(F.col("tail_num").isNotNull() & F.col("dep_time").isNotNull())
-    order = Window.partitionBy(*day).orderBy("dep_time", F.asc_nulls_first("arr_time"), "flight_num",
+    day = ["tail_num", "departure_day"]
+    legs = (_with_days(valid.distinct()).where(F.col("tail_num").isNotNull() & F.col("dep_time").isNotNull()
+                                               & F.col("departure_day").isNotNull())
+            .withColumn("landed", _minutes("arr_time") + 1440 * F.datediff("arrival_day", "departure_day")))
+    order = Window.partitionBy(*day).orderBy("dep_time", F.asc_nulls_first("landed"), "flight_num",
                                              F.asc_nulls_first("origin"), F.asc_nulls_first("dest"),
                                              F.asc_nulls_first("carrier"))
-    ground = _clock_minutes("dep_time") - F.lag(_clock_minutes("arr_time")).over(order)
+    ground = (_minutes("dep_time") - F.lag("landed").over(order)).cast("int")
     return (legs.select(*day, ground.alias("ground"))
             .groupBy(*day)
             .agg(F.count(F.lit(1)).alias("legs"), F.min("ground").alias("min_ground_minutes"),
                  F.avg("ground").alias("avg_ground_minutes"))
-            .orderBy(*day))
+            .select("tail_num", F.year("departure_day").alias("year"), F.month("departure_day").alias("month"),
+                    F.day("departure_day").alias("day"), "legs", "min_ground_minutes", "avg_ground_minutes")
+            .orderBy("tail_num", "year", "month", "day"))
 
 
 def route_delay_trend(valid: DataFrame) -> DataFrame:
@@ -386,28 +419,6 @@ SELECT carrier, year,
             + coalesce(sum(security_delay), 0) + coalesce(sum(late_aircraft_delay), 0) AS BIGINT) AS total_minutes
 FROM v WHERE carrier IS NOT NULL GROUP BY carrier, year
 """
-HUB_CONNECTIONS_SQL = f"""
-WITH v AS ({VALID_FLIGHTS_VIEW_SQL}),
-a AS (SELECT dest AS airport, year, month, day, CAST(floor(arr_time / 100) AS INTEGER) AS hour, count(*) AS n
-      FROM v WHERE dest IS NOT NULL AND floor(arr_time / 100) BETWEEN 0 AND 23 GROUP BY 1, 2, 3, 4, 5),
-d AS (SELECT origin AS airport, year, month, day, CAST(floor(dep_time / 100) AS INTEGER) AS hour, count(*) AS n
-      FROM v WHERE origin IS NOT NULL AND floor(dep_time / 100) BETWEEN 0 AND 23 GROUP BY 1, 2, 3, 4, 5)
-SELECT a.airport, CAST(sum(a.n * d.n) AS BIGINT) AS connections
-FROM a JOIN d USING (airport, year, month, day, hour) GROUP BY a.airport
-"""
-TAIL_ROTATIONS_SQL = f"""
-WITH v AS ({VALID_FLIGHTS_VIEW_SQL}),
-g AS (SELECT tail_num, year, month, day,
-             CAST(floor(dep_time / 100) * 60 + dep_time % 100 AS INTEGER)
-             - lag(CAST(floor(arr_time / 100) * 60 + arr_time % 100 AS INTEGER)) OVER (
-                 PARTITION BY tail_num, year, month, day
-                 ORDER BY dep_time, arr_time NULLS FIRST, flight_num, origin NULLS FIRST, dest NULLS FIRST,
-                          carrier NULLS FIRST) AS ground
-      FROM v WHERE tail_num IS NOT NULL AND dep_time IS NOT NULL)
-SELECT tail_num, year, month, day, CAST(count(*) AS BIGINT) AS legs, min(ground) AS min_ground_minutes,
-       avg(ground) AS avg_ground_minutes
-FROM g GROUP BY tail_num, year, month, day
-"""
 ROUTE_DELAY_TREND_SQL = f"""
 WITH v AS ({VALID_FLIGHTS_VIEW_SQL}),
 y AS (SELECT origin, dest, year, CAST(count(*) AS BIGINT) AS total_flights,

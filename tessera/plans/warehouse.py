@@ -29,18 +29,18 @@ def booking_warehouse_load(spark: SparkSession, lines: DataFrame, guests: DataFr
                            database: str) -> DataFrame:
     """Load the booking database and report the row count of each table.
 
-    Creates ``database`` if absent; replaces the staging ``reservations`` table with the parsed
-    export; writes reservations partitioned by check-in date (replacing only the dates present,
+    Creates ``database`` if absent; replaces the staging table ``reservations_staged`` with the
+    parsed export; writes ``reservations`` partitioned by check-in date (replacing only the dates present,
     null dates kept), hotels partitioned by city, and reservations in 4 buckets on client id;
     replaces the ``clients`` and ``hotels`` tables.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     db = database
-    load_table(parse_reservation_export(lines), f"{db}.reservations")
-    staged = spark.table(f"{db}.reservations")
+    load_table(parse_reservation_export(lines), f"{db}.reservations_staged")
+    staged = spark.table(f"{db}.reservations_staged")
     load_table(guests, f"{db}.clients")
     load_table(hotels, f"{db}.hotels")
-    write_partitioned(staged, f"{db}.reservations_by_date", "date_debut")
+    write_partitioned(staged, f"{db}.reservations", "date_debut")
     write_partitioned(spark.table(f"{db}.hotels"), f"{db}.hotels_partitioned", "ville")
     write_bucketed(staged, f"{db}.reservations_bucketed", "client_id", 4)
     return table_row_counts(spark, {name: f"{db}.{name}" for name in

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tessera.sources.text import read_delimited
 
@@ -26,12 +26,21 @@ def load_table_from_file(spark: SparkSession, path: str, schema: StructType, tab
     return spark.table(table)
 
 
+def _not_empty(df: DataFrame, key: str) -> Column:
+    """A partition column that raises on an empty text."""
+    if df.schema[key].dataType != StringType():
+        return F.col(key)
+    fail = F.raise_error(F.lit(f"empty text in partition column {key}")).cast("string")
+    return F.when(F.col(key) == "", fail).otherwise(F.col(key)).alias(key)
+
+
 def write_partitioned(df: DataFrame, table: str, by: str | list[str], files_per_partition: int | None = None) -> None:
     """Write ``df`` into ``table`` partitioned by ``by``, replacing only the partitions present.
 
     A new table is created with the ``by`` columns last. An existing one is overwritten by
     position with dynamic partition overwrite, which the session setting controls for
-    ``insertInto``; the setting is restored afterwards. A null value goes to the default partition.
+    ``insertInto``; the setting is restored afterwards. A null value goes to the default partition. An
+    empty text would be read back as null from there, so it fails the write.
 
     Rows are rebalanced by the partition values before the write: adaptive execution sizes the
     writer tasks from the shuffle's real statistics, merging small values into one task and
@@ -42,7 +51,7 @@ def write_partitioned(df: DataFrame, table: str, by: str | list[str], files_per_
     """
     spark = df.sparkSession
     keys = [by] if isinstance(by, str) else list(by)
-    ordered = df.select(*[c for c in df.columns if c not in keys], *keys)
+    ordered = df.select(*[c for c in df.columns if c not in keys], *[_not_empty(df, c) for c in keys])
     if files_per_partition:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in ordered.columns]), F.lit(files_per_partition))
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -85,10 +94,14 @@ def table_row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 
 
 def reset_tables(spark: SparkSession, database: str, drop: bool = False) -> DataFrame:
-    """Empty every table of ``database``, or drop them and the database; list what remains."""
+    """Empty every table of ``database``, or drop them and the database; list what remains.
+
+    Views, temporary ones of the session included, hold no rows of their own and stay as they are.
+    """
     if drop:
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
         return spark.sql("SHOW DATABASES")
-    for row in spark.sql(f"SHOW TABLES IN {database}").collect():
-        spark.sql(f"TRUNCATE TABLE {database}.{row['tableName']}")
-    return spark.sql(f"SHOW TABLES IN {database}")
+    tables = [t.name for t in spark.catalog.listTables(database) if not t.isTemporary and t.tableType != "VIEW"]
+    for name in tables:
+        spark.sql(f"TRUNCATE TABLE {database}.`{name}`")
+    return spark.sql(f"SHOW TABLES IN {database}").where(F.col("tableName").isin(tables) & ~F.col("isTemporary"))

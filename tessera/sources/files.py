@@ -6,16 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _hidden_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` that Spark's file index skips because of their names."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, waiting = [], [root]
+    while waiting:
+        for entry in fs.listStatus(waiting.pop()):
+            if entry.isDirectory():
+                folder = entry.getPath()
+                waiting.append(folder)
+                if folder.getName().startswith((".", "_")):
+                    found.append(folder.toString())
+    return found
+
+
 def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     """One row per non-empty data file anywhere under ``path``: path (a URI), file_name, size_bytes.
 
-    The listing is Spark's own file index, so hidden files (names starting with ``_`` or ``.``)
-    are skipped and the work is spread over the cluster; file contents are never read. A missing
-    path raises.
+    Files whose names start with ``_`` or ``.`` are left out; those inside folders named so are
+    listed. The files are listed by Spark's own index, spread over the cluster, and their contents
+    are never read. A missing path raises.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-             .select("path", "length"))
-    return (files.filter(F.col("length") > 0)
-            .select(F.col("path"),
-                    F.element_at(F.split("path", "/"), -1).alias("file_name"),
-                    F.col("length").cast("bigint").alias("size_bytes")))
+    rows = None
+    for folder in [path, *_hidden_folders(spark, path)]:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+        found = files.select(F.col("_metadata.file_path").alias("path"), F.element_at(F.split("path", "/"), -1).alias("file_name"),
+                             F.col("length").cast("bigint").alias("size_bytes"))
+        rows = found if rows is None else rows.union(found)
+    return rows.where((F.col("size_bytes") > 0) & ~F.col("file_name").rlike("^[_.]")).distinct()

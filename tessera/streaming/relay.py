@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.streaming.topics import publish_batch
+
 
 def watch_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of text files as they arrive in ``folder``; each new file is read once.
@@ -22,11 +24,10 @@ def start_files_to_topic(spark: SparkSession, folder: str, topic_path: str, topi
                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every arriving line to a topic folder as a record with a null key."""
     lines = watch_lines(spark, folder, max_files_per_trigger)
-    records = lines.select(F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
-                           F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("string").alias("key"),
-                           F.col("line").alias("value"), F.current_timestamp().alias("ts"))
-    return (records.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start(topic_path))
+    records = lines.select(F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
+    return (records.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, n: publish_batch(batch, topic_path, topic, n))
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def start_topic_to_files(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.schemas import RECORDS
-from tessera.workspace import is_file, path_exists
+from tessera.workspace import is_file, move, path_exists
 
 # monotonically_increasing_id() keeps a row's position within its task in the low 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
@@ -15,7 +17,7 @@ _ROW_IN_TASK = (1 << 33) - 1
 def _records(df: DataFrame, topic: str, key: Column, value: Column, partitions: int | None) -> DataFrame:
     keyed = df.select(key.cast("string").alias("key"), value.cast("string").alias("value"))
     if partitions:
-        keyed = keyed.repartition(partitions, "key")
+        keyed = keyed.repartition(partitions, F.coalesce(F.col("key"), F.xxhash64("value").cast("string")))
     return keyed.select(F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
                         (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_TASK))).alias("row"),
                         "key", "value", F.current_timestamp().alias("ts"))
@@ -29,7 +31,8 @@ def publish(df: DataFrame, path: str | None, topic: str, key: Column | None, val
     topic instead, and the broker assigns partitions and offsets.
 
     Records go to the partition of the task that writes them (with ``partitions``, records are
-    first hashed by key into that many partitions, so equal keys share one). Offsets continue
+    first hashed by key into that many partitions, so equal keys share one, and records without a key
+    are spread by their value). Offsets continue
     from the partition's last stored offset and are dense within each publish. The write is one
     Spark job with an atomic commit, so a retried task never leaves duplicates.
     """
@@ -51,6 +54,26 @@ def publish(df: DataFrame, path: str | None, topic: str, key: Column | None, val
     out.write.mode("append").parquet(path)
 
 
+def publish_batch(records: DataFrame, path: str, topic: str, batch_id: int) -> None:
+    """Add one micro-batch of ``key, value`` rows to the topic folder ``path``, once.
+
+    Offsets start at ``batch_id`` times 2^33, so they rise from batch to batch and are unique per
+    partition. The batch is written aside and appears under its final name in one step. A replay of
+    a batch that is already there changes nothing, so subscribers neither lose nor repeat records.
+    """
+    spark, target = records.sparkSession, f"{path}/batch={batch_id}"
+    if path_exists(spark, target):
+        return
+    staged = f"{path}/_staged/{uuid.uuid4().hex}"
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_TASK))
+    (records.select(F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
+                    (F.lit(batch_id * (_ROW_IN_TASK + 1)).cast("bigint") + row).alias("offset"),
+                    F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+                    F.current_timestamp().alias("ts"))
+     .write.parquet(staged))
+    move(spark, staged, target)
+
+
 def publish_lines(lines: DataFrame, path: str | None, topic: str, column: str = "line",
                   kafka_options: dict[str, str] | None = None) -> None:
     """Publish every line holding a character above U+0020 as a record with no key.
@@ -73,7 +96,7 @@ def _next_offsets(spark: SparkSession, path: str, topic: str) -> dict[int, int]:
 
 def read_topic(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
     """A topic folder (or record table) read as a batch."""
-    records = spark.read.schema(RECORDS).parquet(path)
+    records = spark.read.schema(RECORDS).parquet(path).select(*RECORDS.names)
     return records.where(F.col("topic") == topic) if topic else records
 
 
@@ -96,7 +119,7 @@ def subscribe(spark: SparkSession, path: str, topic: str | None = None, max_file
     folder, pattern = _folder_and_pattern(spark, path)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    records = reader.parquet(folder)
+    records = reader.parquet(folder).select(*RECORDS.names)
     return records.where(F.col("topic") == topic) if topic else records
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions import lower_word_runs, split_word_tokens
+from tessera.streaming.topics import publish_batch
 
 
 def word_count_updates(records: DataFrame) -> DataFrame:
@@ -64,19 +65,21 @@ def _as_records(counts: DataFrame) -> DataFrame:
 
 
 def start_word_count_updates(records: DataFrame, out: str | None, checkpoint: str, trigger: dict | None = None,
-                             kafka_topic: str | None = None,
+                             topic: str = "word-counts", kafka_topic: str | None = None,
                              kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Emit each batch's changed words as records ``key`` (the word) and ``value`` (count as text).
 
-    Records go to one folder per batch under ``out``, or, with ``kafka_options``, straight to the
-    Kafka topic ``kafka_topic``, whose sink takes updates as they are.
+    Records are added to ``topic`` in the topic folder ``out``, where other streams can subscribe to
+    them, or, with ``kafka_options``, go straight to the Kafka topic ``kafka_topic``, whose sink takes updates as they are.
     """
     counts = word_count_updates(records)
     if kafka_options is not None:
         return (_as_records(counts).writeStream.outputMode("update").format("kafka").options(**kafka_options)
                 .option("topic", kafka_topic).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"availableNow": True})).start())
-    return _run(counts, "update", out, checkpoint, _as_records, trigger)
+    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, n: publish_batch(_as_records(batch), out, topic, n))
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def start_word_count_totals(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -111,6 +114,7 @@ def latest_updates(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 def latest_table(spark: SparkSession, out: str) -> DataFrame:
     """The table emitted by the last batch of ``out``."""
-    emitted = spark.read.parquet(out)
-    newest = emitted.agg(F.max("batch").alias("batch"))
-    return emitted.join(newest, "batch", "left_semi").drop("batch")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = [int(s.getPath().getName()[6:]) for s in fs.listStatus(folder) if s.getPath().getName().startswith("batch=")]
+    return spark.read.parquet(f"{out}/batch={max(batches)}")

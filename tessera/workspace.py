@@ -47,6 +47,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; fails if ``target`` exists."""
+    jvm = spark.sparkContext._jvm
+    origin, place = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = origin.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(place) or not fs.rename(origin, place):
+        raise FileExistsError(f"can't move {source} to {target}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a file rather than a folder."""
     jvm = spark.sparkContext._jvm

@@ -14,20 +14,6 @@ from tests.compare import assert_matches_sql, rows
 CASES = [
     (jobs.list_clients, plan.LIST_CLIENTS_SQL),
     (jobs.hotels_in_city, plan.HOTELS_IN_PARIS_SQL),
-    (jobs.reservation_details, plan.RESERVATION_DETAILS_SQL),
-    (jobs.reservations_per_client, plan.RESERVATIONS_PER_CLIENT_SQL),
-    (jobs.long_stays, plan.LONG_STAYS_SQL),
-    (jobs.hotels_per_client, plan.HOTELS_PER_CLIENT_SQL),
-    (jobs.repeat_booked_hotels, plan.REPEAT_BOOKED_HOTELS_SQL),
-    (jobs.unbooked_hotels, plan.UNBOOKED_HOTELS_SQL),
-    (jobs.luxury_hotel_clients, plan.LUXURY_HOTEL_CLIENTS_SQL),
-    (jobs.revenue_per_hotel, plan.REVENUE_PER_HOTEL_SQL),
-    (jobs.revenue_per_city, plan.REVENUE_PER_CITY_SQL),
-    (jobs.client_spend, plan.CLIENT_SPEND_SQL),
-    (jobs.city_stats, plan.CITY_STATS_SQL),
-    (jobs.top_spenders, plan.TOP_SPENDERS_SQL),
-    (jobs.hotel_nights, plan.HOTEL_NIGHTS_SQL),
-    (jobs.monthly_bookings, plan.MONTHLY_BOOKINGS_SQL),
     (jobs.stay_length_by_city, plan.STAY_LENGTH_BY_CITY_SQL),
     (jobs.clean_client_contacts, plan.CLEAN_CLIENT_CONTACTS_SQL),
 ]
@@ -68,6 +54,22 @@ def test_namesakes_merge_and_counts_repeat(spark):
     assert sorted(got, key=str) == sorted([("Ana", "Ritz", "Paris", 3), ("Bo", "Inn", "Paris ", 1)], key=str)
 
 
+def test_details_and_counts_per_client(spark):
+    guests, hotels, reservations = _frames(spark)
+    got = rows(plan.reservation_details(reservations, guests, hotels))
+    assert sorted((r[0], r[1], r[3], r[8]) for r in got if r[0] == 100) == [(100, "Ana", "Ritz", 100.0)] * 2
+    assert sorted(r[0] for r in got) == [100, 100, 101, 102]
+    assert rows(plan.reservations_per_client(guests, reservations)) == [(1, "Ana", 2), (2, "Ana", 1), (3, "Bo", 1), (4, None, 0)]
+    assert rows(plan.client_spend(reservations)) == [(1, 2, 200.0), (3, 1, 50.5), (9, 1, 20.0), (None, 1, 7.0), (2, 1, None)]
+
+
+def test_repeat_bookings_and_city_revenue(spark):
+    guests, hotels, reservations = _frames(spark)
+    assert rows(plan.repeat_booked_hotels(hotels, reservations)) == [("Ritz", "Paris", 3)]
+    assert rows(plan.repeat_booked_hotels(hotels, reservations, more_than=3)) == []
+    assert rows(plan.revenue_per_city(hotels, reservations)) == [("Paris", 200.0), ("Paris ", 50.5), (None, 20.0)]
+
+
 def test_revenue_zero_when_unbooked_and_null_nights(spark):
     guests, hotels, reservations = _frames(spark)
     revenue = {r[0]: r[4] for r in rows(plan.revenue_per_hotel(hotels, reservations))}

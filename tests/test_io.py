@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tessera import schemas
 from tessera.jobs import files, warehouse
 from tessera.plans import films
-from tessera.plans.warehouse import BOOKING_WAREHOUSE_LOAD_SQL, parse_reservation_export
-from tessera.sinks import write_delimited, write_if_absent, write_partitioned
+from tessera.plans.warehouse import BOOKING_WAREHOUSE_LOAD_SQL, booking_warehouse_load, parse_reservation_export
+from tessera.sinks import reset_tables, table_row_counts, write_delimited, write_if_absent, write_partitioned
 from tessera.sinks.text import delimited
 from tessera.sources import file_inventory, read_lines, read_nested_json
 from tessera.workspace import fresh_database
@@ -216,3 +216,39 @@ def test_hot_partition_value_is_split_without_losing_rows(spark):
     assert stored.where(F.col("ville") == "Paris").count() == 4000
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
     assert len(glob.glob(location.replace("file:", "") + "/ville=Paris/*.parquet")) > 1
+
+
+def test_inventory_of_odd_file_and_folder_names(spark, scratch):
+    for name in ("_part/x.txt", "a b/c d.txt", "_a=b", ".hidden", "plain.txt", "empty.txt"):
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write("" if name == "empty.txt" else "text")
+    got = {r["file_name"]: r for r in file_inventory(spark, scratch).collect()}
+    assert got.keys() == {"x.txt", "c d.txt", "plain.txt"}
+    assert got["c d.txt"]["path"].endswith("/a%20b/c%20d.txt") and got["x.txt"]["size_bytes"] == 4
+
+
+def test_reset_leaves_views_alone(spark):
+    database = fresh_database(spark, "reset")
+    spark.range(3).write.saveAsTable(f"{database}.numbers")
+    spark.range(2).createOrReplaceTempView("kept_view")
+    assert [r["tableName"] for r in reset_tables(spark, database).collect()] == ["numbers"]
+    assert rows(table_row_counts(spark, {"n": f"{database}.numbers", "v": "kept_view"})) == [("n", 0), ("v", 2)]
+    spark.catalog.dropTempView("kept_view")
+
+
+def test_empty_text_in_a_partition_column_fails_the_write(spark):
+    table = f"{fresh_database(spark, 'empty')}.t"
+    with pytest.raises(Exception, match="empty text in partition column"):
+        write_partitioned(spark.createDataFrame([(1, "a"), (2, "")], "n int, city string"), table, "city")
+
+
+def test_all_reservation_tables_hold_the_same_rows(spark, data_root):
+    folder = f"{data_root}/odd"
+    lines, guests, hotels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("reservation_lines", "guests", "hotels"))
+    database = fresh_database(spark, "same")
+    booking_warehouse_load(spark, lines, guests, hotels, database)
+    names = ["reservation_id", "client_id", "hotel_id", "date_debut", "date_fin", "prix_total"]
+    held = [Counter(rows(spark.table(f"{database}.{t}").select(*names)))
+            for t in ("reservations", "reservations_staged", "reservations_bucketed")]
+    assert held[0] == held[1] == held[2] and any(r[3] is None for r in held[0])

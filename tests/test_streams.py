@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tessera.jobs import streams as jobs
+from tessera.streaming.topics import publish_batch
 from tessera.streaming import publish, read_topic, subscribe
 from tessera.streaming import relay, wordcount
 from tests.compare import rows
@@ -46,7 +48,7 @@ def test_updates_and_totals_survive_a_restart(spark, scratch):
                   wordcount.start_word_count_totals(records, f"{tot}/out", f"{tot}/ck"),
                   wordcount.start_windowed_word_counts(records, f"{win}/out", f"{win}/ck")):
             q.awaitTermination()
-    updates = dict(rows(wordcount.latest_updates(spark, f"{upd}/out", ["key"])))
+    updates = dict(rows(wordcount.latest_updates(spark, f"{upd}/out", ["key"]).select("key", "value")))
     assert updates == {"": "2", "hi": "4", "end": "1", "there": "3"}
     totals = dict(rows(wordcount.latest_table(spark, f"{tot}/out")))
     assert totals == {"hi": 4, "end": 1, "there": 3}
@@ -170,3 +172,28 @@ def test_topic_counts_include_redeliveries(spark, scratch):
         wordcount.start_topic_counts(subscribe(spark, topic), out, ck).awaitTermination()
     got = {(r[0], r[1]): r[2] for r in rows(wordcount.latest_table(spark, out))}
     assert got == {("word-lines", 0): 6, ("word-lines", 1): 1, ("events", 0): 1, ("events", 1): 1}
+
+
+def test_word_count_updates_form_a_topic_others_can_follow(spark, scratch):
+    """A second stream counts the update records; replaying a batch neither loses nor repeats any."""
+    topic, out = f"{scratch}/topic", f"{scratch}/updates"
+    for batch in _batches():
+        _arrive(spark, topic, batch, 1)
+        records = subscribe(spark, topic, "word-lines", max_files_per_trigger=1)
+        wordcount.start_word_count_updates(records, out, f"{scratch}/ck", topic="counts").awaitTermination()
+    follow = lambda: relay.start_copy(subscribe(spark, out, "counts"), f"{scratch}/copy", f"{scratch}/ck2",
+                                      ["partition", "offset", "key", "value"]).awaitTermination()
+    follow()
+    sent = read_topic(spark, out, "counts")
+    first = sorted(rows(sent.select("partition", "offset", "key", "value")), key=str)
+    publish_batch(sent.where("offset >= 0").select("key", "value"), out, "counts", 1)
+    follow()
+    assert sorted(rows(spark.read.parquet(f"{scratch}/copy")), key=str) == first
+    assert len({r[:2] for r in first}) == len(first) and None not in {r[1] for r in first}
+
+
+def test_update_counts_equal_batch_counts(spark, medium):
+    got = {k: int(v) for k, v in rows(jobs.stream_word_count_updates(spark, medium)) if k}
+    lines = spark.read.parquet(f"{medium}/topic_records.parquet").where("topic = 'word-lines' AND value IS NOT NULL")
+    want = Counter(w for (v,) in lines.select(F.lower("value")).collect() for w in re.findall("[a-z0-9_]+", v))
+    assert got == dict(want)
