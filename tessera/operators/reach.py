@@ -24,7 +24,7 @@ def fewest_legs(edges: DataFrame, start: str, src: str = "src", dst: str = "dst"
              .where(F.col("a").isNotNull() & F.col("b").isNotNull())
              .distinct()
              .checkpoint())
-    reached = spark.createDataFrame([(start, 0)], f"{node} string, {hops} int")
+    reached = spark.range(1).select(F.lit(start).alias(node), F.lit(0).alias(hops))
     frontier = reached
     level = 0
     while max_rounds is None or level < max_rounds:
