@@ -1,6 +1,8 @@
 """Stream jobs over topics. Each job runs its streaming query until the available records are
 consumed (an ``availableNow`` trigger, so it can be restarted from its checkpoint later) and
-returns what the query produced, read back from its sink."""
+returns what the query produced, read back from its sink. ``max_files_per_trigger`` limits a
+micro-batch to that many record files, so that a large backlog is worked off in steps that each keep
+their progress."""
 
 from __future__ import annotations
 
@@ -43,51 +45,57 @@ def publish_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic(spark, topic).select("key", "value")
 
 
-def subscribe_records(spark: SparkSession, folder: str, topic: str = "events") -> DataFrame:
+def subscribe_records(spark: SparkSession, folder: str, topic: str = "events",
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Consumes one topic of the record table into Parquet files, with progress in a checkpoint."""
     out = fresh_path(spark, f"subscribe_{topic}")
-    records = subscribe(spark, _records_path(folder), topic)
+    records = subscribe(spark, _records_path(folder), topic, max_files_per_trigger)
     _await(relay.start_copy(records, f"{out}/records", f"{out}/checkpoint", ["partition", "offset", "key", "value"]))
     return spark.read.parquet(f"{out}/records")
 
 
-def stream_word_count_updates(spark: SparkSession, folder: str) -> DataFrame:
+def stream_word_count_updates(spark: SparkSession, folder: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running word counts of the text topic; returns the last update emitted per word."""
     out = fresh_path(spark, "word_updates")
-    records = subscribe(spark, _records_path(folder), TEXT_TOPIC)
+    records = subscribe(spark, _records_path(folder), TEXT_TOPIC, max_files_per_trigger)
     _await(wordcount.start_word_count_updates(records, f"{out}/updates", f"{out}/checkpoint"))
     return wordcount.latest_updates(spark, f"{out}/updates", ["key"]).select("key", "value")
 
 
-def stream_word_count_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_word_count_totals(spark: SparkSession, folder: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Whole running word-count table of the text topic; returns the table of the last batch."""
     out = fresh_path(spark, "word_totals")
-    records = subscribe(spark, _records_path(folder), TEXT_TOPIC)
+    records = subscribe(spark, _records_path(folder), TEXT_TOPIC, max_files_per_trigger)
     _await(wordcount.start_word_count_totals(records, f"{out}/totals", f"{out}/checkpoint"))
     return wordcount.latest_table(spark, f"{out}/totals")
 
 
-def stream_windowed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_windowed_word_counts(spark: SparkSession, folder: str,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly word counts of the text topic by record time, with a 3-hour lateness allowance;
     returns the last count emitted per (window, word)."""
     out = fresh_path(spark, "word_windows")
-    records = subscribe(spark, _records_path(folder), TEXT_TOPIC)
+    records = subscribe(spark, _records_path(folder), TEXT_TOPIC, max_files_per_trigger)
     _await(wordcount.start_windowed_word_counts(records, f"{out}/windows", f"{out}/checkpoint"))
     return wordcount.latest_updates(spark, f"{out}/windows", ["window_start", "window_end", "word"])
 
 
-def stream_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_topic_counts(spark: SparkSession, folder: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running record counts per topic and partition over every record; returns the last table."""
     out = fresh_path(spark, "topic_counts")
-    records = subscribe(spark, _records_path(folder))
+    records = subscribe(spark, _records_path(folder), None, max_files_per_trigger)
     _await(wordcount.start_topic_counts(records, f"{out}/counts", f"{out}/checkpoint"))
     return wordcount.latest_table(spark, f"{out}/counts")
 
 
-def stream_topic_to_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_topic_to_files(spark: SparkSession, folder: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Appends the values of the text topic to text files; returns the lines of those files."""
     out = fresh_path(spark, "topic_text")
-    records = subscribe(spark, _records_path(folder), TEXT_TOPIC)
+    records = subscribe(spark, _records_path(folder), TEXT_TOPIC, max_files_per_trigger)
     _await(relay.start_topic_to_files(records, f"{out}/text", f"{out}/checkpoint"))
     return read_lines(spark, f"{out}/text")
 

@@ -197,3 +197,10 @@ def test_update_counts_equal_batch_counts(spark, medium):
     lines = spark.read.parquet(f"{medium}/topic_records.parquet").where("topic = 'word-lines' AND value IS NOT NULL")
     want = Counter(w for (v,) in lines.select(F.lower("value")).collect() for w in re.findall("[a-z0-9_]+", v))
     assert got == dict(want)
+
+
+def test_a_backlog_in_many_micro_batches_counts_the_same(spark, medium, scratch):
+    records = spark.read.parquet(f"{medium}/topic_records.parquet")
+    records.repartition(4).write.parquet(f"{scratch}/topic_records.parquet")
+    for job in (jobs.stream_word_count_totals, jobs.stream_word_count_updates, jobs.subscribe_records):
+        assert Counter(rows(job(spark, scratch, max_files_per_trigger=1))) == Counter(rows(job(spark, medium)))
