@@ -93,7 +93,7 @@ def fill(docs: list[np.ndarray], length: int, terms: int = 12, count: int = 8) -
     return pieces
 
 
-def _tokenized(ranks_path: str, length: int, end_id: int, shards: int):
+def _tokenized(ranks_path: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Whole windows of long documents are finished here; only what is left of each is packed."""
         encode = encoder(ranks_path).encode_to_numpy
@@ -112,13 +112,15 @@ def _tokenized(ranks_path: str, length: int, end_id: int, shards: int):
     return run
 
 
-def _packed(length: int):
+def _packed(length: int, most: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows come sorted by shard. Whole windows pass through; a shard's rests are packed when it ends."""
+        """Rows come sorted by shard. Whole windows pass through; a shard's rests are packed when it
+        ends, or as soon as there are ``most`` of them."""
         held, shard, number = [], None, 0
 
         def flush() -> pd.DataFrame:
-            rests = pd.concat(held, ignore_index=True)
+            nonlocal held, number
+            rests, held = pd.concat(held, ignore_index=True), []
             ids = [np.frombuffer(x, "<u4") for x in rests["ids"]]
             doc, start, size, window, offset = map(np.array, zip(*fill(ids, length)))
             out = rests.iloc[doc].reset_index(drop=True)
@@ -126,6 +128,7 @@ def _packed(length: int):
             out["start"] += start
             out["length"], out["offset"] = size, offset
             out["sequence_id"] = (int(shard) << 32) + number + window
+            number += int(window[-1]) + 1
             return out[names]
 
         names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
@@ -134,7 +137,7 @@ def _packed(length: int):
                 if key != shard:
                     if held:
                         yield flush()
-                    held, shard, number = [], key, 0
+                    shard, number = key, 0
                 full = rows["ids"].str.len() == 4 * length
                 whole = rows[full].copy()
                 if len(whole):
@@ -144,6 +147,8 @@ def _packed(length: int):
                     yield whole[names]
                 if not full.all():
                     held.append(rows[~full])
+                    if sum(map(len, held)) >= most:
+                        yield flush()
         if held:
             yield flush()
     return run
@@ -156,20 +161,21 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = 1024, end_id:
     Returns one row per piece of a document: ``id_col``, ``start`` (tokens of the document before
     it), ``length``, ``ids`` (its tokens as little-endian unsigned 32-bit numbers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` in that sequence. Every document ends with ``end_id``; a null text
-    is empty. Every token lies in one piece, and only a shard's last sequence can be short. Repeated
+    is empty. Every token lies in one piece, and only the last sequence of a shard or part can be short. Repeated
     rows are packed as often as they come.
 
     Whole windows of long documents become sequences of their own. The rests are dealt by a hash into
     shards of about ``shard_docs`` documents, each with a BM25 index: a seed document's nearest unused
-    neighbours fill its window. Word statistics are those of the shard. ``ranks_path`` names a rank
-    file every executor can read.
+    neighbours fill its window. Word statistics are those of the shard. Rows repeated so often that a
+    shard grows far beyond that are packed in several parts. ``ranks_path`` names a rank file every
+    executor can read.
     """
     shards = max(1, -(-docs.count() // shard_docs))
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.pmod(F.xxhash64(id_col, text_col, F.lit("shard")), F.lit(shards)).cast("int").alias("shard"))
-    tokens = rows.mapInArrow(_tokenized(ranks_path, length, end_id, shards),
+    tokens = rows.mapInArrow(_tokenized(ranks_path, length, end_id),
                              f"id {kind}, shard int, start long, ids binary, doc_tokens long")
     return (tokens.repartition("shard").sortWithinPartitions("shard", "id", "start", "doc_tokens")
-            .mapInPandas(_packed(length), f"id {kind}, start long, length long, ids binary, doc_tokens long, "
+            .mapInPandas(_packed(length, 2 * shard_docs), f"id {kind}, start long, length long, ids binary, doc_tokens long, "
                                           "sequence_id long, offset long").withColumnRenamed("id", id_col))

@@ -137,8 +137,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, max
     """Train on at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` holds ids with a label of 1 for good and 0 for bad; other labels are ignored, and of
-    documents over ``max_lines`` lines none is used for training. Only line features reach the Spark
-    driver. Without a document of either label the model calls everything good.
+    documents over ``max_lines`` lines none is used for training. Of texts that share an id the smallest
+    is used. Only line features reach the Spark driver. Without a document of either label the model calls everything good.
     """
     picked = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("good"))
@@ -151,7 +151,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, max
 
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
             .where(F.size(F.split(F.col("text").cast("string"), "\n")) <= max_lines)
-            .join(F.broadcast(picked), "id").select("good", "text")
+            .join(F.broadcast(picked), "id").groupBy("id", "good").agg(F.min("text").alias("text")).select("good", "text")
             .mapInPandas(features, "good int, x array<double>, size array<double>").where(F.size("size") > 0).collect())
     rows = sorted(rows, key=lambda r: (r["good"], r["size"], r["x"]))
     good = np.array([r["good"] for r in rows], float)

@@ -136,6 +136,14 @@ def test_pieces_give_back_every_token(spark, ranks):
     assert max(sizes) == 256 and sum(s < 256 for s in sizes) <= 4
 
 
+def test_a_row_repeated_very_often_is_packed_in_parts(spark, ranks):
+    docs = spark.range(900).selectExpr("1L AS doc_id", "'seven short words of one repeated row' AS text")
+    pieces = pack_documents(docs, ranks, length=64, shard_docs=20).toPandas()
+    assert (pieces["start"] == 0).sum() == 900
+    ends = (pieces["offset"] + pieces["length"]).groupby(pieces["sequence_id"]).max()
+    assert (pieces.groupby("sequence_id")["length"].sum() == ends).all() and ends.max() == 64
+
+
 def test_windows_hold_lexical_neighbours(spark, ranks):
     topics = ["copper tin zinc alloy furnace smelter", "violin cello sonata quartet bow string"]
     texts = [" ".join(random.Random(i).choices(topics[i % 2].split(), k=60)) for i in range(40)]
