@@ -37,9 +37,17 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicate documents the one with the smallest id."""
-    first = simhash_groups(docs, shingle=3, radius=3).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Of each group of near-duplicate documents the one with the smallest id stays, once.
+
+    Ids may be repeated or null, so a document is known by its id and text; null ids come last.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("version"))
+    groups = simhash_groups(docs.select("text", name.alias("copy")), shingle=3, radius=3, id_col="copy")
+    first = stored(groups.where("copy = component_id").groupBy("copy").agg(F.count(F.lit(1)).alias("times")), "kept-documents")
+    named = docs.withColumn("copy", name)
+    once = named.join(first.where("times = 1"), "copy", "left_semi")
+    repeated = named.join(first.where("times > 1"), "copy", "left_semi").dropDuplicates(["copy"])
+    return once.union(repeated).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
