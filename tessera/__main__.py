@@ -4,7 +4,8 @@
     python -m tessera flights.carrier_delays /data/tables
     python -m tessera bookings.revenue_per_hotel /data/tables --out /data/reports/revenue --master local[8]
 
-Without ``--out`` the first rows are shown; with it the whole result is written as Parquet.
+Without ``--out`` the first rows are shown; with it the whole result is written as Parquet. Tables and
+folders that the job created on the way are removed at the end.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pkgutil
 
 from tessera import jobs
 from tessera.session import build_session
+from tessera.workspace import release
 
 
 def job_names() -> list[str]:
@@ -49,6 +51,7 @@ def main() -> None:
         result.write.mode("error").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
+    release(spark)
 
 
 if __name__ == "__main__":

@@ -7,8 +7,8 @@ is a ``max(struct(version, value))`` per cell, so applying writes again, in any
 batches, gives the same cells, and new qualifiers need no schema change. The declared families
 live in the table properties; writes to other families are rejected.
 
-Files are written sorted by row key, so key lookups and prefix or range scans skip Parquet row
-groups by their min/max statistics. Filters on the row key are pushed below the resolution, since
+Every put is spread over its files by ranges of row keys and sorted within them, so key lookups and
+prefix or range scans open few files and skip row groups by their min/max statistics. Filters on the row key are pushed below the resolution, since
 the row key is a grouping key. Resolution shuffles by (row_key, family, qualifier) with a map-side
 max, so a row with many writes spreads over its cells rather than landing in one task.
 """
@@ -56,6 +56,12 @@ def cells_from_wide(rows: DataFrame, row_key: str, family: str, version: Column
                        stamp.cast("bigint").alias("version"))
 
 
+def _by_row_key(cells: DataFrame) -> DataFrame:
+    """Cells in ranges of row keys; a row with very many cells or versions spreads over several ranges."""
+    order = [*CELL_KEY, "version"]
+    return cells.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def put_cells(spark: SparkSession, table: str, writes: DataFrame) -> DataFrame:
     """Append the writes to declared families and return the rejected ones (lazily).
 
@@ -64,7 +70,7 @@ def put_cells(spark: SparkSession, table: str, writes: DataFrame) -> DataFrame:
     families = declared_families(spark, table)
     cells = writes.select(*[F.col(f.name).cast(f.dataType) for f in CELLS.fields])
     accepted = cells.where(F.col("family").isin(*families))
-    accepted.sortWithinPartitions("row_key").write.insertInto(table)
+    _by_row_key(accepted).write.insertInto(table)
     return cells.where(~F.col("family").isin(*families) | F.col("family").isNull())
 
 
@@ -78,7 +84,7 @@ def compact_cells(spark: SparkSession, table: str, target: str) -> None:
     if spark.catalog.tableExists(target):
         raise ValueError(f"{target} already exists")
     create_cell_table(spark, target, declared_families(spark, table))
-    current_cells(spark, table).sortWithinPartitions("row_key").write.insertInto(target)
+    _by_row_key(current_cells(spark, table)).write.insertInto(target)
 
 
 def current_cells(spark: SparkSession, table: str) -> DataFrame:

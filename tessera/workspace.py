@@ -4,6 +4,8 @@ Jobs that write (report folders, topics, stream checkpoints, catalog tables) wri
 shared folder named by ``spark.checkpoint.dir``, so every executor and a restarted driver see the
 same files. The setting is read from the session. Only a local session without it gets a private
 folder, since there every task runs on this machine.
+
+What jobs create stays until ``release`` removes it, so that their results can be read.
 """
 
 from __future__ import annotations
@@ -14,6 +16,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Folders and databases named by this process, and by nothing else.
+_folders: list[str] = []
+_databases: list[str] = []
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for job output: the session's checkpoint folder."""
     sc = spark.sparkContext
@@ -29,17 +36,34 @@ def scratch_root(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A path under the scratch root that nothing has used yet."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    _folders.append(path)
+    return path
 
 
 def fresh_database(spark: SparkSession, label: str) -> str:
     """Create an empty database stored under the scratch root and return its name."""
     name = f"{label}_{uuid.uuid4().hex[:12]}"
     location = f"{scratch_root(spark)}/{name}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    _databases.append(name)
     return name
 
 
+def release(spark: SparkSession) -> None:
+    """Remove the databases and folders that jobs of this process created, and nothing else.
+
+    Call it when their results have been read or written elsewhere: DataFrames that still read from
+    these places fail afterwards.
+    """
+    while _databases:
+        spark.sql(f"DROP DATABASE IF EXISTS {_databases.pop()} CASCADE")
+    jvm = spark.sparkContext._jvm
+    while _folders:
+        path = jvm.org.apache.hadoop.fs.Path(_folders.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import cells
 from tessera.jobs import ledger
@@ -100,3 +101,13 @@ def test_wide_rows_become_cell_writes(spark, table):
     cells.put_cells(spark, table, cells.cells_from_wide(wide, "id", "customer", 9))
     cur = {(r[0], r[2]): r[3] for r in rows(cells.current_cells(spark, table)) if r[0] in ("77", "78")}
     assert cur == {("77", "name"): "Zed", ("77", "city"): "Metz", ("78", "city"): "Brest"}
+
+
+def test_files_hold_ranges_of_row_keys(spark, data_root):
+    name = f"cells_{uuid.uuid4().hex[:8]}"
+    cells.create_cell_table(spark, name, ["customer", "sales"])
+    writes = spark.read.parquet(f"{data_root}/sf0.1/ledger_puts.parquet")
+    cells.put_cells(spark, name, writes)
+    spans = sorted(rows(spark.table(name).groupBy(F.input_file_name()).agg(F.min("row_key"), F.max("row_key")).drop("input_file_name()")))
+    assert len(spans) > 1
+    assert all(high <= low for (_, high), (low, _) in zip(spans, spans[1:]))
