@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import bookings as plan
+from tessera.plans import stays
 from tessera.sinks import write_bucketed, write_partitioned
 from tessera.sources import read_table
 from tessera.workspace import fresh_database
@@ -131,3 +132,23 @@ def stay_length_by_city(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings and revenue per check-in month, in date order. Reads reservations."""
     return plan.monthly_bookings(_t(spark, folder, "reservations"))
+
+
+def hotel_occupancy_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Rooms taken per hotel and night, each reservation counted once. Reads reservations."""
+    return stays.hotel_occupancy_calendar(_t(spark, folder, "reservations"))
+
+
+def client_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's overlapping and back-to-back stays joined into trips. Reads reservations."""
+    return stays.client_trips(_t(spark, folder, "reservations"))
+
+
+def client_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many clients of each first-booking month return in each later month. Reads reservations."""
+    return stays.client_retention(_t(spark, folder, "reservations"))
+
+
+def hotels_booked_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hotel, the 5 others with the most clients in common. Reads reservations."""
+    return stays.hotels_booked_together(_t(spark, folder, "reservations"))

@@ -47,3 +47,8 @@ def films_with_cast(spark: SparkSession, folder: str) -> DataFrame:
 def artist_filmography(spark: SparkSession, folder: str) -> DataFrame:
     """For every artist id that directs or acts: the films directed and the roles played. Reads films."""
     return plan.artist_filmography(_f(spark, folder))
+
+
+def film_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 words that best tell each film's summary from all others. Reads films."""
+    return plan.film_keywords(_f(spark, folder))

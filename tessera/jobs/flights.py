@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import flights as plan
+from tessera.plans import forecast
 from tessera.sources import read_table
 
 
@@ -145,3 +146,16 @@ def tail_rotations(spark: SparkSession, folder: str) -> DataFrame:
 def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per directed route and year, the late-arrival rate and its change from the previous year. Reads flights."""
     return plan.route_delay_trend(_valid(spark, folder))
+
+
+def airport_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of time a traveller taking random flights spends at each airport. Reads flights."""
+    return plan.airport_centrality(_valid(spark, folder))
+
+
+def late_arrival_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance of a late arrival for each flight of the latest year, learnt from all years before.
+
+    Reads flights.
+    """
+    return forecast.late_arrival_forecast(_valid(spark, folder))

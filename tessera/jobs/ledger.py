@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import cells
+from tessera.plans.ledger import sales_report
 from tessera.sources import read_table
 from tessera.workspace import fresh_database
 
@@ -83,6 +84,11 @@ def scan_page(spark: SparkSession, folder: str) -> DataFrame:
     return cells.scan_page(build_ledger(spark, folder), 2)
 
 
+def ledger_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and revenue per customer city and product, from the ledger's current cells."""
+    return sales_report(build_ledger(spark, folder))
+
+
 # Reference SQL (DuckDB, over view ledger_puts) for the current cells and the scans.
 CURRENT_CELLS_SQL = """
 SELECT row_key, family, qualifier, arg_max(value, (version, value)) AS value, max(version) AS version

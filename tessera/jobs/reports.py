@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera import schemas
-from tessera.plans import films, flights, payroll
+from tessera.plans import bookings, films, flights, payroll
 from tessera.plans.reports import write_reports
-from tessera.sources import read_delimited, read_nested_json
-from tessera.workspace import fresh_path
+from tessera.sinks import load_table, reset_tables, write_bucketed, write_partitioned
+from tessera.sources import read_delimited, read_nested_json, read_table
+from tessera.workspace import fresh_database, fresh_path
 
 FLIGHT_REPORTS = ["busiest_airports", "airport_traffic_by_year", "carrier_volume_by_year", "carrier_popularity",
                   "delays_by_year", "delays_by_month", "delays_by_weekday", "delays_by_hour", "carrier_delays",
@@ -75,3 +76,47 @@ def flight_reports(spark: SparkSession, flights_path: str, out: str, parsed: str
     flights.valid_flights(read_delimited(spark, flights_path, schemas.FLIGHTS)).select(*FLIGHT_FIELDS).write.mode("error").parquet(parsed)
     valid = spark.read.parquet(parsed)
     return write_reports(spark, {name: getattr(flights, name)(valid) for name in FLIGHT_REPORTS}, out)
+
+
+def booking_reports(guests: DataFrame, hotels: DataFrame, reservations: DataFrame, out: str) -> DataFrame:
+    """The sixteen booking analyses over a booking database made for them, one folder each.
+
+    The database holds the clients, the hotels partitioned by city, and the reservations partitioned by
+    check-in date and in 4 buckets on client id. Only the analysis by date reads the many files of the
+    former. The database is dropped afterwards, also if an analysis fails.
+    """
+    spark = guests.sparkSession
+    db = fresh_database(spark, "booking_reports")
+    try:
+        load_table(guests, f"{db}.clients")
+        write_partitioned(hotels, f"{db}.hotels", "ville")
+        write_partitioned(reservations, f"{db}.reservations", "date_debut")
+        write_bucketed(reservations, f"{db}.reservations_bucketed", "client_id", 4)
+        c, h, r = (spark.table(f"{db}.{name}") for name in ["clients", "hotels", "reservations_bucketed"])
+        results = {
+            "list_clients": bookings.list_clients(c),
+            "hotels_in_city": bookings.hotels_in_city(h),
+            "reservation_details": bookings.reservation_details(r, c, h),
+            "reservations_per_client": bookings.reservations_per_client(c, r),
+            "long_stays": bookings.long_stays(c, r),
+            "hotels_per_client": bookings.hotels_per_client(r, c, h),
+            "repeat_booked_hotels": bookings.repeat_booked_hotels(h, r),
+            "unbooked_hotels": bookings.unbooked_hotels(h, r),
+            "luxury_hotel_clients": bookings.luxury_hotel_clients(c, r, h),
+            "revenue_per_hotel": bookings.revenue_per_hotel(h, r),
+            "revenue_per_city": bookings.revenue_per_city(h, r),
+            "client_spend": bookings.client_spend(r),
+            "city_stats": bookings.city_stats(h, r),
+            "top_spenders": bookings.top_spenders(c, r),
+            "hotel_nights": bookings.hotel_nights(h, r),
+            "monthly_bookings": bookings.monthly_bookings(spark.table(f"{db}.reservations")),
+        }
+        return write_reports(spark, results, out)
+    finally:
+        reset_tables(spark, db, drop=True)
+
+
+def booking_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the sixteen booking analyses as result folders. Reads guests, hotels, reservations."""
+    tables = [read_table(spark, folder, name) for name in ["guests", "hotels", "reservations"]]
+    return booking_reports(*tables, fresh_path(spark, "booking_reports"))

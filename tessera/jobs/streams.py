@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.sources import read_lines, read_table
 from tessera.streaming import publish, read_topic, subscribe
 from tessera.streaming import publish_lines as publish_non_blank_lines
-from tessera.streaming import relay, wordcount
+from tessera.streaming import archive, relay, wordcount
 from tessera.workspace import fresh_path
 
 # Where the topic records of a table folder are kept, and the text topic's name.
@@ -107,6 +107,29 @@ def files_to_topic(spark: SparkSession, watched: str, out: str) -> DataFrame:
     return read_topic(spark, f"{out}/topic").select("key", "value")
 
 
+def chained_word_counts(spark: SparkSession, watched: str, out: str) -> DataFrame:
+    """Counts the words of the files now in ``watched`` through two topics under ``out``.
+
+    One stream turns lines into records, a second counts their words and publishes each changed count, a
+    third follows these updates. Each resumes from its checkpoint. Returns the latest count per word, with
+    the place of its record in the second topic.
+    """
+    files_to_topic(spark, watched, out)
+    lines = subscribe(spark, f"{out}/topic", "lines")
+    _await(wordcount.start_word_count_updates(lines, f"{out}/counts", f"{out}/counts_checkpoint"))
+    updates = subscribe(spark, f"{out}/counts", "word-counts")
+    _await(wordcount.start_latest_counts(updates, f"{out}/latest", f"{out}/latest_checkpoint"))
+    return wordcount.latest_updates(spark, f"{out}/latest", ["word"])
+
+
+def topic_archive(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archives the records of all topics once each, by topic and day; returns the archive."""
+    out = fresh_path(spark, "topic_archive")
+    records = subscribe(spark, _records_path(folder), None, max_files_per_trigger)
+    _await(archive.start_archive(records, f"{out}/records", f"{out}/checkpoint"))
+    return archive.read_archive(spark, f"{out}/records")
+
+
 # Reference SQL (DuckDB, over view topic_records) for the record counts.
 TOPIC_COUNTS_SQL = """
 SELECT topic, partition, CAST(count(*) AS BIGINT) AS records FROM topic_records GROUP BY topic, partition

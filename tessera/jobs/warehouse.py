@@ -8,7 +8,7 @@ from tessera import sinks
 from tessera.plans import warehouse as plan
 from tessera.plans.flights import valid_flights
 from tessera.sources import read_table
-from tessera.workspace import fresh_database
+from tessera.workspace import fresh_database, fresh_path
 
 
 def booking_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +19,16 @@ def booking_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
                                        database)
 
 
+def checked_booking_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads complete bookings of the raw export once each and quarantines faulty lines, in a fresh
+    database; returns the outcome and the faults of every line. Reads reservation_lines."""
+    path = fresh_path(spark, "checked_bookings")
+    plan.check_reservation_export(read_table(spark, folder, "reservation_lines")).write.parquet(path)
+    checked = spark.read.parquet(path)
+    plan.store_checked_bookings(checked, fresh_database(spark, "checked"))
+    return checked.select("line_id", "outcome", "faults")
+
+
 def flights_partitioned_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the valid flights by year and month in a fresh table and reports each month's rows."""
     table = f"{fresh_database(spark, 'flights')}.flights_by_month"

@@ -2,5 +2,6 @@
 
 from tessera.operators.reach import fewest_legs
 from tessera.operators.topk import top_k
+from tessera.operators.visits import visit_shares
 
-__all__ = ["fewest_legs", "top_k"]
+__all__ = ["fewest_legs", "top_k", "visit_shares"]

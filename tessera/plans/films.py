@@ -9,9 +9,11 @@ empty array rather than an array holding a struct of nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions import whitespace_tokens
+
 
 def _films_of(films: DataFrame, country: str) -> DataFrame:
     return films.where(F.col("country") == country)
@@ -104,6 +106,27 @@ def artist_filmography(films: DataFrame, country: str = "US", limit: int | None
     return result.limit(limit) if limit is not None else result
 
 
+def film_keywords(films: DataFrame, k: int = 5, salts: int = 16) -> DataFrame:
+    """The ``k`` words that best tell each film's summary from all others.
+
+    A word scores its occurrences in the summary times the logarithm of films / films with the word.
+    Scores equal to 6 decimals go to the smaller word. A common word occurs in nearly every film, so the
+    counts per film meet the counts per word in ``salts`` parts.
+    """
+    tokens = whitespace_tokens(F.lower("summary"))
+    told = films.select(F.col("_id").alias("film_id"), tokens.alias("words")).where(F.size("words") > 0)
+    part = F.pmod(F.xxhash64("film_id"), F.lit(salts)).cast("int").alias("part")
+    used = (told.select("film_id", F.explode("words").alias("word")).groupBy("film_id", "word")
+            .agg(F.count(F.lit(1)).alias("times")).select("*", part))
+    spread = (used.groupBy("word").agg(F.count(F.lit(1)).alias("films"))
+              .select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("part")))
+    score = F.col("times") * F.log(F.lit(float(told.count())) / F.col("films"))
+    scored = used.join(spread, ["word", "part"]).select("film_id", "word", score.alias("score"))
+    order = Window.partitionBy("film_id").orderBy(F.desc(F.round("score", 6)), "word")
+    return (scored.select("film_id", F.row_number().over(order).alias("place"), "word", "score")
+            .where(F.col("place") <= k))
+
+
 # Reference SQL (DuckDB, over views films and artists) for the flat results.
 FILM_ROLES_SQL = """
 SELECT f._id AS film_id, a.id AS actor_id, a.role

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import ratio
-from tessera.operators import fewest_legs, top_k
+from tessera.operators import fewest_legs, top_k, visit_shares
 
 
 
@@ -313,6 +313,13 @@ def route_reachability(valid: DataFrame, hub: str = "N7H") -> DataFrame:
     return legs.orderBy("legs", "airport")
 
 
+def airport_centrality(valid: DataFrame) -> DataFrame:
+    """The share of time that a traveller taking random flights spends at each airport."""
+    routes = (valid.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
+              .groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst")).agg(F.count(F.lit(1)).alias("n")))
+    return visit_shares(routes, "airport", "centrality")
+
+
 # Reference SQL (DuckDB). The view ``valid_flights`` is the filtered table, defined below.
 VALID_FLIGHTS_VIEW_SQL = """
 SELECT *, CAST(CASE WHEN arr_delay > 15 THEN 1 ELSE 0 END AS INTEGER) AS is_delayed

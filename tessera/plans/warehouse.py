@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.schemas import RESERVATIONS
 from tessera.sinks import load_table, table_row_counts, write_bucketed, write_partitioned
-from tessera.sources.text import parse_delimited
+from tessera.sources.text import delimited_fields, parse_delimited
 
 # Null spellings in the export, besides an empty field.
 EXPORT_NULLS = ("", r"\N")
 
 
+def _has_booking(line: Column) -> Column:
+    """Whether an export line is neither blank after trimming nor a header."""
+    first = F.regexp_replace(F.split(line, ",", 2)[0], r"\A\s+|\s+\z", "")
+    return ~line.rlike(r"\A\s*\z") & (first != "reservation_id")
+
+
 def parse_reservation_export(lines: DataFrame, column: str = "line") -> DataFrame:
     """Typed reservations from comma-separated export lines.
 
@@ -20,8 +26,7 @@ def parse_reservation_export(lines: DataFrame, column: str = "line") -> DataFram
     ``\\N`` or invalid field is null and fields past the sixth are dropped. Lines that are blank
     after trimming and header lines (first field ``reservation_id``) give no row.
     """
-    first = F.regexp_replace(F.split(F.col(column), ",", 2)[0], r"\A\s+|\s+\z", "")
-    body = lines.where(~F.col(column).rlike(r"\A\s*\z") & (first != "reservation_id"))
+    body = lines.where(_has_booking(F.col(column)))
     return parse_delimited(body, RESERVATIONS, ",", column, trim=True, null_tokens=EXPORT_NULLS)
 
 
@@ -48,6 +53,44 @@ def booking_warehouse_load(spark: SparkSession, lines: DataFrame, guests: DataFr
                                      "reservations_bucketed"]})
 
 
+def check_reservation_export(lines: DataFrame) -> DataFrame:
+    """Every export line with its typed fields, an outcome and its faults.
+
+    ``outcome`` is ``skipped`` for blank and header lines; ``rejected`` if a field is null, the names of
+    such fields being the faults; ``repeated`` if a line with a smaller id holds the same booking; else
+    ``loaded``. The first line of each booking is found by grouping, so many copies of one booking reduce
+    to one row in every task.
+    """
+    names = RESERVATIONS.names
+    fields = delimited_fields(F.col("line"), RESERVATIONS, trim=True, null_tokens=EXPORT_NULLS)
+    missing = F.filter(F.array(*[F.when(F.col(n).isNull(), n) for n in names]), lambda name: name.isNotNull())
+    parsed = (lines.select("line_id", "file_name", "line", _has_booking(F.col("line")).alias("booking"), *fields)
+              .withColumn("faults", F.when(F.col("booking"), missing).otherwise(F.array().cast("array<string>"))))
+    complete = F.col("booking") & (F.size("faults") == 0)
+    first = (parsed.where(complete).groupBy(*names).agg(F.min("line_id").alias("line_id"))
+             .select("line_id", F.lit(True).alias("first")))
+    outcome = (F.when(~F.col("booking"), "skipped").when(F.size("faults") > 0, "rejected")
+               .when(F.col("first"), "loaded").otherwise("repeated"))
+    return (parsed.join(first, "line_id", "left")
+            .select("line_id", outcome.alias("outcome"), "faults", "file_name", "line", *names))
+
+
+def store_checked_bookings(checked: DataFrame, database: str) -> None:
+    """Add the loaded bookings to ``bookings`` and the rejected lines to ``quarantine`` in ``database``.
+
+    What a table already holds isn't added again, so a load can be repeated, also after it broke off.
+    """
+    spark = checked.sparkSession
+    names = RESERVATIONS.names
+    loaded = checked.where(F.col("outcome") == "loaded").select(*names)
+    rejected = checked.where(F.col("outcome") == "rejected").select("line_id", "file_name", "line", "faults")
+    for rows, table, key in [(loaded, f"{database}.bookings", names), (rejected, f"{database}.quarantine", ["line_id"])]:
+        if spark.catalog.tableExists(table):
+            rows.join(spark.table(table).select(*key), key, "left_anti").select(*rows.columns).write.insertInto(table)
+        else:
+            rows.write.format("parquet").saveAsTable(table)
+
+
 def flights_partitioned_load(valid: DataFrame, table: str) -> DataFrame:
     """Store valid flights partitioned by year and month, replacing only the months loaded, and
     return the row count of every stored month."""

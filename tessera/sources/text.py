@@ -45,15 +45,21 @@ def typed_field(text: Column, kind, trim: bool = False, null_tokens: tuple[str,
     return F.when(present & valid, field).try_cast(kind)
 
 
-def parse_delimited(lines: DataFrame, schema: StructType, sep: str = ",", column: str = "line",
-                    trim: bool = False, null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
-    """Split each text line on every ``sep`` (no quoting) and type the fields by position.
+def delimited_fields(text: Column, schema: StructType, sep: str = ",", trim: bool = False,
+                     null_tokens: tuple[str, ...] = ("",)) -> list[Column]:
+    """The fields of a text line split on every ``sep`` (no quoting), typed by position.
 
     Missing fields are null and fields past the schema are dropped.
     """
-    parts = F.split(F.col(column), _regex_literal(sep), -1)
-    return lines.select(*[typed_field(F.get(parts, i), f.dataType, trim, null_tokens).alias(f.name)
-                          for i, f in enumerate(schema.fields)])
+    parts = F.split(text, _regex_literal(sep), -1)
+    return [typed_field(F.get(parts, i), f.dataType, trim, null_tokens).alias(f.name)
+            for i, f in enumerate(schema.fields)]
+
+
+def parse_delimited(lines: DataFrame, schema: StructType, sep: str = ",", column: str = "line",
+                    trim: bool = False, null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
+    """Each text line as a row of its ``delimited_fields``."""
+    return lines.select(*delimited_fields(F.col(column), schema, sep, trim, null_tokens))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",",

@@ -54,9 +54,11 @@ def publish(df: DataFrame, path: str | None, topic: str, key: Column | None, val
     out.write.mode("append").parquet(path)
 
 
-def publish_batch(records: DataFrame, path: str, topic: str, batch_id: int) -> None:
+def publish_batch(records: DataFrame, path: str, topic: str, batch_id: int, partitions: int | None = None) -> None:
     """Add one micro-batch of ``key, value`` rows to the topic folder ``path``, once.
 
+    With ``partitions``, records are hashed by key into that many partitions, the same in every batch.
+
     Offsets start at ``batch_id`` times 2^33, so they rise from batch to batch and are unique per
     partition. The batch is written aside and appears under its final name in one step. A replay of
     a batch that is already there changes nothing, so subscribers neither lose nor repeat records.
@@ -66,6 +68,8 @@ def publish_batch(records: DataFrame, path: str, topic: str, batch_id: int) -> N
         return
     staged = f"{path}/_staged/{uuid.uuid4().hex}"
     row = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_TASK))
+    if partitions:
+        records = records.repartition(partitions, "key")
     (records.select(F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
                     (F.lit(batch_id * (_ROW_IN_TASK + 1)).cast("bigint") + row).alias("offset"),
                     F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),

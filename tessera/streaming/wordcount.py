@@ -65,12 +65,12 @@ def _as_records(counts: DataFrame) -> DataFrame:
 
 
 def start_word_count_updates(records: DataFrame, out: str | None, checkpoint: str, trigger: dict | None = None,
-                             topic: str = "word-counts", kafka_topic: str | None = None,
+                             topic: str = "word-counts", partitions: int = 8, kafka_topic: str | None = None,
                              kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Emit each batch's changed words as records ``key`` (the word) and ``value`` (count as text).
 
     Records are added to ``topic`` in the topic folder ``out``, where other streams can subscribe to
-    them, or, with ``kafka_options``, go straight to the Kafka topic ``kafka_topic``, whose sink takes updates as they are.
+    them; all records of a word lie in one of its ``partitions``, the latest with the largest offset. Or, with ``kafka_options``, go straight to the Kafka topic ``kafka_topic``, whose sink takes updates as they are.
     """
     counts = word_count_updates(records)
     if kafka_options is not None:
@@ -78,10 +78,18 @@ def start_word_count_updates(records: DataFrame, out: str | None, checkpoint: st
                 .option("topic", kafka_topic).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"availableNow": True})).start())
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, n: publish_batch(_as_records(batch), out, topic, n))
+            .foreachBatch(lambda batch, n: publish_batch(_as_records(batch), out, topic, n, partitions))
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def start_latest_counts(updates: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Follow a topic of word-count updates: emit the latest record of each word that changed."""
+    last = F.max(F.struct("offset", "partition", F.col("value").cast("bigint").alias("count"))).alias("last")
+    latest = (updates.groupBy(F.col("key").alias("word")).agg(last)
+              .select("word", "last.count", "last.partition", "last.offset"))
+    return _run(latest, "update", out, checkpoint, lambda b: b, trigger)
+
+
 def start_word_count_totals(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Emit the whole ``word, count`` table after each batch."""
     return _run(word_count_totals(records), "complete", out, checkpoint, lambda b: b, trigger)
