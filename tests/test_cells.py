@@ -111,3 +111,9 @@ def test_files_hold_ranges_of_row_keys(spark, data_root):
     spans = sorted(rows(spark.table(name).groupBy(F.input_file_name()).agg(F.min("row_key"), F.max("row_key")).drop("input_file_name()")))
     assert len(spans) > 1
     assert all(high <= low for (_, high), (low, _) in zip(spans, spans[1:]))
+
+
+def test_a_row_is_a_map_of_its_current_cells(spark, table):
+    got = {r["row_key"]: r["cells"] for r in cells.row_view(cells.current_cells(spark, table)).collect()}
+    assert got["102"] == {"customer:name": "Bob", "sales:product": "Lamps", "sales:amount": "$9.00"}
+    assert got["1020"] == {"customer:city": "Nancy"} and len(got) == 5

@@ -69,3 +69,9 @@ def test_thresholds_are_strict_and_names_exact(staff):
     assert {r[5] for r in rows(plan.high_earners(employees))} == {70000.0}
     assert rows(plan.headcount_by_first_names(employees, departments, ("Zoé",))) == [("Sales", 1)]
     assert [r[0] for r in rows(plan.employees_in_region(employees, departments))] == [1, 3, 3]
+
+
+def test_means_and_sums_worked_out_by_hand(staff):
+    employees, _ = staff
+    assert dict(rows(plan.avg_salary_by_dept(employees))) == {None: None, 1: 65000.0, 2: 70000.0, 9: 10.0}
+    assert dict(rows(plan.payroll_by_city(employees))) == {None: None, "Paris": 200000.0, "paris": 70000.0, "Lyon": 10.0}
