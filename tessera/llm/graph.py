@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tessera.workspace import fresh_path
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back."""
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, with the writer's ``options``, and read back."""
     path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

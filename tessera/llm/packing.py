@@ -10,13 +10,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.graph import stored
+
 #: How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: BM25's usual constants: how soon repeats of a word stop counting, and how much length matters.
 K1, B = 1.2, 0.75
+#: Into how many groups the second tokens of a topic are put.
+SLOTS = 32
+#: Numbers of sequences that one document fills start here, those of mixed ones at 0.
+OWN = 1 << 62
 
 
 @lru_cache(maxsize=2)
@@ -27,27 +34,39 @@ def encoder(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(ranks_path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+class Statistics:
+    """What BM25 knows of the whole corpus: its documents, their mean length and how many hold each token."""
+
+    def __init__(self, docs: int, mean_tokens: float, spread: np.ndarray) -> None:
+        self.mean_tokens, self.spread = mean_tokens, spread
+        self.rarity = np.log1p((docs - spread + 0.5) / (spread + 0.5))
+        # Tokens of one document match nothing, and those of more than half of all tell nothing apart.
+        self.rarity[(spread < 2) | (2 * spread > docs) & (docs > 2)] = 0
+
+    def weighed(self, rests: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every distinct informative token of every row: (row, token, BM25 weight), in this order."""
+        tokens = np.frombuffer(b"".join(rests["terms"]), "<u4")
+        counts = np.frombuffer(b"".join(rests["counts"]), "<u4")
+        owner = np.repeat(np.arange(len(rests)), rests["terms"].str.len() // 4)
+        size = rests["doc_tokens"].to_numpy() / self.mean_tokens
+        weight = self.rarity[tokens] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * size)[owner])
+        telling = weight > 0
+        return owner[telling], tokens[telling], weight[telling]
+
+
 class LexicalIndex:
     """BM25 over one shard: posting lists of every document's most telling tokens."""
 
-    def __init__(self, docs: list[np.ndarray], terms: int) -> None:
-        found = [np.unique(d, return_counts=True) for d in docs]
-        tokens = np.concatenate([t for t, _ in found])
-        counts = np.concatenate([c for _, c in found])
-        owner = np.repeat(np.arange(len(docs)), [len(t) for t, _ in found])
-        spread = np.bincount(tokens)
-        size = np.array([len(d) for d in docs], float)
-        rarity = np.log1p((len(docs) - spread[tokens] + 0.5) / (spread[tokens] + 0.5))
-        weight = rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * size / size.mean())[owner])
-        telling = np.where(spread[tokens] > 1, weight, 0)
-        order = np.lexsort((tokens, -telling, owner))
-        starts = np.concatenate([[0], np.cumsum([len(t) for t, _ in found])[:-1]])
-        top = (np.arange(len(order)) - starts[owner[order]] < terms) & (telling[order] > 0)
-        self.tokens, self.owner, self.weight = tokens[order[top]], owner[order[top]], weight[order[top]]
-        self.first = np.searchsorted(self.owner, np.arange(len(docs) + 1))
+    def __init__(self, rests: pd.DataFrame, known: Statistics, terms: int) -> None:
+        owner, tokens, weight = known.weighed(rests)
+        order = np.lexsort((tokens, -weight, owner))
+        starts = np.searchsorted(owner, np.arange(len(rests)))
+        top = order[np.arange(len(order)) - starts[owner[order]] < terms]
+        self.tokens, self.owner, self.weight = tokens[top], owner[top], weight[top]
+        self.first = np.searchsorted(self.owner, np.arange(len(rests) + 1))
         by_token = np.argsort(self.tokens, kind="stable")
         self.held, self.gain = self.owner[by_token], self.weight[by_token]
-        self.at = np.searchsorted(self.tokens[by_token], np.arange(len(spread) + 1))
+        self.at = np.searchsorted(self.tokens[by_token], np.arange(len(known.spread) + 1))
 
     def neighbours(self, doc: int, unused: np.ndarray, count: int) -> np.ndarray:
         """The best unused documents for ``doc`` by its own telling tokens, best first."""
@@ -61,16 +80,14 @@ class LexicalIndex:
         return best[np.lexsort((best, -score[best]))]
 
 
-def fill(docs: list[np.ndarray], length: int, terms: int = 12, count: int = 8) -> list[tuple[int, int, int, int, int]]:
+def fill(docs: list[np.ndarray], index: LexicalIndex, length: int, count: int = 8) -> list[tuple[int, int, int, int, int]]:
     """Lay documents end to end in windows of ``length`` tokens: (document, start, size, window, offset).
 
     A seed document opens a window and its nearest unused neighbours follow it. The one that reaches
     the end is cut there, and its rest opens the next window as its seed. So only the last window
     can be short.
     """
-    if not docs:
-        return []
-    index, unused = LexicalIndex(docs, terms), np.ones(len(docs), bool)
+    unused = np.ones(len(docs), bool)
     pieces, queue, window, offset, following = [], [], 0, 0, 0
     for _ in docs:
         while queue and not unused[queue[0]]:
@@ -95,60 +112,106 @@ def fill(docs: list[np.ndarray], length: int, terms: int = 12, count: int = 8) -
 
 def _tokenized(ranks_path: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Whole windows of long documents are finished here; only what is left of each is packed."""
-        encode = encoder(ranks_path).encode_to_numpy
+        """Whole windows of long documents are sequences of their own. What is left of each document is
+        packed with others; with it go the distinct tokens of the whole document and their counts."""
+        encode, sequence = encoder(ranks_path).encode_to_numpy, OWN + (TaskContext.get().partitionId() << 32)
         for batch in batches:
             rows = []
-            for row, (text, shard) in enumerate(zip(batch.column(1), batch.column(2).to_pylist())):
+            for row, text in enumerate(batch.column(1)):
                 ids = np.append(encode(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
                 whole = len(ids) // length * length
-                rows += [(row, shard, s, ids[s:s + length].tobytes(), len(ids)) for s in range(0, whole, length)]
+                for s in range(0, whole, length):
+                    rows.append((row, s, ids[s:s + length].tobytes(), len(ids), sequence, None, None))
+                    sequence += 1
                 if whole < len(ids):
-                    rows.append((row, shard, whole, ids[whole:].tobytes(), len(ids)))
-            row, shard, start, ids, total = zip(*rows) if rows else [[]] * 5
+                    terms, counts = np.unique(ids, return_counts=True)
+                    rows.append((row, whole, ids[whole:].tobytes(), len(ids), None, terms.tobytes(), counts.astype("<u4").tobytes()))
+            row, *columns = zip(*rows) if rows else [[]] * 7
+            row = pa.array(row, pa.int64())
+            kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), pa.array(shard, pa.int32()), pa.array(start, pa.int64()),
-                 pa.array(ids, pa.binary()), pa.array(total, pa.int64())], ["id", "shard", "start", "ids", "doc_tokens"])
+                [batch.column(0).take(row), batch.column(2).take(row), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                ["id", "deal", "start", "ids", "doc_tokens", "sequence_id", "terms", "counts"])
     return run
 
 
-def _packed(length: int, most: int):
+def _spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many of a task's documents hold each token."""
+    total = np.zeros(0, np.int64)
+    for batch in batches:
+        found = np.bincount(np.frombuffer(b"".join(batch["terms"]), "<u4"), minlength=len(total))
+        found[:len(total)] += total
+        total = found
+    yield pd.DataFrame({"token": np.flatnonzero(total), "docs": total[total > 0]})
+
+
+def _topics(rests: pd.DataFrame, known: Statistics, least: int) -> np.ndarray:
+    """A number for what each document is about: its most telling token, then a slot for the next one.
+
+    Tokens that fewer than ``least`` documents hold count only where a document has no others: they
+    would part it from all but a few of its neighbours.
+    """
+    owner, tokens, weight = known.weighed(rests)
+    weight = np.where(known.spread[tokens] < least, weight * 1e-6, weight)
+    top = np.zeros((2, len(rests)), np.int64)
+    for turn in range(2):
+        best = np.zeros(len(rests))
+        np.maximum.at(best, owner, weight)
+        at = np.flatnonzero((weight == best[owner]) & (weight > 0))[::-1]
+        top[turn, owner[at]] = tokens[at] + 1  # of equal ones the first
+        last = np.full(len(rests), -1)
+        last[owner[at]] = at
+        weight[last[last >= 0]] = 0
+    return top[0] * SLOTS + top[1] % SLOTS
+
+
+def _dealt(topics: pd.DataFrame, shard_docs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per topic, in order: its number, its first shard and how many shards it is split into.
+
+    Topics lie side by side in shards of about ``shard_docs`` documents. A first token with more than
+    that is cut by its second ones, and only what is still larger is split by a hash.
+    """
+    topics = topics.sort_values("topic")
+    size = topics["docs"].to_numpy()
+    token = topics["topic"].to_numpy() // SLOTS
+    large = topics.groupby(token)["docs"].transform("sum").to_numpy() > shard_docs
+    group = np.cumsum(np.r_[True, (token[1:] != token[:-1]) | large[1:]]) - 1
+    sizes = np.bincount(group, size).astype(np.int64)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    split = sizes > shard_docs
+    first = np.where(split, starts, starts + sizes // 2) // shard_docs
+    parts = np.where(split, (ends - 1) // shard_docs - first + 1, 1)
+    return topics["topic"].to_numpy(), first[group], parts[group]
+
+
+def _packed(length: int, most: int, known: Statistics):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows come sorted by shard. Whole windows pass through; a shard's rests are packed when it
-        ends, or as soon as there are ``most`` of them."""
+        """Rows come sorted by shard. A shard is packed when it ends, or as soon as it has ``most`` rows."""
         held, shard, number = [], None, 0
 
         def flush() -> pd.DataFrame:
             nonlocal held, number
             rests, held = pd.concat(held, ignore_index=True), []
             ids = [np.frombuffer(x, "<u4") for x in rests["ids"]]
-            doc, start, size, window, offset = map(np.array, zip(*fill(ids, length)))
+            doc, start, size, window, offset = map(np.array, zip(*fill(ids, LexicalIndex(rests, known, 12), length)))
             out = rests.iloc[doc].reset_index(drop=True)
             out["ids"] = [ids[d][s:s + n].tobytes() for d, s, n in zip(doc, start, size)]
             out["start"] += start
             out["length"], out["offset"] = size, offset
             out["sequence_id"] = (int(shard) << 32) + number + window
             number += int(window[-1]) + 1
-            return out[names]
+            return out[["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]]
 
-        names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         for batch in batches:
             for key, rows in batch.groupby("shard", sort=False):
                 if key != shard:
                     if held:
                         yield flush()
                     shard, number = key, 0
-                full = rows["ids"].str.len() == 4 * length
-                whole = rows[full].copy()
-                if len(whole):
-                    whole["length"], whole["offset"] = length, 0
-                    whole["sequence_id"] = (int(shard) << 32) + number + np.arange(len(whole))
-                    number += len(whole)
-                    yield whole[names]
-                if not full.all():
-                    held.append(rows[~full])
-                    if sum(map(len, held)) >= most:
-                        yield flush()
+                held.append(rows)
+                if sum(map(len, held)) >= most:
+                    yield flush()
         if held:
             yield flush()
     return run
@@ -164,18 +227,51 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = 1024, end_id:
     is empty. Every token lies in one piece, and only the last sequence of a shard or part can be short. Repeated
     rows are packed as often as they come.
 
-    Whole windows of long documents become sequences of their own. The rests are dealt by a hash into
-    shards of about ``shard_docs`` documents, each with a BM25 index: a seed document's nearest unused
-    neighbours fill its window. Word statistics are those of the shard. Rows repeated so often that a
-    shard grows far beyond that are packed in several parts. ``ranks_path`` names a rank file every
+    Whole windows of long documents become sequences of their own. The rests are dealt by content into
+    shards of about ``shard_docs`` documents: those with the same most telling tokens, by BM25 over the
+    whole corpus, lie together, and only a topic too large for a shard is split by a hash. In a shard,
+    a seed document's nearest unused neighbours fill its window. Rows repeated so often that a shard
+    grows far beyond its size are packed in several parts. ``ranks_path`` names a rank file every
     executor can read.
     """
-    shards = max(1, -(-docs.count() // shard_docs))
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                       F.pmod(F.xxhash64(id_col, text_col, F.lit("shard")), F.lit(shards)).cast("int").alias("shard"))
-    tokens = rows.mapInArrow(_tokenized(ranks_path, length, end_id),
-                             f"id {kind}, shard int, start long, ids binary, doc_tokens long")
-    return (tokens.repartition("shard").sortWithinPartitions("shard", "id", "start", "doc_tokens")
-            .mapInPandas(_packed(length, 2 * shard_docs), f"id {kind}, start long, length long, ids binary, doc_tokens long, "
-                                          "sequence_id long, offset long").withColumnRenamed("id", id_col))
+                       F.xxhash64(id_col, text_col, F.lit("shard")).alias("deal"))
+    tokens = stored(rows.mapInArrow(_tokenized(ranks_path, length, end_id),
+                                    f"id {kind}, deal long, start long, ids binary, doc_tokens long, sequence_id long, "
+                                    "terms binary, counts binary"), "tokens", compression="zstd")
+    rests = tokens.where("sequence_id IS NULL").drop("sequence_id")
+    count, mean = rests.agg(F.count(F.lit(1)), F.avg("doc_tokens")).first()
+    found = (rests.select("terms").mapInPandas(_spread, "token long, docs long")
+             .groupBy("token").agg(F.sum("docs").alias("docs")).toPandas())  # at most the vocabulary
+    spread = np.zeros(encoder(ranks_path).n_vocab + end_id + 1, np.int64)
+    spread[found["token"].to_numpy(np.int64)] = found["docs"].to_numpy(np.int64)
+    known = Statistics(count, mean or 1.0, spread)
+    least = shard_docs // 20
+
+    def topics(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            topic, docs = np.unique(_topics(batch, known, least), return_counts=True)
+            yield pd.DataFrame({"topic": topic, "docs": docs})
+
+    def sharded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = np.searchsorted(names, _topics(batch, known, least))
+            batch["shard"] = first[at] + batch["deal"].to_numpy() % parts[at]
+            yield batch
+
+    if count > shard_docs:
+        sizes = (rests.select("terms", "counts", "doc_tokens").mapInPandas(topics, "topic long, docs long")
+                 .groupBy("topic").agg(F.sum("docs").alias("docs")).toPandas())  # at most SLOTS times the vocabulary
+        names, first, parts = _dealt(sizes, shard_docs)
+        dealt = rests.mapInPandas(sharded, f"id {kind}, deal long, start long, ids binary, doc_tokens long, "
+                                           "terms binary, counts binary, shard long")
+    else:
+        dealt = rests.withColumn("shard", F.lit(0).cast("long"))
+    mixed = (dealt.drop("deal").repartition("shard").sortWithinPartitions("shard", "id", "start", "doc_tokens")
+             .mapInPandas(_packed(length, 2 * shard_docs, known), f"id {kind}, start long, length long, ids binary, "
+                                                                  "doc_tokens long, sequence_id long, offset long"))
+    whole = tokens.where("sequence_id IS NOT NULL").select(
+        "id", "start", F.lit(length).cast("long").alias("length"), "ids", "doc_tokens", "sequence_id",
+        F.lit(0).cast("long").alias("offset"))
+    return whole.union(mixed).withColumnRenamed("id", id_col)

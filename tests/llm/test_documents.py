@@ -153,6 +153,15 @@ def test_windows_hold_lexical_neighbours(spark, ranks):
     assert sum(max(Counter(w).values()) for w in windows.values()) / sum(map(len, windows.values())) > 0.8
 
 
+def test_neighbours_meet_although_there_are_many_shards(spark, ranks):
+    pick = random.Random(5)
+    texts = [" ".join(pick.choices([f"{WORDS[i % 16]}{w}" for w in ("ford", "wick", "ham", "stead", "burgh")], k=60)) for i in range(640)]
+    windows = defaultdict(list)
+    for r in pack_documents(documents(spark, texts), ranks, length=1024, shard_docs=40).collect():
+        windows[r["sequence_id"]].append(r["doc_id"] % 16)
+    assert sum(max(Counter(w).values()) for w in windows.values()) / sum(map(len, windows.values())) > 0.8
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["Released under the MIT License. MIT-license; permit licenses", "Licenced under the Apache Lcense, Version 2.0",
              "nothing", None, "é MIT  \n License" + " word" * 3 + " CC BY 4.0"]
