@@ -55,25 +55,22 @@ class Statistics:
 
 
 class LexicalIndex:
-    """BM25 over one shard: posting lists of every document's most telling tokens."""
-
-    def __init__(self, rests: pd.DataFrame, known: Statistics, terms: int) -> None:
-        owner, tokens, weight = known.weighed(rests)
-        order = np.lexsort((tokens, -weight, owner))
-        starts = np.searchsorted(owner, np.arange(len(rests)))
-        top = order[np.arange(len(order)) - starts[owner[order]] < terms]
-        self.tokens, self.owner, self.weight = tokens[top], owner[top], weight[top]
-        self.first = np.searchsorted(self.owner, np.arange(len(rests) + 1))
+    """BM25 over one shard: posting lists of every informative token of its whole documents."""
+
+    def __init__(self, rests: pd.DataFrame, known: Statistics) -> None:
+        owner, self.tokens, weight = known.weighed(rests)
+        self.first = np.searchsorted(owner, np.arange(len(rests) + 1))
         by_token = np.argsort(self.tokens, kind="stable")
-        self.held, self.gain = self.owner[by_token], self.weight[by_token]
+        self.held, self.gain = owner[by_token], weight[by_token]
         self.at = np.searchsorted(self.tokens[by_token], np.arange(len(known.spread) + 1))
 
     def neighbours(self, doc: int, unused: np.ndarray, count: int) -> np.ndarray:
-        """The best unused documents for ``doc`` by its own telling tokens, best first."""
-        score = np.zeros(len(unused))
-        for token in self.tokens[self.first[doc]:self.first[doc + 1]]:
-            span = slice(self.at[token], self.at[token + 1])
-            score[self.held[span]] += self.gain[span]
+        """The best unused documents for ``doc`` by all its informative tokens, best first."""
+        tokens = self.tokens[self.first[doc]:self.first[doc + 1]]
+        spans = [slice(a, b) for a, b in zip(self.at[tokens].tolist(), self.at[tokens + 1].tolist())]
+        if not spans:
+            return np.zeros(0, np.int64)
+        score = np.bincount(np.concatenate([self.held[s] for s in spans]), np.concatenate([self.gain[s] for s in spans]), len(unused))
         score[~unused] = 0
         best = np.argpartition(-score, min(count, len(score) - 1))[:count]
         best = best[score[best] > 0]
@@ -194,7 +191,7 @@ def _packed(length: int, most: int, known: Statistics):
             nonlocal held, number
             rests, held = pd.concat(held, ignore_index=True), []
             ids = [np.frombuffer(x, "<u4") for x in rests["ids"]]
-            doc, start, size, window, offset = map(np.array, zip(*fill(ids, LexicalIndex(rests, known, 12), length)))
+            doc, start, size, window, offset = map(np.array, zip(*fill(ids, LexicalIndex(rests, known), length)))
             out = rests.iloc[doc].reset_index(drop=True)
             out["ids"] = [ids[d][s:s + n].tobytes() for d, s, n in zip(doc, start, size)]
             out["start"] += start

@@ -162,6 +162,16 @@ def test_neighbours_meet_although_there_are_many_shards(spark, ranks):
     assert sum(max(Counter(w).values()) for w in windows.values()) / sum(map(len, windows.values())) > 0.8
 
 
+def test_long_documents_are_matched_by_all_their_words(spark, ranks):
+    # The first 256 tokens tell what a document is about; what is left after them is the same in all.
+    topics = ["copper tin zinc alloy furnace smelter", "violin cello sonata quartet bow string"]
+    texts = [" ".join(random.Random(i).choices(topics[i // 2 % 2].split(), k=150)) + " and so on" * 40 for i in range(40)]
+    windows = defaultdict(list)
+    for r in pack_documents(documents(spark, texts), ranks, length=256).where("start >= 256").collect():
+        windows[r["sequence_id"]].append(r["doc_id"] // 2 % 2)
+    assert sum(max(Counter(w).values()) for w in windows.values()) / sum(map(len, windows.values())) > 0.9
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["Released under the MIT License. MIT-license; permit licenses", "Licenced under the Apache Lcense, Version 2.0",
              "nothing", None, "é MIT  \n License" + " word" * 3 + " CC BY 4.0"]
