@@ -64,38 +64,35 @@ class LexicalIndex:
         self.held, self.gain = owner[by_token], weight[by_token]
         self.at = np.searchsorted(self.tokens[by_token], np.arange(len(known.spread) + 1))
 
-    def neighbours(self, doc: int, unused: np.ndarray, count: int) -> np.ndarray:
-        """The best unused documents for ``doc`` by all its informative tokens, best first."""
+    def neighbours(self, doc: int, unused: np.ndarray) -> np.ndarray:
+        """All unused documents that share an informative token with ``doc``, best first."""
         tokens = self.tokens[self.first[doc]:self.first[doc + 1]]
         spans = [slice(a, b) for a, b in zip(self.at[tokens].tolist(), self.at[tokens + 1].tolist())]
         if not spans:
             return np.zeros(0, np.int64)
         score = np.bincount(np.concatenate([self.held[s] for s in spans]), np.concatenate([self.gain[s] for s in spans]), len(unused))
-        score[~unused] = 0
-        best = np.argpartition(-score, min(count, len(score) - 1))[:count]
-        best = best[score[best] > 0]
-        return best[np.lexsort((best, -score[best]))]
+        near = np.flatnonzero(unused & (score > 0))
+        return near[np.argsort(-score[near], kind="stable")]
 
 
-def fill(docs: list[np.ndarray], index: LexicalIndex, length: int, count: int = 8) -> list[tuple[int, int, int, int, int]]:
+def fill(docs: list[np.ndarray], index: LexicalIndex, length: int) -> list[tuple[int, int, int, int, int]]:
     """Lay documents end to end in windows of ``length`` tokens: (document, start, size, window, offset).
 
-    A seed document opens a window and its nearest unused neighbours follow it. The one that reaches
-    the end is cut there, and its rest opens the next window as its seed. So only the last window
-    can be short.
+    A seed document opens a window and its nearest unused neighbours follow it, as many as there are.
+    Only when none is left comes the next document in order, with its own neighbours. The one that
+    reaches the end is cut there, and its rest opens the next window as its seed. So only the last
+    window can be short.
     """
     unused = np.ones(len(docs), bool)
     pieces, queue, window, offset, following = [], [], 0, 0, 0
     for _ in docs:
-        while queue and not unused[queue[0]]:
-            queue.pop(0)
+        seed = offset == 0 or not queue
         if not queue:
             while not unused[following]:
                 following += 1
             queue = [following]
-        doc, start = int(queue.pop(0)), 0
+        doc, start = int(queue.pop()), 0
         unused[doc] = False
-        seed = offset == 0
         while start < len(docs[doc]):
             size = min(length - offset, len(docs[doc]) - start)
             pieces.append((doc, start, size, window, offset))
@@ -103,7 +100,7 @@ def fill(docs: list[np.ndarray], index: LexicalIndex, length: int, count: int =
             if offset == length:
                 window, offset, seed = window + 1, 0, True
         if seed:
-            queue = index.neighbours(doc, unused, count).tolist()
+            queue = index.neighbours(doc, unused)[::-1].tolist()
     return pieces
 
 

@@ -172,6 +172,14 @@ def test_long_documents_are_matched_by_all_their_words(spark, ranks):
     assert sum(max(Counter(w).values()) for w in windows.values()) / sum(map(len, windows.values())) > 0.9
 
 
+def test_windows_of_short_texts_hold_neighbours_only(spark, ranks):
+    texts = [" ".join(random.Random(i).choices([f"{WORDS[i % 8]}{w}" for w in ("ford", "wick", "ham", "stead")], k=6)) for i in range(400)]
+    windows = defaultdict(list)
+    for r in pack_documents(documents(spark, texts), ranks, length=512).collect():
+        windows[r["sequence_id"]].append(r["doc_id"] % 8)
+    assert sum(max(Counter(w).values()) for w in windows.values()) / sum(map(len, windows.values())) > 0.8
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["Released under the MIT License. MIT-license; permit licenses", "Licenced under the Apache Lcense, Version 2.0",
              "nothing", None, "é MIT  \n License" + " word" * 3 + " CC BY 4.0"]
