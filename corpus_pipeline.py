@@ -51,8 +51,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated so that small sources gain weight; every document stays at least once."""
-    return mix_sources(docs).select(*docs.columns)
+    """Documents repeated so that small sources gain weight; every document stays at least once.
+
+    They are written in their mixed order, so every stretch has about the target weights and the
+    repeats of a document lie far apart.
+    """
+    return mix_sources(docs).orderBy("position", "doc_id").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,22 +75,31 @@ class LexicalIndex:
         return near[np.argsort(-score[near], kind="stable")]
 
 
-def fill(docs: list[np.ndarray], index: LexicalIndex, length: int) -> list[tuple[int, int, int, int, int]]:
+def fill(docs: list[np.ndarray], copies: np.ndarray, index: LexicalIndex, length: int) -> list[tuple[int, int, int, int, int]]:
     """Lay documents end to end in windows of ``length`` tokens: (document, start, size, window, offset).
 
     A seed document opens a window and its nearest unused neighbours follow it, as many as there are.
     Only when none is left comes the next document in order, with its own neighbours. The one that
     reaches the end is cut there, and its rest opens the next window as its seed. So only the last
     window can be short.
+
+    Rows of one document have the same number in ``copies``. Every document is laid down once before
+    any comes again, and copies stay out of each other's windows and the adjoining ones as long as
+    anything else is left.
     """
-    unused = np.ones(len(docs), bool)
-    pieces, queue, window, offset, following = [], [], 0, 0, 0
+    turn, now = pd.Series(copies).groupby(copies).cumcount().to_numpy(), 0
+    unused, last = np.ones(len(docs), bool), np.full(copies.max() + 1, -2)
+    pieces, queue, window, offset = [], [], 0, 0
     for _ in docs:
+        while queue and last[copies[queue[-1]]] >= window - 1:
+            queue.pop()
         seed = offset == 0 or not queue
         if not queue:
-            while not unused[following]:
-                following += 1
-            queue = [following]
+            if not (unused & (turn == now)).any():
+                now += 1
+            left = np.flatnonzero(unused & (turn == now))
+            before = last[copies[left]]
+            queue = [left[np.argmin(np.maximum(before, window - 2))]]
         doc, start = int(queue.pop()), 0
         unused[doc] = False
         while start < len(docs[doc]):
@@ -99,8 +108,9 @@ def fill(docs: list[np.ndarray], index: LexicalIndex, length: int) -> list[tuple
             start, offset = start + size, offset + size
             if offset == length:
                 window, offset, seed = window + 1, 0, True
+        last[copies[doc]] = pieces[-1][3]
         if seed:
-            queue = index.neighbours(doc, unused)[::-1].tolist()
+            queue = index.neighbours(doc, unused & (turn == now))[::-1].tolist()
     return pieces
 
 
@@ -188,7 +198,7 @@ def _packed(length: int, most: int, known: Statistics):
             nonlocal held, number
             rests, held = pd.concat(held, ignore_index=True), []
             ids = [np.frombuffer(x, "<u4") for x in rests["ids"]]
-            doc, start, size, window, offset = map(np.array, zip(*fill(ids, LexicalIndex(rests, known), length)))
+            doc, start, size, window, offset = map(np.array, zip(*fill(ids, pd.factorize(rests["deal"])[0], LexicalIndex(rests, known), length)))
             out = rests.iloc[doc].reset_index(drop=True)
             out["ids"] = [ids[d][s:s + n].tobytes() for d, s, n in zip(doc, start, size)]
             out["start"] += start
@@ -224,7 +234,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = 1024, end_id:
     Whole windows of long documents become sequences of their own. The rests are dealt by content into
     shards of about ``shard_docs`` documents: those with the same most telling tokens, by BM25 over the
     whole corpus, lie together, and only a topic too large for a shard is split by a hash. In a shard,
-    a seed document's nearest unused neighbours fill its window. Rows repeated so often that a shard
+    a seed document's nearest unused neighbours fill its window, but never a copy of a row in it or in
+    the window before, unless nothing else is left. Rows repeated so often that a shard
     grows far beyond its size are packed in several parts. ``ranks_path`` names a rank file every
     executor can read.
     """
@@ -262,7 +273,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = 1024, end_id:
                                            "terms binary, counts binary, shard long")
     else:
         dealt = rests.withColumn("shard", F.lit(0).cast("long"))
-    mixed = (dealt.drop("deal").repartition("shard").sortWithinPartitions("shard", "id", "start", "doc_tokens")
+    mixed = (dealt.repartition("shard").sortWithinPartitions("shard", "id", "start", "doc_tokens")
              .mapInPandas(_packed(length, 2 * shard_docs, known), f"id {kind}, start long, length long, ids binary, "
                                                                   "doc_tokens long, sequence_id long, offset long"))
     whole = tokens.where("sequence_id IS NOT NULL").select(

@@ -37,6 +37,18 @@ def test_every_stage_takes_odd_and_empty_tables(spark, odd, small):
             assert name == "packing" or out.schema.simpleString() == docs.schema.simpleString()
 
 
+def test_repeats_of_a_document_lie_apart(spark):
+    sources = ["large"] * 200 + [f"small{i % 19}" for i in range(400)]
+    docs = spark.createDataFrame([(i, prose(i, 60), None, s, 0) for i, s in enumerate(sources)], COLUMNS)
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    order = [r["doc_id"] for r in mixed.collect()]
+    assert len(order) > 700 and all(a != b for a, b in zip(order, order[1:]))
+    assert 0.1 < sum(i < 200 for i in order[:len(order) // 2]) / (len(order) // 2) < 0.4
+    pieces = corpus_pipeline.pack(spark, mixed, "").where("start = 0").toPandas()
+    windows = pieces.groupby("doc_id")["sequence_id"].apply(sorted)
+    assert all(b - a > 1 for w in windows for a, b in zip(w, w[1:]))
+
+
 def test_packed_sequences_hold_the_kept_documents(spark, small):
     pieces = corpus_pipeline.run(spark, small).toPandas()
     assert (pieces.groupby("sequence_id")["length"].sum() <= 1024).all()
