@@ -68,10 +68,11 @@ def _fuzzy(text: str, notices: tuple[tuple[str, str], ...], letters_per_error: i
     for end, (size, places) in automaton.iter(text) if len(automaton) else ():
         for n, start in places:
             pattern, label, length, errors = patterns[n]
-            at = max(0, end + 1 - size - start - errors)
-            if at < tried.get(n, 0):  # the window of an earlier seed covers this one
+            before = tried.get(n, 0)
+            if end + 1 - size < before:  # this seed lies in an earlier match
                 continue
-            match = pattern.search(text, at, at + length + 3 * errors)
+            at = max(0, end + 1 - size - start - errors)
+            match = pattern.search(text, max(at, before), at + length + 3 * errors)
             if match:
                 tried[n] = match.end()
                 found.add((sum(match.fuzzy_counts), -length, match.start(), match.end(), label, match.group()))

@@ -193,6 +193,13 @@ def test_license_phrases_and_notices(spark):
     assert got[4]["base_labels"] == "cc-by,mit" and got[2]["score"] == 0 and got[2]["labels"] == ""
 
 
+def test_notices_that_follow_each_other_are_all_found(spark):
+    gpl = "Licensed under the GNU General Public License version "
+    texts = [f"{gpl}3. {gpl}2.", "Licensed under CC BY-SA 4.0. Licensed under CC BY-NC 4.0.", "Released under the MIT License. " * 4]
+    got = {r["doc_id"]: [s["label"] for s in r["spans"]] for r in license_mentions(documents(spark, texts)).collect()}
+    assert got == {0: ["gpl-3.0", "gpl-2.0"], 1: ["cc-by-sa-4.0", "cc-by-nc-4.0"], 2: ["mit"] * 4}
+
+
 def test_stand_ins_keep_format_identity_and_distinctness(spark):
     # All persons, addresses and numbers are made up for the test.
     texts = ["Write to Ann.Lee7@mail.example.org, ANN.LEE7@MAIL.EXAMPLE.ORG or +1 (504) 555-2652 192.0.2.77 now",
