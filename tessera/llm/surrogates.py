@@ -20,7 +20,9 @@ NUMBER = (r"\+\d{1,3} ?\(\d{1,4}\) ?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:(?! (
 #: Keys and tokens, then international account numbers.
 CODE = (r"[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])|(?:sk|pk|ghp|gho|xoxb|AKIA|AIza)[A-Za-z0-9_-]{16,128}"
         r"|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])")
-PERSON = r"(?:" + "|".join(FEMALE + MALE) + r")\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+){0,2}"
+#: A capitalized word of two letters or more, without the ending of a possessive.
+NAME = r"\p{Lu}(?=['-]?\p{L})\p{L}*+(?:['-](?!s(?!\p{L}))\p{L}++){0,5}"
+PERSON = r"(?:" + "|".join(FEMALE + MALE) + rf")\.? {NAME}(?: {NAME}){{0,2}}"
 ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{EMAIL}|{ADDRESS}|{NUMBER}|{CODE}|{PERSON})"
 #: Syllables of invented names and the endings of given names, by script: female, then male.
 SYLLABLES = {"latin": "ba be bi do da fe ga ha jo ka ke li lo ma mi na ne no ra re ri ro sa se ta te ti va ve zo",
@@ -132,7 +134,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """Replace personal data and secrets in whole texts by stand-ins that look alike.
 
     Found are e-mail and network addresses, phone, identity, card and account numbers, keys and
-    tokens, and names after a form of address. Returns ``id_col``, the new ``text_col`` and
+    tokens, and names after a form of address; such a name is then replaced wherever else it stands in
+    the document as a capitalized word. Returns ``id_col``, the new ``text_col`` and
     ``n_replaced``; repeated rows come back as often as they came, and a null text stays null.
 
     A stand-in depends on ``key`` and the entity only, so an entity gets the same one in every
@@ -156,13 +159,27 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         rows = rows.join(by_doc, F.col("id").eqNullSafe(F.col("in_id")) & (F.col("version") == F.col("in_version")), "left")
         tries = lambda part: F.coalesce(F.try_element_at("tries", name(part["kind"], part["plain"])), F.lit(0))
 
+    people = F.filter(F.flatten(F.transform("found", _parts)), lambda p: p["kind"].rlike("^(?:given|surname)"))
+    mention = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"),
+                       F.array_join(F.sort_array(F.array_distinct(F.transform("people", lambda p: p["plain"])), asc=False), "|"),
+                       F.lit(r")(?![\p{L}\p{N}])"))  # of two names that begin alike the longer comes first
+    rows = (rows.withColumn("found", found).withColumn("people", people)
+            .withColumn("pattern", F.when(F.size("people") > 0, mention).otherwise(F.lit(ENTITY)))
+            .withColumn("found", F.when(F.size("people") > 0, F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
+                        .otherwise(F.col("found"))))
+
+    def parts_of(entity: Column) -> Column:
+        known = F.get(F.filter("people", lambda p: p["plain"] == F.lower(entity)), F.lit(0))
+        again = F.struct(known["kind"].alias("kind"), known["plain"].alias("plain"), entity.alias("shown"))
+        return F.when(known.isNotNull(), F.array(again)).otherwise(_parts(entity))
+
     def rewritten(part: Column) -> Column:
         fresh = surrogate(part["kind"], part["plain"], tries(part), key)
         return F.when(part["kind"] == "as is", part["shown"]).otherwise(_laid_out(part["shown"], fresh, part["kind"]))
 
-    new = F.transform("found", lambda e: F.array_join(F.transform(_parts(e), rewritten), " "))
-    pieces = F.zip_with(F.split("text", ENTITY, -1), new, lambda gap, e: F.concat(gap, F.coalesce(e, F.lit(""))))
-    return (rows.withColumn("found", found)
+    new = F.transform("found", lambda e: F.array_join(F.transform(parts_of(e), rewritten), " "))
+    pieces = F.zip_with(F.split("text", F.col("pattern"), -1), new, lambda gap, e: F.concat(gap, F.coalesce(e, F.lit(""))))
+    return (rows
             .select(F.col("id").alias(id_col),
                     F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(F.col("text")).alias(text_col),
                     F.coalesce(F.size("found"), F.lit(0)).alias("n_replaced")))

@@ -217,6 +217,16 @@ def test_stand_ins_keep_format_identity_and_distinctness(spark):
     assert len({got[i] for i in range(3, len(texts))}) == len(texts) - 3
 
 
+def test_names_are_replaced_wherever_they_stand(spark):
+    # All persons are made up for the test.
+    texts = ["Mr. John Smith called. Later Smith wrote again, SMITH's letter; a smith, Smithson and John", "Smith is no known person here"]
+    got = {r["doc_id"]: r["text"] for r in replace_personal_data(documents(spark, texts), "secret").collect()}
+    given, surname = re.match(r"Mr\. (\w+) (\w+) called", got[0]).groups()
+    assert {given, surname}.isdisjoint({"John", "Smith"}) and got[1] == texts[1]
+    assert got[0] == (f"Mr. {given} {surname} called. Later {surname} wrote again, {surname.upper()}'s letter; "
+                      f"a smith, Smithson and {given}")
+
+
 def test_source_mix_meets_its_weights(spark):
     sources = {i: "big" if i < 300 else "mid" if i < 380 else "small" for i in range(400)}
     docs = documents(spark, ["ten words " * 5] * 400, sources)
