@@ -105,7 +105,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5, pivot
     Both tables hold a long id and an array of whole numbers; shorter arrays count as if padded with
     zeros, and inner products must stay below 2^53. Rows whose id or vector is null, or whose vector
     holds a null, take no part. Returns ``query_id, rank`` (from 1), ``id_col, score``; equal scores
-    go to the smaller id, and repeated ids compete like any other rows.
+    go to the smaller id, and repeated ids compete like any other rows. A repeated query row counts once.
 
     Every vector is keyed by its nearest pivot and its distance to it. The pivots are cluster centres
     of at most ``sample_rows`` vectors. Each pivot's distances are cut into ``rings`` annuli. A query
@@ -122,7 +122,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5, pivot
     copies = Window.partitionBy("vector").orderBy("id")
     rows = stored(read(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
                   .drop("copy"), "vectors")
-    asked = read(queries)
+    asked = read(queries).dropDuplicates(["id", "vector"])
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     width, top = rows.agg(F.max(F.size("vector")), F.max(square)).first()
     longest = asked.agg(F.max(F.size("vector"))).first()[0]

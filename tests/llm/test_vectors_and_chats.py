@@ -61,6 +61,13 @@ def test_top_products_equal_a_full_scan(spark, vectors, block_rows):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_repeated_queries_count_once(spark):
+    rows = spark.createDataFrame([(i, [i, 1]) for i in range(20)], "vec_id long, embedding array<int>")
+    asked = spark.createDataFrame([(3, [3, 1])] * 5, rows.schema)
+    got = [(r["rank"], r["vec_id"]) for r in top_inner_products(asked, rows, k=5).orderBy("rank").collect()]
+    assert got == [(1, 19), (2, 18), (3, 17), (4, 16), (5, 15)]
+
+
 def test_few_or_no_vectors(spark, table):
     none = table.where("false")
     assert near_vectors(none).count() == 0
