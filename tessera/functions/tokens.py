@@ -47,3 +47,8 @@ def split_word_tokens(text: Column) -> Column:
 def lower_word_runs(text: Column) -> Column:
     """The runs of ASCII word characters in the lower-cased text; never empty words."""
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_RUN), 0)
+
+
+def letter_runs(text: Column) -> Column:
+    """The runs of letters, combining marks and decimal digits of any script in the lower-cased text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import bookings as plan
-from tessera.plans import stays
+from tessera.plans import clients, stays
 from tessera.sinks import write_bucketed, write_partitioned
 from tessera.sources import read_table
 from tessera.workspace import fresh_database
@@ -152,3 +152,13 @@ def client_retention(spark: SparkSession, folder: str) -> DataFrame:
 def hotels_booked_together(spark: SparkSession, folder: str) -> DataFrame:
     """For every hotel, the 5 others with the most clients in common. Reads reservations."""
     return stays.hotels_booked_together(_t(spark, folder, "reservations"))
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per hotel city and check-in month, with subtotals. Reads hotels, reservations."""
+    return plan.revenue_cube(_t(spark, folder, "hotels"), _t(spark, folder, "reservations"))
+
+
+def duplicate_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients who seem to be entered more than once, in groups. Reads guests."""
+    return clients.duplicate_clients(_t(spark, folder, "guests"))

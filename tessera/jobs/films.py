@@ -52,3 +52,8 @@ def artist_filmography(spark: SparkSession, folder: str) -> DataFrame:
 def film_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 words that best tell each film's summary from all others. Reads films."""
     return plan.film_keywords(_f(spark, folder))
+
+
+def cast_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each artist's co-actors are linked among themselves. Reads films."""
+    return plan.cast_triangles(_f(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import flights as plan
-from tessera.plans import forecast
+from tessera.plans import forecast, timetable
 from tessera.sources import read_table
 
 
@@ -159,3 +159,13 @@ def late_arrival_forecast(spark: SparkSession, folder: str) -> DataFrame:
     Reads flights.
     """
     return forecast.late_arrival_forecast(_valid(spark, folder))
+
+
+def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport and day, connections within two hours and those that a late arrival cost. Reads flights."""
+    return timetable.missed_connections(_valid(spark, folder))
+
+
+def earliest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes from 2018-01-01 until a traveller at N7H can be at each other airport. Reads flights."""
+    return timetable.earliest_arrivals(_valid(spark, folder))

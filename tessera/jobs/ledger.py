@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import cells
-from tessera.plans.ledger import sales_report
+from tessera.plans.ledger import sales_report, sales_with_city
 from tessera.sources import read_table
 from tessera.workspace import fresh_database
 
@@ -13,12 +13,17 @@ from tessera.workspace import fresh_database
 LEDGER_FAMILIES = ["customer", "sales"]
 
 
-def build_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Create a fresh ledger table, apply every write of ``ledger_puts`` and return the current cells."""
+def load_ledger(spark: SparkSession, folder: str) -> str:
+    """Create a fresh ledger table, apply every write of ``ledger_puts`` and return the table's name."""
     table = f"{fresh_database(spark, 'ledger')}.ledger"
     cells.create_cell_table(spark, table, LEDGER_FAMILIES)
     cells.put_cells(spark, table, read_table(spark, folder, "ledger_puts"))
-    return cells.current_cells(spark, table)
+    return table
+
+
+def build_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The current cells of a fresh ledger."""
+    return cells.current_cells(spark, load_ledger(spark, folder))
 
 
 def ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,10 +42,7 @@ def put_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored version of the ledger cells that were overwritten, newest first."""
-    table = f"{fresh_database(spark, 'ledger')}.ledger"
-    cells.create_cell_table(spark, table, LEDGER_FAMILIES)
-    cells.put_cells(spark, table, read_table(spark, folder, "ledger_puts"))
-    return cells.cell_history(spark.table(table))
+    return cells.cell_history(spark.table(load_ledger(spark, folder)))
 
 
 def cell_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +91,11 @@ def ledger_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     return sales_report(build_ledger(spark, folder))
 
 
+def ledger_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale amount with the customer's city when it was written and now."""
+    return sales_with_city(spark.table(load_ledger(spark, folder)))
+
+
 # Reference SQL (DuckDB, over view ledger_puts) for the current cells and the scans.
 CURRENT_CELLS_SQL = """
 SELECT row_key, family, qualifier, arg_max(value, (version, value)) AS value, max(version) AS version

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tessera.sources import read_lines, read_table
 from tessera.streaming import publish, read_topic, subscribe
 from tessera.streaming import publish_lines as publish_non_blank_lines
-from tessera.streaming import archive, relay, wordcount
+from tessera.streaming import archive, relay, sessions, wordcount
+from tessera.streaming.replies import replies
 from tessera.workspace import fresh_path
 
 # Where the topic records of a table folder are kept, and the text topic's name.
@@ -130,6 +131,29 @@ def topic_archive(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return archive.read_archive(spark, f"{out}/records")
 
 
+def key_sessions(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follows all topics and groups each key's records into sessions that end with a pause of 30 minutes."""
+    out = fresh_path(spark, "key_sessions")
+    records = subscribe(spark, _records_path(folder), None, max_files_per_trigger)
+    _await(sessions.start_sessions(records, f"{out}/sessions", f"{out}/checkpoint"))
+    return sessions.read_sessions(spark, f"{out}/sessions")
+
+
+def record_replies(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """For every event, the text lines its user sent within a day.
+
+    Each topic is followed by a stream of its own into an archive that holds every record once, so it
+    doesn't matter which topic is ahead, how late a record comes or when a stream was stopped.
+    """
+    out = fresh_path(spark, "record_replies")
+    held = []
+    for topic in ("events", TEXT_TOPIC):
+        records = subscribe(spark, _records_path(folder), topic, max_files_per_trigger)
+        _await(archive.start_archive(records, f"{out}/{topic}", f"{out}/{topic}-checkpoint"))
+        held.append(archive.read_archive(spark, f"{out}/{topic}"))
+    return replies(*held)
+
+
 # Reference SQL (DuckDB, over view topic_records) for the record counts.
 TOPIC_COUNTS_SQL = """
 SELECT topic, partition, CAST(count(*) AS BIGINT) AS records FROM topic_records GROUP BY topic, partition

@@ -29,6 +29,15 @@ def checked_booking_load(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("line_id", "outcome", "faults")
 
 
+def booking_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings added, changed and gone between the raw export and its next load.
+
+    Reads reservation_lines, reservation_lines_next.
+    """
+    return plan.booking_changes(read_table(spark, folder, "reservation_lines"),
+                                read_table(spark, folder, "reservation_lines_next"))
+
+
 def flights_partitioned_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the valid flights by year and month in a fresh table and reports each month's rows."""
     table = f"{fresh_database(spark, 'flights')}.flights_by_month"

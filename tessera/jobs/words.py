@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.plans import words as plan
 from tessera.sinks import write_delimited
 from tessera.sources import read_lines, read_table
-from tessera.workspace import fresh_path
+from tessera.workspace import fresh_database, fresh_path
 
 
 def _read_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -34,3 +34,10 @@ def clean_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most frequent clean words; ties go to the smaller word. Reads text_lines."""
     return plan.top_words(read_table(spark, folder, "text_lines"))
+
+
+def text_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores, for every word, the files and lines that hold it, and returns the index. Reads text_lines."""
+    table = f"{fresh_database(spark, 'index')}.words"
+    plan.store_text_index(plan.text_index(read_table(spark, folder, "text_lines")), table)
+    return spark.table(table)

@@ -115,6 +115,19 @@ def resolve_cells(writes: DataFrame) -> DataFrame:
             .select(*CELL_KEY, F.col("cur.value").alias("value"), F.col("cur.version").alias("version")))
 
 
+def cell_as_of(writes: DataFrame, family: str, qualifier: str, moments: DataFrame) -> DataFrame:
+    """The value that one cell of each row had at a version: ``row_key, at, value``.
+
+    ``moments`` has ``row_key`` and ``at``. The latest write up to that version counts, one at the very
+    version included; among several of one version the larger value. Moments before the first write are
+    left out. Writes are reduced within each task before they meet in one place.
+    """
+    own = writes.where((F.col("family") == family) & (F.col("qualifier") == qualifier)).select("row_key", "value", "version")
+    return (own.join(moments.select("row_key", "at"), "row_key").where(F.col("version") <= F.col("at"))
+            .groupBy("row_key", "at").agg(F.max(F.struct("version", "value")).alias("cur"))
+            .select("row_key", "at", F.col("cur.value").alias("value")))
+
+
 def get_row(cells: DataFrame, keys: list[str]) -> DataFrame:
     """All current cells of the given row keys."""
     return cells.where(F.col("row_key").isin(*keys))
@@ -136,6 +149,11 @@ def get_cell(cells: DataFrame, row_key: str, family: str, qualifier: str) -> Dat
                        & (F.col("qualifier") == qualifier))
 
 
+def get_column(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
+    """The current cell of every row at (family, qualifier), where there is one."""
+    return cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
+
+
 _COMPARE = {">": "__gt__", ">=": "__ge__", "<": "__lt__", "<=": "__le__", "=": "__eq__", "!=": "__ne__"}
 
 

@@ -228,6 +228,27 @@ def monthly_bookings(reservations: DataFrame) -> DataFrame:
             .orderBy("annee", "mois"))
 
 
+#: What ``revenue_cube`` sums over, by Spark's grouping id of (ville, month).
+CUBE_LEVELS = ["city_month", "city", "month", "total"]
+
+
+def revenue_cube(hotels: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Bookings and revenue per hotel city and check-in month, with subtotals per city, per month and overall.
+
+    ``level`` says what a row sums over, so a subtotal isn't mistaken for the group without a city or
+    without a date. Reservations are summed per hotel and month before the join, so a popular hotel
+    reaches it as a few rows.
+    """
+    sums = (reservations.where(F.col("hotel_id").isNotNull())
+            .groupBy("hotel_id", F.trunc("date_debut", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("bookings"), F.sum("prix_total").alias("revenue")))
+    cube = (sums.join(hotels.select("hotel_id", "ville"), "hotel_id").cube("ville", "month")
+            .agg(F.grouping_id().cast("int").alias("summed"), F.sum("bookings").alias("nombre_reservations"),
+                 F.sum("revenue").cast(MONEY_SUM).alias("revenus")))
+    level = F.get(F.array(*map(F.lit, CUBE_LEVELS)), F.col("summed"))
+    return cube.select(level.alias("level"), "ville", "month", "nombre_reservations", "revenus")
+
+
 # Reference SQL (DuckDB, over views guests, hotels and reservations) stating each result.
 LIST_CLIENTS_SQL = "SELECT client_id, nom, email, telephone FROM guests"
 HOTELS_IN_PARIS_SQL = "SELECT hotel_id, nom, etoiles, ville FROM hotels WHERE ville = 'Paris'"

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import whitespace_tokens
+from tessera.functions import ratio, whitespace_tokens
+from tessera.operators import triangle_counts
 
 
 def _films_of(films: DataFrame, country: str) -> DataFrame:
@@ -127,6 +128,21 @@ def film_keywords(films: DataFrame, k: int = 5, salts: int = 16) -> DataFrame:
             .where(F.col("place") <= k))
 
 
+def cast_triangles(films: DataFrame) -> DataFrame:
+    """How closely each artist's co-actors are linked: those are the others in the cast of a same film.
+
+    ``linked_pairs`` counts the pairs of an artist's co-actors who acted together in any film, and
+    ``closeness`` is their share of all such pairs, null for a single co-actor.
+    """
+    ids = F.array_distinct(F.filter(F.transform("actors", lambda a: a["id"]), lambda i: i.isNotNull()))
+    together = (films.select(ids.alias("cast")).select("cast", F.explode("cast").alias("a"))
+                .select("a", F.explode("cast").alias("b")).where(F.col("a") < F.col("b")).distinct())
+    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    return triangle_counts(together).select(
+        F.col("node").alias("artist_id"), F.col("degree").alias("co_actors"), F.col("triangles").alias("linked_pairs"),
+        ratio(F.col("triangles"), pairs).alias("closeness"))
+
+
 # Reference SQL (DuckDB, over views films and artists) for the flat results.
 FILM_ROLES_SQL = """
 SELECT f._id AS film_id, a.id AS actor_id, a.role

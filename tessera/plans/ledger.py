@@ -1,10 +1,11 @@
-"""Reports over the current cells of the wide-column ledger."""
+"""Reports over the cells of the wide-column ledger."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.cells import cell_as_of, get_column, resolve_cells
 from tessera.plans.bookings import MONEY_SUM
 from tessera.sources.text import typed_field
 
@@ -28,3 +29,14 @@ def sales_report(cells: DataFrame) -> DataFrame:
     amount = typed_field(F.regexp_replace("amount", "[$,]", ""), MONEY_SUM, trim=True)
     return (sales.groupBy("city", "product")
             .agg(F.count(F.lit(1)).alias("sales"), F.sum(amount).cast(MONEY_SUM).alias("revenue")))
+
+
+def sales_with_city(writes: DataFrame) -> DataFrame:
+    """Each row's current sale amount, with the customer's city when the amount was written and now."""
+    current = resolve_cells(writes)
+    sales = get_column(current, "sales", "amount").select("row_key", F.col("value").alias("amount"), F.col("version").alias("written"))
+    then = (cell_as_of(writes, "customer", "city", sales.withColumnRenamed("written", "at"))
+            .select("row_key", F.col("value").alias("city_then")))
+    now = get_column(current, "customer", "city").select("row_key", F.col("value").alias("city_now"))
+    return (sales.join(then, "row_key", "left").join(now, "row_key", "left")
+            .select("row_key", "amount", "written", "city_then", "city_now"))

@@ -75,6 +75,33 @@ def check_reservation_export(lines: DataFrame) -> DataFrame:
             .select("line_id", outcome.alias("outcome"), "faults", "file_name", "line", *names))
 
 
+def _latest_bookings(lines: DataFrame) -> DataFrame:
+    """The booking of the last line of each reservation id, as a struct of its other fields."""
+    names = [n for n in RESERVATIONS.names if n != "reservation_id"]
+    fields = delimited_fields(F.col("line"), RESERVATIONS, trim=True, null_tokens=EXPORT_NULLS)
+    return (lines.where(_has_booking(F.col("line"))).select("line_id", *fields).where(F.col("reservation_id").isNotNull())
+            .groupBy("reservation_id").agg(F.max(F.struct("line_id", F.struct(*names).alias("booking"))).alias("last"))
+            .select("reservation_id", F.col("last.booking").alias("booking")))
+
+
+def booking_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The bookings added, changed and gone between two loads of the raw export.
+
+    Of several lines with one reservation id the last counts; lines without a valid id are left out.
+    ``changed_fields`` names the fields of a changed booking that differ, an emptied or filled one
+    included. Lines written differently that hold the same values are no change.
+    """
+    names = [n for n in RESERVATIONS.names if n != "reservation_id"]
+    both = (_latest_bookings(before).withColumnRenamed("booking", "before")
+            .join(_latest_bookings(after).withColumnRenamed("booking", "after"), "reservation_id", "full"))
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "gone").otherwise("changed")
+    differ = [F.when(~F.col(f"before.{n}").eqNullSafe(F.col(f"after.{n}")), n) for n in names]
+    fields = F.when(F.col("change") == "changed", F.array_compact(F.array(*differ))).otherwise(F.array().cast("array<string>"))
+    return (both.withColumn("change", change).withColumn("changed_fields", fields)
+            .where((F.col("change") != "changed") | (F.size("changed_fields") > 0))
+            .select("reservation_id", "change", "changed_fields", "before", "after"))
+
+
 def store_checked_bookings(checked: DataFrame, database: str) -> None:
     """Add the loaded bookings to ``bookings`` and the rejected lines to ``quarantine`` in ``database``.
 

@@ -2,37 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
+from concurrent.futures import ThreadPoolExecutor
 
-def _hidden_folders(spark: SparkSession, path: str) -> list[str]:
-    """Folders under ``path`` that Spark's file index skips because of their names."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found, waiting = [], [root]
-    while waiting:
-        for entry in fs.listStatus(waiting.pop()):
-            if entry.isDirectory():
-                folder = entry.getPath()
-                waiting.append(folder)
-                if folder.getName().startswith((".", "_")):
-                    found.append(folder.toString())
-    return found
+from pyspark.sql import DataFrame, SparkSession
 
 
-def file_inventory(spark: SparkSession, path: str) -> DataFrame:
+def file_inventory(spark: SparkSession, path: str, threads: int = 32) -> DataFrame:
     """One row per non-empty data file anywhere under ``path``: path (a URI), file_name, size_bytes.
 
-    Files whose names start with ``_`` or ``.`` are left out; those inside folders named so are
-    listed. The files are listed by Spark's own index, spread over the cluster, and their contents
-    are never read. A missing path raises.
+    Files whose names start with ``_`` or ``.`` are left out; those inside folders named so are listed.
+    Only the file system is asked, for up to ``threads`` folders at a time; contents are never read. Spark's
+    own file index would skip such folders and files still being copied. A missing path raises.
     """
-    rows = None
-    for folder in [path, *_hidden_folders(spark, path)]:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-        found = files.select(F.col("_metadata.file_path").alias("path"), F.element_at(F.split("path", "/"), -1).alias("file_name"),
-                             F.col("length").cast("bigint").alias("size_bytes"))
-        rows = found if rows is None else rows.union(found)
-    return rows.where((F.col("size_bytes") > 0) & ~F.col("file_name").rlike("^[_.]")).distinct()
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def listed(folder) -> tuple[list, list[tuple[str, str, int]]]:
+        folders, files = [], []
+        for entry in fs.listStatus(folder):
+            place = entry.getPath()
+            name = place.getName()
+            if entry.isDirectory():
+                folders.append(place)
+            elif entry.getLen() > 0 and not name.startswith(("_", ".")):
+                files.append((place.toUri().toString(), name, entry.getLen()))
+        return folders, files
+
+    rows, waiting = [], [root]
+    with ThreadPoolExecutor(threads) as pool:
+        while waiting:
+            found = list(pool.map(listed, waiting))
+            waiting = [folder for folders, _ in found for folder in folders]
+            rows += [file for _, files in found for file in files]
+    return spark.createDataFrame(rows, "path string, file_name string, size_bytes bigint")

@@ -23,7 +23,8 @@ def add_to_archive(records: DataFrame, path: str) -> None:
     """Add the records that the archive at ``path`` doesn't hold yet, partitioned by topic and day.
 
     Copies of a record share its time, so only the days that occur among ``records`` are searched for
-    them: these come to the driver, one value per calendar day. Nothing has to be remembered between
+    them: these come to the driver, one value per calendar day. Records
+    without a time are a day of their own. Nothing has to be remembered between
     calls, and a call that broke off can be repeated.
     """
     spark = records.sparkSession
@@ -31,7 +32,8 @@ def add_to_archive(records: DataFrame, path: str) -> None:
     new = records.dropDuplicates(PLACE).withColumn("day", day)
     if path_exists(spark, path):
         days = [r["day"] for r in records.select(day.alias("day")).distinct().collect()]
-        held = read_archive(spark, path).where(F.col("day").isin(days)).select(*PLACE)
+        same_day = F.col("day").isin([d for d in days if d]) | (F.lit(None in days) & F.col("day").isNull())
+        held = read_archive(spark, path).where(same_day).select(*PLACE)
         new = new.join(held, PLACE, "left_anti")
     new.select(*ARCHIVE.names).hint("rebalance", "topic", "day").write.mode("append").partitionBy("topic", "day").parquet(path)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions import lower_word_runs, split_word_tokens
+from tessera.streaming.batches import latest, read_batches, write_batch
 from tessera.streaming.topics import publish_batch
 
 
@@ -45,18 +46,15 @@ def topic_counts(records: DataFrame) -> DataFrame:
 
 def start_topic_counts(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Emit the whole per-topic, per-partition record count table after each batch."""
-    return _run(topic_counts(records), "complete", out, checkpoint, lambda b: b, trigger)
+    return _run(topic_counts(records), "complete", out, checkpoint, trigger)
 
 
-def _batch_folder_writer(path: str, shape):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return write
-
-
-def _run(counts: DataFrame, mode: str, out: str, checkpoint: str, shape, trigger: dict | None) -> StreamingQuery:
+def _run(counts: DataFrame, mode: str, out: str, checkpoint: str, trigger: dict | None,
+         keys: list[str] | None = None) -> StreamingQuery:
+    """Store what each batch emits; with ``keys``, of old batches only the latest row per key is kept on."""
+    reduced = (lambda rows: latest(rows, keys)) if keys else None
     writer = (counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_folder_writer(out, shape)))
+              .foreachBatch(lambda batch, n: write_batch(batch, out, n, reduced)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -85,14 +83,14 @@ def start_word_count_updates(records: DataFrame, out: str | None, checkpoint: st
 def start_latest_counts(updates: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Follow a topic of word-count updates: emit the latest record of each word that changed."""
     last = F.max(F.struct("offset", "partition", F.col("value").cast("bigint").alias("count"))).alias("last")
-    latest = (updates.groupBy(F.col("key").alias("word")).agg(last)
-              .select("word", "last.count", "last.partition", "last.offset"))
-    return _run(latest, "update", out, checkpoint, lambda b: b, trigger)
+    followed = (updates.groupBy(F.col("key").alias("word")).agg(last)
+                .select("word", "last.count", "last.partition", "last.offset"))
+    return _run(followed, "update", out, checkpoint, trigger, ["word"])
 
 
 def start_word_count_totals(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Emit the whole ``word, count`` table after each batch."""
-    return _run(word_count_totals(records), "complete", out, checkpoint, lambda b: b, trigger)
+    return _run(word_count_totals(records), "complete", out, checkpoint, trigger)
 
 
 def start_windowed_word_counts(records: DataFrame, out: str, checkpoint: str, window: str = "1 hour",
@@ -109,15 +107,12 @@ def start_windowed_word_counts(records: DataFrame, out: str, checkpoint: str, wi
     if mode == "append":
         return (counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"availableNow": True})).start(out))
-    return _run(counts, "update", out, checkpoint, lambda b: b, trigger)
+    return _run(counts, "update", out, checkpoint, trigger, ["window_start", "window_end", "word"])
 
 
 def latest_updates(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The last emitted row per key across all batch folders of ``out``."""
-    emitted = spark.read.parquet(out)
-    values = [c for c in emitted.columns if c not in keys and c != "batch"]
-    last = F.max_by(F.struct(*values), F.col("batch")).alias("last")
-    return emitted.groupBy(*keys).agg(last).select(*keys, *[F.col(f"last.{c}").alias(c) for c in values])
+    """The last emitted row per key across all batches of ``out``."""
+    return latest(read_batches(spark, out), keys)
 
 
 def latest_table(spark: SparkSession, out: str) -> DataFrame:

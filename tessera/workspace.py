@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Folders and databases named by this process, and by nothing else.
@@ -41,6 +41,16 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return path
 
 
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """``df`` written once to the shared folder, with the writer's ``options``, and read back.
+
+    A lost executor then costs a re-read, not a recomputation.
+    """
+    path = fresh_path(df.sparkSession, label)
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_database(spark: SparkSession, label: str) -> str:
     """Create an empty database stored under the scratch root and return its name."""
     name = f"{label}_{uuid.uuid4().hex[:12]}"
