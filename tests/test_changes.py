@@ -129,9 +129,9 @@ def test_a_look_up_reads_one_part(spark):
     table = f"{fresh_database(spark, 'index_test')}.words"
     store_text_index(text_index(lines), table, buckets=8)
     assert {r["word"] for r in spark.table(table).collect()} == {"a", "b", "7", "é", "a\u0301"}
-    own = look_up(spark, table, "É").select("_metadata.file_path").first()[0]
+    own = look_up(spark, table, "É").select("_metadata.file_name").first()[0]
     for file in spark.table(table).inputFiles():
-        if file != own:  # the others can't be read any more
+        if not file.endswith(own):  # the others can't be read any more
             with open(file.removeprefix("file://").removeprefix("file:"), "w") as broken:
                 broken.write("x" * 99)
     assert [tuple(r) for r in look_up(spark, table, "É").collect()] == [("é", "f", 2, [1, 2])]
