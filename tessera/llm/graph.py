@@ -1,21 +1,11 @@
-"""Linked groups of rows: comparison blocks for large groups, and connected components."""
+"""Linked groups of rows: comparison blocks for large groups, and links within a block."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.workspace import fresh_path
-
-
-def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder, with the writer's ``options``, and read back."""
-    path = fresh_path(df.sparkSession, label)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def comparison_units(rows: DataFrame, key: list[str], item: str, block_rows: int, least: int = 2) -> DataFrame:
     """Deal the rows of each ``key`` group into units of at most about ``2 * block_rows`` rows.
 
@@ -48,36 +38,3 @@ def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if np.array_equal(before, root):
             break
     return root
-
-
-def _signature(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to"))).first())
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """The component of every linked node: ``node, component``, its smallest reachable node id.
-
-    ``links`` has two long columns, ``a`` and ``b``; direction, repeats and self-links don't matter.
-    Nodes without a link to another node aren't returned. Each round hangs a node's larger
-    neighbours, then its smaller ones, under the smallest node it sees, until every node points
-    straight at its root. Rounds grow with the logarithm of the longest chain, and a node with very
-    many links is only ever a join key, which adaptive execution splits.
-    """
-    edges = stored(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
-                   .where("node > to").distinct(), "links")
-    seen = _signature(edges)
-    while seen[0]:
-        both = edges.union(edges.select("to", "node"))
-        lowest = both.groupBy("node").agg(F.min("to").alias("low")).withColumn("low", F.least("node", "low"))
-        upper = (both.join(lowest, "node").where("to > node")
-                 .select(F.col("to").alias("node"), F.col("low").alias("to")).distinct())
-        lowest = upper.groupBy("node").agg(F.min("to").alias("low"))
-        lower = (upper.join(lowest, "node").where("to > low")
-                 .select(F.col("to").alias("node"), F.col("low").alias("to")))
-        edges = stored(lower.union(lowest).distinct(), "links")
-        now = _signature(edges)
-        if now == seen:
-            break
-        seen = now
-    return (edges.select("node", F.col("to").alias("component"))
-            .union(edges.select("to", "to").distinct()))

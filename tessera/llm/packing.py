@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tessera.llm.tokens import encoder, token_ids
+from tessera.workspace import stored
 
-from tessera.llm.graph import stored
 
-#: How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: BM25's usual constants: how soon repeats of a word stop counting, and how much length matters.
 K1, B = 1.2, 0.75
 #: Into how many groups the second tokens of a topic are put.
@@ -26,14 +22,6 @@ SLOTS = 32
 OWN = 1 << 62
 
 
-@lru_cache(maxsize=2)
-def encoder(ranks_path: str) -> tiktoken.Encoding:
-    """The tokenizer of a ``.tiktoken`` rank file, loaded once per Python process."""
-    with open(ranks_path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(ranks_path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 class Statistics:
     """What BM25 knows of the whole corpus: its documents, their mean length and how many hold each token."""
 
@@ -118,11 +106,11 @@ def _tokenized(ranks_path: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Whole windows of long documents are sequences of their own. What is left of each document is
         packed with others; with it go the distinct tokens of the whole document and their counts."""
-        encode, sequence = encoder(ranks_path).encode_to_numpy, OWN + (TaskContext.get().partitionId() << 32)
+        sequence = OWN + (TaskContext.get().partitionId() << 32)
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+                ids = token_ids(ranks_path, text.as_py(), end_id)
                 whole = len(ids) // length * length
                 for s in range(0, whole, length):
                     rows.append((row, s, ids[s:s + length].tobytes(), len(ids), sequence, None, None))
@@ -237,7 +225,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = 1024, end_id:
     a seed document's nearest unused neighbours fill its window, but never a copy of a row in it or in
     the window before, unless nothing else is left. Rows repeated so often that a shard
     grows far beyond its size are packed in several parts. ``ranks_path`` names a rank file every
-    executor can read.
+    executor can read, beside the tokenizer's JSON file.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),

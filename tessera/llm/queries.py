@@ -16,9 +16,11 @@ from tessera.llm.packing import pack_documents
 from tessera.llm.quality import fit_quality, quality_of
 from tessera.llm.simhash import simhash_groups
 from tessera.llm.surrogates import replace_personal_data
+from tessera.llm.token_files import read_token_files, with_checksums, write_token_files
 from tessera.llm.vector_dedup import near_vectors
 from tessera.llm.vectors import usable
 from tessera.sources import read_table
+from tessera.workspace import fresh_path
 
 #: Rank file of the tokenizer, in the folder that TOKENIZER_DIR names.
 RANKS = "byte_bpe_50k.tiktoken"
@@ -88,3 +90,11 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints of three-word shingles at most 3 bits apart."""
     groups = simhash_groups(read_table(spark, folder, "documents"), shingle=3, radius=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents tokenized into ORC files; from these, each one's place, length and checksum."""
+    path = fresh_path(spark, "token-files")
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS)
+    write_token_files(read_table(spark, folder, "documents"), path, ranks, end_id=2)
+    return with_checksums(read_token_files(spark, path))

@@ -12,7 +12,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.graph import comparison_units, connected_components, local_roots, stored
+from tessera.llm.graph import comparison_units, local_roots
+from tessera.operators import connected_components
+from tessera.workspace import stored
 
 BITS = 64
 ALL = np.uint64(2**64 - 1)

@@ -9,8 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.graph import comparison_units, connected_components, local_roots, stored
+from tessera.llm.graph import comparison_units, local_roots
 from tessera.llm.vectors import centres, matrix, sampled, unit, usable
+from tessera.operators import connected_components
+from tessera.workspace import stored
 
 #: Allowance for rounding when a vector is placed in neighbouring cells.
 SLACK = 1e-6
