@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.mixing import mix_sources
-from tessera.llm.packing import pack_documents
+from tessera.llm.packing import pack_documents, shuffled
 from tessera.llm.quality import fit_quality, quality_of
 from tessera.llm.queries import RANKS
 from tessera.llm.simhash import simhash_groups
@@ -51,17 +51,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated so that small sources gain weight; every document stays at least once.
-
-    They are written in their mixed order, so every stretch has about the target weights and the
-    repeats of a document lie far apart.
-    """
-    return mix_sources(docs).orderBy("position", "doc_id").select(*docs.columns)
+    """Documents repeated so that small sources gain weight; every document stays at least once."""
+    return mix_sources(docs).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of 1,024 tokens, as pieces of documents with their tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS), length=1024, end_id=0)
+    """Sequences of 1,024 tokens, as pieces of documents with their tokens.
+
+    In order of their numbers, every stretch of sequences has about the target weights of the sources.
+    """
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS), length=1024, end_id=0)
+    return pieces.withColumn("sequence_id", shuffled(F.col("sequence_id")))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
