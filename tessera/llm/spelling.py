@@ -41,8 +41,8 @@ def letter_counts(points: np.ndarray) -> np.ndarray:
 
 
 def _bits(counts: np.ndarray) -> np.ndarray:
-    """Counts in unary as two 64-bit numbers: two words' distance is the number of bits that differ."""
-    return np.packbits(counts[:, :, None] > np.arange(LEVELS), axis=None).view(np.uint64).reshape(len(counts), -1)
+    """Counts in unary, as two rows of 64-bit numbers: each letter more or less is a bit more or less."""
+    return np.packbits(counts[:, :, None] > np.arange(LEVELS), axis=None).view(np.uint64).reshape(len(counts), -1).T.copy()
 
 
 def one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -54,46 +54,57 @@ def one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     return begin + end >= short.shape[1]
 
 
-def _split(counts: np.ndarray) -> tuple[int, int] | None:
-    """The letter and count that halve the words best; None if all have the same counts."""
+def _split(counts: np.ndarray, free: np.ndarray) -> tuple[int, int] | None:
+    """Which of the ``free`` letters, and which count of it, halves the words best; None if none parts them."""
     below = np.stack([(counts <= level).sum(axis=0) for level in range(LEVELS)])
-    uneven = np.abs(2 * below - len(counts))
+    uneven = np.where(free, np.abs(2 * below - len(counts)), len(counts))
     level, letter = np.unravel_index(uneven.argmin(), uneven.shape)
     return (int(letter), int(level)) if uneven[level, letter] < len(counts) else None
 
 
-def near_words(words: np.ndarray, asked: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places (word, asked word) of all pairs whose letter counts are at most ``radius`` apart.
+def _sides(count: np.ndarray, level: int, more: np.ndarray, less: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Which words are asked for on either side of a split, and with what is left of their range there.
+
+    The first side holds words with at most ``level`` of a letter, the second those with more. Every letter
+    splits once on the way down, so what is taken off for it is never taken off again.
+    """
+    for up, down in ((more, less - np.maximum(count - level, 0)), (more - np.maximum(level + 1 - count, 0), less)):
+        inside = np.flatnonzero((up >= 0) & (down >= 0))
+        yield inside, up[inside], down[inside]
+
+
+def _range(size: int, more: int, less: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.full(size, more, np.int8), np.full(size, less, np.int8)
+
+
+def near_words(words: np.ndarray, asked: np.ndarray, more: int, less: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places (word, asked word) where the word has at most ``more`` letters more and ``less`` letters less.
 
     A k-d tree over the words' letter counts is built on the way down. Each node splits its words by
-    the count of one letter. An asked word goes to its own side, and to the other one only with what is left
-    of its radius after the way there, so whole boxes are passed over. Leaves are compared in full.
+    the count of one letter. An asked word goes on to the sides that its range reaches, so whole boxes are
+    passed over. Leaves are compared in full.
     """
-    word_bits, asked_bits = _bits(words), _bits(asked)
-    open_ = [(np.arange(len(words)), np.arange(len(asked)), np.zeros_like(asked))]
+    have, want = _bits(words), _bits(asked)
+    open_ = [(np.arange(len(words)), np.arange(len(asked)), *_range(len(asked), more, less), np.ones(words.shape[1], bool))]
     while open_:
-        own, who, away = open_.pop()
+        own, who, up, down, free = open_.pop()
         if not len(own) or not len(who):
             continue
-        cut = _split(words[own]) if len(own) > LEAF else None
-        if cut is None:
-            for start in range(0, len(own), 1024):
-                part = own[start:start + 1024]
-                step = max(1, (1 << 22) // len(part))
-                for first in range(0, len(who), step):
-                    some = who[first:first + step]
-                    far = np.bitwise_count(word_bits[part][:, None] ^ asked_bits[some]).sum(axis=2, dtype=np.uint8)
-                    i, j = np.nonzero(far <= radius)
-                    yield part[i], some[j]
+        cut = _split(words[own], free) if len(own) > LEAF else None
+        if cut:
+            low, free = words[own, cut[0]] <= cut[1], free & (np.arange(len(free)) != cut[0])
+            for side, (inside, *left) in zip((low, ~low), _sides(asked[who, cut[0]], cut[1], up, down)):
+                open_.append((own[side], who[inside], *left, free))
             continue
-        letter, level = cut
-        low = words[own, letter] <= level
-        count = asked[who, letter]
-        for side, gap in ((low, count - level), (~low, level + 1 - count)):
-            box = away.copy()
-            box[:, letter] = np.maximum(box[:, letter], gap)
-            inside = box.sum(axis=1) <= radius
-            open_.append((own[side], who[inside], box[inside]))
+        for start in range(0, len(who), step := max(1, (1 << 18) // len(own))):
+            some = who[start:start + step]
+            far = sum(np.bitwise_count(h[own][:, None] ^ w[some]) for h, w in zip(have, want))
+            i, j = np.nonzero(far <= more + less)
+            i, j = own[i], some[j]
+            added = sum(np.bitwise_count(h[i] & ~w[j]).astype(np.int16) for h, w in zip(have, want))
+            lost = sum(np.bitwise_count(w[j] & ~h[i]).astype(np.int16) for h, w in zip(have, want))
+            fits = (added <= more) & (lost <= less)
+            yield i[fits], j[fits]
 
 
 class Cells:
@@ -101,38 +112,34 @@ class Cells:
 
     def __init__(self, sample: np.ndarray, cells: int) -> None:
         self.splits: list[tuple[int, int] | None] = []
-        rows = [np.arange(len(sample))]
+        rows = [(np.arange(len(sample)), np.ones(sample.shape[1], bool))]
         while len(self.splits) < cells - 1:  # node n has the children 2n + 1 and 2n + 2
-            own = rows[len(self.splits)]
-            cut = _split(sample[own]) if len(own) > 1 else None
+            own, free = rows[len(self.splits)]
+            cut = _split(sample[own], free) if len(own) > 1 else None
             self.splits.append(cut)
             low = sample[own, cut[0]] <= cut[1] if cut else np.ones(len(own), bool)
-            rows += [own[low], own[~low]]
+            free = free & (np.arange(len(free)) != cut[0]) if cut else free
+            rows += [(own[low], free), (own[~low], free)]
 
-    def touched(self, counts: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cells: every cell that can hold words at most ``radius`` from each word."""
-        found, open_ = [], [(0, np.arange(len(counts)), np.zeros_like(counts))]
+    def touched(self, counts: np.ndarray, more: int, less: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cells: every cell that can hold words within this range of each word."""
+        found, open_ = [], [(0, np.arange(len(counts)), *_range(len(counts), more, less))]
         while open_:
-            node, who, away = open_.pop()
+            node, who, up, down = open_.pop()
             if node >= len(self.splits):
                 found.append((who, np.full(len(who), node)))
-                continue
-            cut = self.splits[node]
-            if cut is None:
-                open_.append((2 * node + 1, who, away))
-                continue
-            count = counts[who, cut[0]]
-            for child, gap in ((2 * node + 1, count - cut[1]), (2 * node + 2, cut[1] + 1 - count)):
-                box = away.copy()
-                box[:, cut[0]] = np.maximum(box[:, cut[0]], gap)
-                inside = box.sum(axis=1) <= radius
-                open_.append((child, who[inside], box[inside]))
+            elif self.splits[node] is None:
+                open_.append((2 * node + 1, who, up, down))
+            else:
+                letter, level = self.splits[node]
+                for child, (inside, *left) in enumerate(_sides(counts[who, letter], level, up, down), 2 * node + 1):
+                    open_.append((child, who[inside], *left))
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _placed(cells: Cells):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each word at home in its own cell (radius 0), and asked for in all that can hold a near word.
+        """Each word at home in its own cell, and asked for in all that can hold a near word.
 
         It is asked for among the words of its own length and those one longer; shorter ones ask for it.
         """
@@ -142,8 +149,8 @@ def _placed(cells: Cells):
             for size in np.unique(sizes):
                 rows = batch[sizes == size]
                 counts = letter_counts(code_points(rows["word"], size))
-                for radius, among, home in ((0, size, True), (2, size, False), (1, size + 1, False)):
-                    at, cell = cells.touched(counts, radius)
+                for more, less, among, home in ((0, 0, size, True), (1, 1, size, False), (1, 0, size + 1, False)):
+                    at, cell = cells.touched(counts, more, less)
                     out = rows.iloc[at].reset_index(drop=True)
                     yield out.assign(cell=cell.astype(np.int32), among=np.int32(among), home=home)
     return run
@@ -158,7 +165,7 @@ def _compared(key: tuple, held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFra
         if not len(own) or not len(held):
             continue
         long, short = code_points(held["word"], among), code_points(own["word"], size)
-        pairs = [(i[ok], j[ok]) for i, j in near_words(letter_counts(long), letter_counts(short), 1 + (size == among))
+        pairs = [(i[ok], j[ok]) for i, j in near_words(letter_counts(long), letter_counts(short), 1, int(size == among))
                  for ok in [one_edit(short[j], long[i])]]
         i, j = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.zeros(0, int),) * 2
         ways = [(own, held, j, i)] + ([(held, own, i, j)] if size < among else [])  # words of one length ask for each other
@@ -170,7 +177,7 @@ def _compared(key: tuple, held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFra
     return pd.concat(out, ignore_index=True).astype({"word": object, "form": object})
 
 
-def spelling_variants(words: DataFrame, min_chars: int = 7, min_count: int = 2, dominance: int = 10, cell_words: int = 8192,
+def spelling_variants(words: DataFrame, min_chars: int = 7, min_count: int = 2, dominance: int = 10, cell_words: int = 32768,
                       sample_rows: int = 20_000, word_col: str = "word") -> DataFrame:
     """Group words with the more frequent spelling that each is one edit away from.
 
@@ -181,7 +188,7 @@ def spelling_variants(words: DataFrame, min_chars: int = 7, min_count: int = 2,
     following forms ends; the word itself without a form), ``n``, ``n_near`` (how many near words) and
     ``form_n``. Null words are left out.
 
-    One edit changes the counts of letters by at most two in all. So near words are found by range
+    One edit adds at most one letter and takes away at most one, so letter counts differ by two at most. Near words are found by range
     searches in k-d trees over letter counts, for each pair of lengths. The top of the tree is fitted on
     at most ``sample_rows`` words and deals all of them into cells of about ``cell_words``, which are
     searched apart; a word is asked for in every cell that its range touches. Letters are then compared
@@ -199,7 +206,7 @@ def spelling_variants(words: DataFrame, min_chars: int = 7, min_count: int = 2,
     placed = stored(counted.mapInPandas(_placed(cells), "word string, n long, cell int, among int, home boolean"), "placed-words")
     # Cells whose ranges hold many asked words are searched in several turns.
     turns = (placed.where("NOT home").groupBy("cell", "among").agg(F.ceil(F.count(F.lit(1)) / (4 * cell_words)).cast("int").alias("turns")))
-    planned = placed.join(turns, ["cell", "among"])
+    planned = placed.join(F.broadcast(turns), ["cell", "among"])  # one row per cell and length
     held = planned.where("home").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
     asked = planned.where("NOT home").withColumn("turn", F.pmod(F.xxhash64("word"), F.col("turns")).cast("int"))
     key = ["cell", "among", "turn"]

@@ -69,10 +69,11 @@ def test_variants_equal_all_pairs(spark, cell_words):
 def test_tree_finds_all_counts_in_range():
     pick = np.random.default_rng(4)
     words = letter_counts(pick.integers(95, 106, (700, 9)).astype("<u4"))
-    for radius in (0, 1, 2):
-        apart = np.abs(words[:, None].astype(int) - words).sum(axis=2)
-        pairs = [(i, j) for a, b in near_words(words, words, radius) for i, j in zip(a.tolist(), b.tolist())]
-        assert set(pairs) == set(zip(*(x.tolist() for x in np.nonzero(apart <= radius)))) and len(pairs) == len(set(pairs))
+    change = words[:, None].astype(int) - words
+    for more, less in ((0, 0), (1, 0), (1, 1), (0, 2)):
+        fits = (np.maximum(change, 0).sum(axis=2) <= more) & (np.maximum(-change, 0).sum(axis=2) <= less)
+        pairs = [(i, j) for a, b in near_words(words, words, more, less) for i, j in zip(a.tolist(), b.tolist())]
+        assert set(pairs) == set(zip(*(x.tolist() for x in np.nonzero(fits)))) and len(pairs) == len(set(pairs))
     assert len(words) > 8 * LEAF and code_points(["ab", "éб"], 2).tolist() == [[97, 98], [233, 1073]]
 
 
