@@ -24,14 +24,21 @@ NOTICES = {
     "licensed under the gnu general public license version 3": "gpl-3.0",
     "licensed under the gnu general public license version 2": "gpl-2.0",
     "licensed under the gnu lesser general public license": "lgpl",
+    "licensed under the gnu affero general public license": "agpl",
     "released under the mit license": "mit",
     "licensed under the mit license": "mit",
+    "licensed under the isc license": "isc",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa-4.0",
+    "licensed under cc by nc nd 4 0": "cc-by-nc-nd-4.0",
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
+    "licensed under cc by nd 4 0": "cc-by-nd-4.0",
     "licensed under cc by sa 4 0": "cc-by-sa-4.0",
     "licensed under cc by 4 0": "cc-by-4.0",
     "subject to the terms of the mozilla public license": "mpl",
     "redistribution and use in source and binary forms": "bsd",
 }
+#: Words that tell licences apart. A notice and what is found must have the same ones, without any error.
+TELLING = frozenset("apache lesser affero mozilla mit isc cc by nc nd sa".split()) | frozenset(map(str, range(10)))
 #: A-Z lower-cased, every other ASCII character that is no letter or digit made a space.
 WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32 for c in range(256))
 
@@ -39,6 +46,10 @@ RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labe
           "spans array<struct<label:string,word:bigint,edits:int,found:string>>")
 
 
+def _telling(words: str) -> list[str]:
+    return [word for word in words.split() if word in TELLING]
+
+
 @lru_cache(maxsize=8)
 def _searcher(notices: tuple[tuple[str, str], ...], letters_per_error: int):
     """Automaton of seeds and, per notice, its pattern.
@@ -49,7 +60,8 @@ def _searcher(notices: tuple[tuple[str, str], ...], letters_per_error: int):
     seeds, patterns = {}, []
     for n, (notice, label) in enumerate(notices):
         errors = len(notice) // letters_per_error
-        patterns.append((regex.compile(f"(?b)(?:{regex.escape(notice, special_only=True)}){{e<={errors}}}"), label, len(notice), errors))
+        pattern = regex.compile(f"(?b)(?:{regex.escape(notice, special_only=True)}){{e<={errors}}}")
+        patterns.append((pattern, label, len(notice), errors, _telling(notice)))
         cuts = [len(notice) * i // (errors + 1) for i in range(errors + 2)]
         for start, stop in zip(cuts, cuts[1:]):
             seeds.setdefault(notice[start:stop], []).append((n, start))
@@ -67,13 +79,14 @@ def _fuzzy(text: str, notices: tuple[tuple[str, str], ...], letters_per_error: i
     found, tried = set(), {}
     for end, (size, places) in automaton.iter(text) if len(automaton) else ():
         for n, start in places:
-            pattern, label, length, errors = patterns[n]
+            pattern, label, length, errors, telling = patterns[n]
             before = tried.get(n, 0)
             if end + 1 - size < before:  # this seed lies in an earlier match
                 continue
             at = max(0, end + 1 - size - start - errors)
             match = pattern.search(text, max(at, before), at + length + 3 * errors)
-            if match:
+            around = match and text[text.rfind(" ", 0, match.start() + 1) + 1:text.find(" ", match.end() - 1)]
+            if match and (not telling or telling == _telling(around)):
                 tried[n] = match.end()
                 found.add((sum(match.fuzzy_counts), -length, match.start(), match.end(), label, match.group()))
     best = []
@@ -121,7 +134,7 @@ def license_mentions(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, noti
     errors and its words in the text.
 
     A notice may have one inserted, deleted or changed letter per ``letters_per_error`` of its
-    letters. Null and empty texts have no words. Rows are independent, so no data is shuffled.
+    letters, but none in a number or a word that tells it from another licence's. Null and empty texts have no words. Rows are independent, so no data is shuffled.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -51,7 +51,8 @@ def mix_sources(docs: DataFrame, entropy_share: float = 0.92, max_repeats: float
     weights. Columns of these names are replaced. Tokens are words unless ``tokens`` says otherwise.
 
     Weights are source shares raised to an exponent (``mixing_exponent``). ``budget`` is the number of
-    tokens drawn; by default the smallest that uses every document at least once. Each source is
+    tokens drawn; by default the smallest that uses every document at least once. One that would repeat a
+    source more than ``max_repeats`` times is refused. Each source is
     dealt into blocks of about ``block_tokens`` by a hash. Whole passes take all blocks; the last,
     partial pass takes blocks in a permuted order until the source's budget is used up, and of the
     block where that happens the matching share of documents. So a source is off its budget by less
@@ -71,7 +72,9 @@ def mix_sources(docs: DataFrame, entropy_share: float = 0.92, max_repeats: float
     counted_sources = stored(sources.where("tokens > 0"), "sources")
     exponent = mixing_exponent(counted_sources, entropy_share, max_repeats)
     weight = F.pow(F.col("tokens").cast("double"), F.lit(exponent))
-    z, cover = counted_sources.agg(F.sum(weight), F.max(F.col("tokens") / weight)).first()
+    z, cover, most = counted_sources.agg(F.sum(weight), F.max(F.col("tokens") / weight), F.max(weight / F.col("tokens"))).first()
+    if budget is not None and z and budget / z * most > max(1.0, max_repeats) * 1.001:
+        raise ValueError(f"{budget:.0f} tokens repeat a source {budget / z * most:.1f} times; at most {max_repeats:g} are allowed")
     spent = budget / z if budget is not None and z else cover
     repeats = F.when(F.col("tokens") > 0, weight * F.lit(float(spent or 0)) / F.col("tokens")).otherwise(1.0)
     planned = (sources.withColumn("repeats", F.round(repeats, 9))

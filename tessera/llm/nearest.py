@@ -112,16 +112,16 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5, pivot
     first searches the annulus nearest to it, which gives it a k-th best score; the triangle
     inequality then rules out the annuli that cannot beat that score, and the rest are searched in
     sorted slices with the same test. Annuli and queries meet in blocks of at most about
-    ``block_rows``. Of many equal vectors only the ``k + 1`` smallest ids can ever be returned, so
-    only those are indexed.
+    ``block_rows``. Of equal vectors, ``k`` rows with other ids than the query's are enough. So at most ``k`` rows
+    of one id and the ``2 * k`` with the smallest ids are indexed.
     """
     def read(df: DataFrame) -> DataFrame:
         df = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
         return df.where(F.col("id").isNotNull() & usable("vector"))
 
-    copies = Window.partitionBy("vector").orderBy("id")
-    rows = stored(read(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-                  .drop("copy"), "vectors")
+    first = lambda df, by, count: (df.withColumn("copy", F.row_number().over(Window.partitionBy(*by).orderBy("id")))
+                                   .where(F.col("copy") <= count).drop("copy"))
+    rows = stored(first(first(read(vectors), ["vector", "id"], k), ["vector"], 2 * k), "vectors")
     asked = read(queries).dropDuplicates(["id", "vector"])
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     width, top = rows.agg(F.max(F.size("vector")), F.max(square)).first()

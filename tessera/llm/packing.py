@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tessera.llm.tokens import encoder, token_ids
 from tessera.workspace import stored
@@ -268,3 +268,15 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = 1024, end_id:
         "id", "start", F.lit(length).cast("long").alias("length"), "ids", "doc_tokens", "sequence_id",
         F.lit(0).cast("long").alias("offset"))
     return whole.union(mixed).withColumnRenamed("id", id_col)
+
+
+def shuffled(sequence_id: Column) -> Column:
+    """Another number for each sequence, no two alike, whose order has nothing to do with what it holds.
+
+    Numbers of packed sequences follow their topics; in the new order every stretch holds all of them.
+    """
+    for _ in range(3):
+        sequence_id = sequence_id.bitwiseXOR(F.shiftleft(sequence_id, 13))
+        sequence_id = sequence_id.bitwiseXOR(F.shiftrightunsigned(sequence_id, 7))
+        sequence_id = sequence_id.bitwiseXOR(F.shiftleft(sequence_id, 17))
+    return sequence_id

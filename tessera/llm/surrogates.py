@@ -13,12 +13,15 @@ from tessera.workspace import stored
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"]
 MALE = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]
 EMAIL = r"[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
-ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
-#: Phone numbers, identity numbers, then card and account numbers of 13 to 19 digits.
+#: Four numbers with dots, but not after a word that makes them a version.
+ADDRESS = r"(?<!(?i:version|release|build|ver|ver\.|v|v\.) )(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+#: Phone numbers, identity numbers, then card and account numbers of 13 to 19 digits, but no book numbers.
 NUMBER = (r"\+\d{1,3} ?\(\d{1,4}\) ?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:(?! (?:\d{1,3}\.){3})[ .-]?\d{2,4}){2,5}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
-          r"|\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)|\d{3}-\d{2}-\d{4}(?!\d)|\d(?:[ -]?\d){12,18}(?!\d)")
+          r"|\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)|\d{3}-\d{2}-\d{4}(?!\d)|(?!97[89](?:[ -]?\d){10}(?![ -]?\d))\d(?:[ -]?\d){12,18}(?!\d)")
+#: Country codes of phone numbers: one digit, two digits, else three.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Keys and tokens, then international account numbers.
-CODE = (r"[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])|(?:sk|pk|ghp|gho|xoxb|AKIA|AIza)[A-Za-z0-9_-]{16,128}"
+CODE = (r"[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])|(?:sk|pk|ghp|gho|xoxb|AKIA|AIza)[A-Za-z0-9_-]{16,}+"
         r"|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])")
 #: A capitalized word of two letters or more, without the ending of a possessive.
 NAME = r"\p{Lu}(?=['-]?\p{L})\p{L}*+(?:['-](?!s(?!\p{L}))\p{L}++){0,5}"
@@ -64,7 +67,8 @@ def _invented(kind: Column, digest: Column, attempt: Column) -> Column:
 def surrogate(kind: Column, plain: Column, attempt: Column, key: str) -> Column:
     """The stand-in for an entity in plain form; another ``attempt`` gives another one."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, plain, attempt.cast("string")).cast("binary"), 256)
-    number = _reshaped(plain, digest, F.when(kind == "phone", 1).otherwise(0))
+    number = _reshaped(plain, digest, F.when(kind == "phone", 1).when(kind == "phone abroad", F.length(F.regexp_extract(plain, COUNTRY, 0)))
+                       .otherwise(0))
     stem = F.left(number, F.char_length(number) - 1)
     valid = F.get(F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(stem, d.cast("string"))),
                            lambda n: F.call_function("luhn_check", n)), F.lit(0))
@@ -77,7 +81,7 @@ def surrogate(kind: Column, plain: Column, attempt: Column, key: str) -> Column:
                                                               lambda i: (_choice(digest, i, 254) + 1).cast("string")), "."))
             .when(kind == "code", _reshaped(plain, digest, F.when(plain.rlike("^[a-z]{2}[0-9]{2}"), 2).otherwise(0)))
             .when(kind == "number", F.when(F.call_function("luhn_check", plain), valid).otherwise(number))
-            .when(kind == "phone", number).otherwise(_invented(kind, digest, attempt)))
+            .when(kind.startswith("phone"), number).otherwise(_invented(kind, digest, attempt)))
 
 
 def _parts(entity: Column) -> Column:
@@ -96,7 +100,8 @@ def _parts(entity: Column) -> Column:
     return (F.when(entity.contains("@"), one("email", F.lower(entity)))
             .when(entity.rlike(f"^{ADDRESS}$"), one("address", entity))
             .when(entity.rlike(r"^[0-9 -]{13,}$"), one("number", digits))
-            .when(entity.rlike(r"^[+(0-9][0-9 ().-]+$"), one("phone", digits))
+            .when(entity.rlike(r"^\+[0-9 ().-]+$"), one("phone abroad", digits))
+            .when(entity.rlike(r"^[(0-9][0-9 ().-]+$"), one("phone", digits))
             .when(entity.rlike(f"^(?:{CODE})$"), one("code", F.lower(F.regexp_replace(entity, " ", ""))))
             .otherwise(F.transform(words, named)))
 
@@ -107,7 +112,7 @@ def _laid_out(shown: Column, fresh: Column, kind: Column) -> Column:
         c.rlike(r"[\p{L}\p{N}_]|-") & (kind == "code") | c.rlike("[0-9]"),
         F.struct(F.concat(s["out"], F.substring(fresh, s["at"], F.lit(1))).alias("out"), (s["at"] + 1).alias("at")))
         .otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["at"].alias("at"))), lambda s: s["out"])
-    text = F.when(kind.isin("phone", "number", "code"), filled).otherwise(fresh)
+    text = F.when(kind.isin("phone", "phone abroad", "number", "code"), filled).otherwise(fresh)
     named = kind.startswith("given") | kind.startswith("surname")
     return (F.when((shown == F.upper(shown)) & (F.char_length(shown) > 1), F.upper(text))
             .when(named, F.initcap(text)).otherwise(text))

@@ -53,10 +53,10 @@ def _compared(width: int, threshold: float, tile: int = 512):
         i, j = np.concatenate(left), np.concatenate(right)
         copies, n = rows["copies"].to_numpy(), len(x)
         links = np.bincount(i, copies[j], n) + np.bincount(j, copies[i], n)
-        ids = rows["first"].to_numpy()
+        nodes = rows["node"].to_numpy()
         found = links > 0
-        return pd.DataFrame({"first": ids[found], "links": links[found].astype(np.int64),
-                             "to": ids[local_roots(n, i, j)][found]})
+        return pd.DataFrame({"node": nodes[found], "links": links[found].astype(np.int64),
+                             "to": nodes[local_roots(n, i, j)][found]})
     return run
 
 
@@ -83,24 +83,24 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, cells: int = 16, s
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
     live = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & usable("vector")
                       & F.exists("vector", lambda x: x != 0))
-    classes = stored(live.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")),
-                     "vector-classes")
+    classes = stored(live.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+                     .withColumn("node", F.monotonically_increasing_id()), "vector-classes")
     width = classes.agg(F.max(F.size("vector"))).first()[0] or 1
     sample = unit(sampled(classes, "vector", sample_rows, width))
     centre = centres(sample, cells, spherical=True) if len(sample) else np.eye(1, width)
     kinds = {f.name: f.dataType.simpleString() for f in classes.schema}
     placed = classes.mapInPandas(_placed(centre, width, threshold),
                                  ", ".join(f"{k} {v}" for k, v in kinds.items()) + ", cell int, places long")
-    units = comparison_units(stored(placed, "vector-cells"), ["label", "cell"], "first", block_rows)
+    units = comparison_units(stored(placed, "vector-cells"), ["label", "cell"], "node", block_rows)
     found = stored(units.groupBy("label", "cell", "left", "right")
-                   .applyInPandas(_compared(width, threshold), f"first {kinds['first']}, links long, to {kinds['first']}"),
-                   "vector-links")
-    groups = connected_components(found.select(F.col("first").alias("a"), F.col("to").alias("b")))
-    linked = (found.groupBy("first").agg(F.sum("links").alias("links"))
-              .join(groups.withColumnRenamed("node", "first"), "first"))
-    named = (classes.join(linked, "first", "left")
-             .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-                     F.coalesce("component", "first").alias("component")))
+                   .applyInPandas(_compared(width, threshold), "node long, links long, to long"), "vector-links")
+    groups = connected_components(found.select(F.col("node").alias("a"), F.col("to").alias("b")))
+    linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(groups, "node")
+    named = (classes.join(linked, "node", "left")
+             .select("label", "vector", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+                     F.coalesce("component", "node").alias("root")))
+    smallest = named.groupBy("root").agg(F.min("first").alias("component"))
+    named = named.join(smallest, "root").select("label", "vector", "links", "component")
     alone = F.col("id").isNull()
     return (rows.join(named, ["label", "vector"], "left")
             .select(F.col("id").alias(id_col),

@@ -118,7 +118,6 @@ def test_pieces_give_back_every_token(spark, ranks):
     texts = [prose(i, n) for i, n in enumerate([3, 400, 1500, 90, 90, 700, 20, 260])] + ["", None, "<|endoftext|> ÿ 漢字"]
     rows = pack_documents(documents(spark, texts), ranks, length=256, shard_docs=4).collect()
     tokenizer = Tokenizer.from_file(ranks.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
     pieces, windows = defaultdict(list), defaultdict(list)
     for r in rows:
         ids = np.frombuffer(r["ids"], "<u4").tolist()
@@ -200,6 +199,39 @@ def test_notices_that_follow_each_other_are_all_found(spark):
     assert got == {0: ["gpl-3.0", "gpl-2.0"], 1: ["cc-by-sa-4.0", "cc-by-nc-4.0"], 2: ["mit"] * 4}
 
 
+def test_like_notices_of_other_licenses_get_no_label(spark):
+    texts = ["Licensed under CC BY-ND 4.0", "Licensed under the Apache License, Version 1.1", "Licensed under the GNU General Public License version 1",
+             "released under the MPL license", "Licensed under CC BY-NC-SA 4.0.", "licensed under the GNU Afero General Public License",
+             "Lisensed under the ISC licence;", "licensed undr the GNU Affero General Publik License"]
+    got = {r["doc_id"]: r["labels"] for r in license_mentions(documents(spark, texts)).collect()}
+    assert got == {0: "cc-by,cc-by-nd-4.0", 1: "apache", 2: "gpl", 3: "", 4: "cc-by,cc-by-nc-sa-4.0", 5: "", 6: "isc", 7: "agpl"}
+
+
+def test_notice_spans_equal_an_edit_distance_search(spark):
+    """Notices misspelt for the test, among other words; each is compared with every stretch of the text."""
+    pick, notice = random.Random(4), "redistribution and use in source and binary forms"
+
+    def edits(part):
+        row = list(range(len(part) + 1))
+        for i, x in enumerate(notice, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(part, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+        return row
+
+    texts = []
+    for i in range(40):
+        letters = list(notice)
+        for _ in range(i % 7):
+            at = pick.randrange(len(letters))
+            letters[at] = pick.choice(["", "q", letters[at] + "q"])
+        texts.append(f"{prose(i, 5)} {''.join(letters)} {prose(i + 99, 5)}")
+    for r in license_mentions(documents(spark, texts)).collect():
+        text = f" {texts[r['doc_id']]} "
+        best = min(min(edits(text[start:start + len(notice) + 5])) for start in range(len(text)))
+        assert [s["edits"] for s in r["spans"]] == ([best] if best <= len(notice) // 12 else [])
+
+
 def test_stand_ins_keep_format_identity_and_distinctness(spark):
     # All persons, addresses and numbers are made up for the test.
     texts = ["Write to Ann.Lee7@mail.example.org, ANN.LEE7@MAIL.EXAMPLE.ORG or +1 (504) 555-2652 192.0.2.77 now",
@@ -227,6 +259,24 @@ def test_names_are_replaced_wherever_they_stand(spark):
                       f"a smith, Smithson and {given}")
 
 
+def test_long_keys_go_and_version_and_book_numbers_stay(spark):
+    # Keys and numbers made up for the test.
+    texts = ["sk-" + "aB3" * 100 + " end", "0f" * 150, "Release 10.2.0.1, version 1.2.3.4 and host 10.2.0.1", "ISBN 978-3-16-148410-0 or 9783161484100",
+             "Call +49 30 1234567 or +351 21 123 4567"]
+    got = {r["doc_id"]: r["text"] for r in replace_personal_data(documents(spark, texts), "secret").collect()}
+    assert "aB3aB3" not in got[0] and got[0].endswith(" end") and len(got[0]) == len(texts[0]) and "0f0f0f" not in got[1] and len(got[1]) == 300
+    assert got[2].startswith("Release 10.2.0.1, version 1.2.3.4 and host ") and not got[2].endswith("10.2.0.1") and got[3] == texts[3]
+    assert re.fullmatch(r"Call \+49 \d\d \d{7} or \+351 \d\d \d{3} \d{4}", got[4]) and "1234567" not in got[4]
+
+
+def test_a_budget_keeps_to_the_repeats_allowed(spark):
+    docs = documents(spark, ["ten words " * 5] * 400, {i: "big" if i < 300 else "small" if i < 310 else "mid" for i in range(400)})
+    with pytest.raises(ValueError, match="repeat a source"):
+        mix_sources(docs, max_repeats=3, budget=12_000)
+    spent = Counter(r["source"] for r in mix_sources(docs, max_repeats=3, budget=3_000, block_tokens=100).collect())
+    assert spent["small"] <= 33
+
+
 def test_source_mix_meets_its_weights(spark):
     sources = {i: "big" if i < 300 else "mid" if i < 380 else "small" for i in range(400)}
     docs = documents(spark, ["ten words " * 5] * 400, sources)

@@ -37,16 +37,21 @@ def test_every_stage_takes_odd_and_empty_tables(spark, odd, small):
             assert name == "packing" or out.schema.simpleString() == docs.schema.simpleString()
 
 
-def test_repeats_of_a_document_lie_apart(spark):
-    sources = ["large"] * 200 + [f"small{i % 19}" for i in range(400)]
-    docs = spark.createDataFrame([(i, prose(i, 60), None, s, 0) for i, s in enumerate(sources)], COLUMNS)
+def test_every_stretch_of_sequences_has_the_target_weights(spark):
+    """Documents made up for the test, whose words follow their source."""
+    sources = ["large"] * 1200 + [f"small{i % 9}" for i in range(1800)]
+    own = lambda i, source: " ".join(f"{source}{w}" for w in prose(i, 40).split())
+    docs = spark.createDataFrame([(i, own(i, s), None, s, 0) for i, s in enumerate(sources)], COLUMNS)
     mixed = corpus_pipeline.mix(spark, docs, "")
-    order = [r["doc_id"] for r in mixed.collect()]
-    assert len(order) > 700 and all(a != b for a, b in zip(order, order[1:]))
-    assert 0.1 < sum(i < 200 for i in order[:len(order) // 2]) / (len(order) // 2) < 0.4
-    pieces = corpus_pipeline.pack(spark, mixed, "").where("start = 0").toPandas()
-    windows = pieces.groupby("doc_id")["sequence_id"].apply(sorted)
-    assert all(b - a > 1 for w in windows for a, b in zip(w, w[1:]))
+    drawn = mixed.groupBy("doc_id").count().toPandas().set_index("doc_id")["count"]
+    assert len(drawn) == len(sources) and drawn.max() > 1
+    pieces = corpus_pipeline.pack(spark, mixed, "").toPandas()
+    starts = pieces[pieces["start"] == 0]
+    assert (starts.groupby("doc_id").size() == drawn.sort_index()).all() and not starts.duplicated(["doc_id", "sequence_id"]).any()
+    pieces["turn"] = pieces["sequence_id"].rank(method="dense")
+    large, tenth = pieces["length"].where(pieces["doc_id"] < 1200, 0), pieces["turn"] * 10 // (pieces["turn"].max() + 1)
+    share = large.groupby(tenth).sum() / pieces["length"].groupby(tenth).sum()
+    assert len(share) == 10 and (abs(share - large.sum() / pieces["length"].sum()) < 0.2).all()
 
 
 def test_packed_sequences_hold_the_kept_documents(spark, small):

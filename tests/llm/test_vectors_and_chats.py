@@ -68,6 +68,18 @@ def test_repeated_queries_count_once(spark):
     assert got == [(1, 19), (2, 18), (3, 17), (4, 16), (5, 15)]
 
 
+def test_copies_of_the_query_hide_no_other_row(spark):
+    table = spark.createDataFrame([(3, [5, 5])] * 8 + [(7, [5, 5]), (9, [1, 1])], "vec_id long, embedding array<int>")
+    got = top_inner_products(table.where("vec_id = 3"), table, k=5).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(7, 50), (9, 10)]
+
+
+def test_vectors_of_one_id_keep_their_own_links(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.01], 0), (3, [1.0, 0.02], 0), (0, [0.01, 1.0], 0), (5, [1.0, 1.0], 0)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(tuple(r)[:3] for r in got) == [(0, 1, 0), (1, 1, 0), (1, 2, 1), (2, 2, 1), (3, 2, 1), (5, 0, 5)]
+
+
 def test_few_or_no_vectors(spark, table):
     none = table.where("false")
     assert near_vectors(none).count() == 0
