@@ -9,8 +9,8 @@ from functools import lru_cache
 import numpy as np
 import tiktoken
 
-#: How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How byte-level BPE vocabularies of the GPT-2 family split a text before merging, written so that no run is tried twice.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 @lru_cache(maxsize=2)
@@ -30,4 +30,4 @@ def encoder(ranks_path: str) -> tiktoken.Encoding:
 def token_ids(ranks_path: str, text: str | None, end_id: int) -> np.ndarray:
     """The ids of a text (a null one is empty) and ``end_id``, as little-endian unsigned 32-bit numbers."""
     ids = encoder(ranks_path).encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
-    return np.append(ids, end_id).astype("<u4")
+    return np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
