@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.sources import read_lines, read_table
 from tessera.streaming import publish, read_topic, subscribe
 from tessera.streaming import publish_lines as publish_non_blank_lines
-from tessera.streaming import archive, relay, sessions, wordcount
+from tessera.streaming import archive, frequent, relay, sessions, wordcount
 from tessera.streaming.replies import replies
 from tessera.workspace import fresh_path
 
@@ -83,6 +83,14 @@ def stream_windowed_word_counts(spark: SparkSession, folder: str,
     return wordcount.latest_updates(spark, f"{out}/windows", ["window_start", "window_end", "word"])
 
 
+def frequent_stream_words(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The 100 most frequent words of the text topic, from sketches that don't grow with the vocabulary."""
+    out = fresh_path(spark, "frequent_words")
+    records = subscribe(spark, _records_path(folder), TEXT_TOPIC, max_files_per_trigger)
+    _await(frequent.start_frequent_words(records, f"{out}/sketches", f"{out}/checkpoint"))
+    return frequent.frequent_words(spark, f"{out}/sketches")
+
+
 def stream_topic_counts(spark: SparkSession, folder: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running record counts per topic and partition over every record; returns the last table."""
