@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import ratio
+from tessera.operators import largest_overlaps
 from tessera.plans.bookings import MONEY_SUM
+from tessera.workspace import stored
 
 
 def _stays(reservations: DataFrame, key: str) -> DataFrame:
@@ -80,13 +82,14 @@ def hotels_booked_together(reservations: DataFrame, k: int = 5, large_client: in
 
     Clients of up to ``large_client`` hotels are counted pair by pair. A larger client, such as an agency,
     would give a pair for every two of its hotels. Hotels with the same large clients form a group
-    instead, and common large clients are counted per pair of groups. Of the hotels that share only large
+    instead, whose common large clients are counted in blocks of groups. Of the hotels that share only large
     clients with a hotel, the first ``k`` by that count can alone be among its best, so no others are
     listed. The result is exact and doesn't depend on ``large_client``.
     """
     visits = (reservations.where(F.col("client_id").isNotNull() & F.col("hotel_id").isNotNull())
               .select("client_id", "hotel_id").distinct())
-    large = visits.groupBy("client_id").count().where(F.col("count") > large_client).select("client_id")
+    large = stored(visits.groupBy("client_id").count().where(F.col("count") > large_client)
+                   .select("client_id", F.monotonically_increasing_id().alias("number")), "large-clients")
 
     few = visits.join(large, "client_id", "left_anti")
     pairs = (few.withColumnRenamed("hotel_id", "a").join(few.withColumnRenamed("hotel_id", "b"), "client_id")
@@ -94,21 +97,22 @@ def hotels_booked_together(reservations: DataFrame, k: int = 5, large_client: in
     both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
     pairs = pairs.select(both.alias("p"), "few").select("p.*", "few")
 
-    profiles = (visits.join(large, "client_id", "left_semi").groupBy("hotel_id")
-                .agg(F.array_sort(F.collect_set("client_id")).alias("clients")))
-    groups = profiles.groupBy("clients").agg(F.min("hotel_id").alias("group"))
+    profiles = (visits.join(large, "client_id").groupBy("hotel_id")
+                .agg(F.array_sort(F.collect_set("number")).alias("clients")))
+    profiles = stored(profiles, "hotel-clients")
+    groups = stored(profiles.groupBy("clients").agg(F.min("hotel_id").alias("group")), "hotel-groups")
     member = profiles.join(groups, "clients").select("hotel_id", "group")
-    clients = groups.select("group", F.explode("clients").alias("client"))
-    common = (clients.withColumnRenamed("group", "ga").join(clients.withColumnRenamed("group", "gb"), "client")
-              .groupBy("ga", "gb").agg(F.count(F.lit(1)).alias("many")))
     a_group = member.select(F.col("hotel_id").alias("a"), F.col("group").alias("ga"))
     b_group = member.select(F.col("hotel_id").alias("b"), F.col("group").alias("gb"))
+    pairs = pairs.join(a_group, "a", "left").join(b_group, "b", "left")
+    wanted = pairs.where("ga IS NOT NULL AND gb IS NOT NULL").select(F.col("ga").alias("a"), F.col("gb").alias("b"))
+    common = largest_overlaps(groups.toDF("members", "id"), wanted, k + 1).toDF("ga", "gb", "many")
 
     first = _best(b_group, "gb", ["b"], k + 1).drop("place")
     listed = _best(common.join(first, "gb"), "ga", [F.desc("many"), "b"], k + 1)
     through_large = (a_group.join(listed, "ga").where(F.col("a") != F.col("b"))
                      .select("a", "b", F.lit(0).cast("bigint").alias("few"), "many"))
-    through_few = (pairs.join(a_group, "a", "left").join(b_group, "b", "left").join(common, ["ga", "gb"], "left")
+    through_few = (pairs.join(common, ["ga", "gb"], "left")
                    .select("a", "b", "few", F.coalesce("many", F.lit(0)).alias("many")))
     shared = (through_few.unionByName(through_large).groupBy("a", "b")
               .agg((F.max("few") + F.max("many")).alias("shared_clients")))
