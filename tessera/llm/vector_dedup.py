@@ -16,40 +16,68 @@ from tessera.workspace import stored
 
 #: Allowance for rounding when a vector is placed in neighbouring cells.
 SLACK = 1e-6
+#: Rows in a cell below which smaller cells save nothing, and comparisons that take as long as moving a row.
+CELL_ROWS, MOVE = 500, 1000
 
 
-def _placed(centre: np.ndarray, width: int, threshold: float):
-    apart = np.linalg.norm(centre[:, None] - centre[None], axis=2)
+def _cells_of(rows: np.ndarray, centre: np.ndarray, threshold: float) -> np.ndarray:
+    """For each unit vector and cell, whether the vector is placed there."""
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centre @ centre.T))
     reach = np.sqrt(max(0.0, 2 - 2 * threshold)) / 2 + SLACK
+    near = rows @ centre.T
+    home = near.argmax(axis=1)
+    return near[np.arange(len(near)), home][:, None] - near <= reach * apart[home] + SLACK
+
+
+def fitted_centres(sample: np.ndarray, rows: int, threshold: float) -> tuple[np.ndarray, float]:
+    """Centres of as many cells as make the least work for ``rows`` vectors like those of the sample, and the
+    comparisons to expect. More rows get more cells, unless the vectors are so spread that most would lie
+    near many borders."""
+    best, least, count = None, np.inf, 1
+    while best is None or count <= min(len(sample) / 8, rows / CELL_ROWS):
+        centre = centres(sample, count, spherical=True)
+        share = _cells_of(sample, centre, threshold).mean(axis=0)
+        pairs = rows**2 * (share**2).sum() / 2
+        work = pairs + MOVE * rows * share.sum()
+        if work < least:
+            best, least = (centre, pairs), work
+        elif count > 16:
+            break
+        count *= 4
+    return best
 
+
+def _placed(centre: np.ndarray, width: int, threshold: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            near = unit(matrix(batch["vector"], width)) @ centre.T
-            home = near.argmax(axis=1)
-            inside = near[np.arange(len(near)), home][:, None] - near <= reach * apart[home]
+            inside = _cells_of(unit(matrix(batch["vector"], width)), centre, threshold)
             row, cell = np.nonzero(inside)
             out = batch.iloc[row].reset_index(drop=True)
             out["cell"] = cell.astype(np.int32)
-            out["places"] = (inside @ (1 << np.arange(len(centre), dtype=np.int64)))[row]
+            places = np.packbits(inside, axis=1)
+            out["places"] = [places[i].tobytes() for i in row]
             yield out
     return run
 
 
-def _compared(width: int, threshold: float, tile: int = 512):
+def _compared(width: int, threshold: float, tile: int = 512, step: int = 1 << 16):
     def run(unit_key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         """Links of one unit, each counted only in the first cell that holds both of its vectors."""
         cell, split = unit_key[-3], unit_key[-2] != unit_key[-1]
         x = unit(matrix(rows["vector"], width))
-        places, block = rows["places"].to_numpy(), rows["block"].to_numpy()
+        places, block = np.frombuffer(b"".join(rows["places"]), np.uint8).reshape(len(x), -1), rows["block"].to_numpy()
+        earlier = places & np.packbits(np.arange(8 * places.shape[1]) < cell)
         left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for start in range(0, len(x), tile):
             i, j = np.nonzero(x[start:start + tile] @ x[start:].T >= threshold)
             i, j = i + start, j + start
-            shared = places[i] & places[j]
-            keep = (i < j) & (shared & -shared == 1 << int(cell))
-            keep &= block[i] != block[j] if split else True
-            left.append(i[keep])
-            right.append(j[keep])
+            keep = (i < j) & (block[i] != block[j] if split else True)
+            i, j = i[keep], j[keep]
+            for part in range(0, len(i), step):
+                a, b = i[part:part + step], j[part:part + step]
+                first = ~(earlier[a] & earlier[b]).any(axis=1)
+                left.append(a[first])
+                right.append(b[first])
         i, j = np.concatenate(left), np.concatenate(right)
         copies, n = rows["copies"].to_numpy(), len(x)
         links = np.bincount(i, copies[j], n) + np.bincount(j, copies[i], n)
@@ -60,7 +88,7 @@ def _compared(width: int, threshold: float, tile: int = 512):
     return run
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.98, cells: int = 16, sample_rows: int = 4096,
+def near_vectors(vectors: DataFrame, threshold: float = 0.98, cells: int | None = None, sample_rows: int = 8192,
                  block_rows: int = 2048, id_col: str = "vec_id", vector_col: str = "embedding",
                  label_col: str = "label") -> DataFrame:
     """Link vectors of one label whose cosine is at least ``threshold``; keep one of each linked group.
@@ -69,7 +97,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, cells: int = 16, s
     (smallest id reachable over links, its own included) and ``kept`` (whether it is that one).
 
     Spherical k-means centres, fitted on at most ``sample_rows`` vectors, define the cells; every
-    vector is assigned. Two vectors this close that lie in different cells cannot both be far from
+    vector is assigned. Unless ``cells`` is given, their number grows with the rows, up to an eighth of the sample. Two vectors this close that lie in different cells cannot both be far from
     the border, so the nearer one is also placed in the other's cell, and no link is missed. Equal
     vectors are compared once. Large cells are dealt into bounded units of matrix products, which
     return link counts and one link per vector, never pairs.
@@ -78,19 +106,21 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, cells: int = 16, s
     components, links with nothing and is kept. Shorter vectors count as if padded with zeros.
     Repeated rows are copies that link with each other.
     """
-    if not 1 <= cells <= 62:
-        raise ValueError("cells must be between 1 and 62")
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
     live = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & usable("vector")
                       & F.exists("vector", lambda x: x != 0))
     classes = stored(live.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
                      .withColumn("node", F.monotonically_increasing_id()), "vector-classes")
-    width = classes.agg(F.max(F.size("vector"))).first()[0] or 1
+    count, width = classes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    width = max(width, 1)
     sample = unit(sampled(classes, "vector", sample_rows, width))
-    centre = centres(sample, cells, spherical=True) if len(sample) else np.eye(1, width)
+    if not len(sample):
+        centre = np.eye(1, width)
+    else:
+        centre = centres(sample, cells, spherical=True) if cells else fitted_centres(sample, count, threshold)[0]
     kinds = {f.name: f.dataType.simpleString() for f in classes.schema}
     placed = classes.mapInPandas(_placed(centre, width, threshold),
-                                 ", ".join(f"{k} {v}" for k, v in kinds.items()) + ", cell int, places long")
+                                 ", ".join(f"{k} {v}" for k, v in kinds.items()) + ", cell int, places binary")
     units = comparison_units(stored(placed, "vector-cells"), ["label", "cell"], "node", block_rows)
     found = stored(units.groupBy("label", "cell", "left", "right")
                    .applyInPandas(_compared(width, threshold), "node long, links long, to long"), "vector-links")

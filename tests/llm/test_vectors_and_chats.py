@@ -7,7 +7,7 @@ import pytest
 
 from tessera.llm.chat import collapse_snapshots
 from tessera.llm.nearest import top_inner_products
-from tessera.llm.vector_dedup import near_vectors
+from tessera.llm.vector_dedup import fitted_centres, near_vectors
 
 VECTORS = "vec_id long, embedding array<float>, label int, size int, links int, first string"
 NAN, INF = float("nan"), float("inf")
@@ -30,9 +30,9 @@ def table(spark, vectors):
     return spark.createDataFrame([(*r, 1, 2, "x") for r in vectors], VECTORS)
 
 
-@pytest.mark.parametrize("block_rows", [2048, 32])
-def test_links_equal_all_pairs(spark, vectors, table, block_rows):
-    got = {r["vec_id"]: r for r in near_vectors(table, 0.98, cells=6, block_rows=block_rows).collect()}
+@pytest.mark.parametrize("block_rows, cells", [(2048, 6), (32, 6), (2048, 90), (2048, None)])
+def test_links_equal_all_pairs(spark, vectors, table, block_rows, cells):
+    got = {r["vec_id"]: r for r in near_vectors(table, 0.98, cells=cells, block_rows=block_rows).collect()}
     whole = vectors[:430] + [(507, vectors[2][1][:3] + [0.0] * 5, 1)]
     x = np.array([v for _, v, _ in whole], float)
     x /= np.linalg.norm(x, axis=1)[:, None]
@@ -80,6 +80,14 @@ def test_vectors_of_one_id_keep_their_own_links(spark):
     assert sorted(tuple(r)[:3] for r in got) == [(0, 1, 0), (1, 1, 0), (1, 2, 1), (2, 2, 1), (3, 2, 1), (5, 0, 5)]
 
 
+def test_comparisons_of_clustered_vectors_grow_slower_than_the_square():
+    pick = np.random.default_rng(2)
+    sample = pick.normal(size=(500, 32))[pick.integers(0, 500, 8192)] + pick.normal(size=(8192, 32)) * 0.1
+    sample /= np.linalg.norm(sample, axis=1)[:, None]
+    (few, pairs), (many, more) = (fitted_centres(sample, rows, 0.98) for rows in (50_000, 200_000))
+    assert len(few) < len(many) and more < 8 * pairs < 16 * pairs
+
+
 def test_few_or_no_vectors(spark, table):
     none = table.where("false")
     assert near_vectors(none).count() == 0
