@@ -16,6 +16,8 @@ from tessera.workspace import stored
 
 #: BM25's usual constants: how soon repeats of a word stop counting, and how much length matters.
 K1, B = 1.2, 0.75
+#: So many of a document's neighbours are put in order at first, which nearly always fills its window.
+NEAREST = 32
 #: Into how many groups the second tokens of a topic are put.
 SLOTS = 32
 #: Numbers of sequences that one document fills start here, those of mixed ones at 0.
@@ -51,16 +53,27 @@ class LexicalIndex:
         by_token = np.argsort(self.tokens, kind="stable")
         self.held, self.gain = owner[by_token], weight[by_token]
         self.at = np.searchsorted(self.tokens[by_token], np.arange(len(known.spread) + 1))
+        self.steps = np.arange(len(self.held))
 
-    def neighbours(self, doc: int, unused: np.ndarray) -> np.ndarray:
+    def keep(self, unused: np.ndarray) -> None:
+        """Drop the postings of all other documents, so that later searches don't read them."""
+        kept = unused[self.held]
+        self.at = np.r_[0, np.cumsum(kept)][self.at]
+        self.held, self.gain = self.held[kept], self.gain[kept]
+
+    def neighbours(self, doc: int, unused: np.ndarray) -> Iterator[int]:
         """All unused documents that share an informative token with ``doc``, best first."""
         tokens = self.tokens[self.first[doc]:self.first[doc + 1]]
-        spans = [slice(a, b) for a, b in zip(self.at[tokens].tolist(), self.at[tokens + 1].tolist())]
-        if not spans:
-            return np.zeros(0, np.int64)
-        score = np.bincount(np.concatenate([self.held[s] for s in spans]), np.concatenate([self.gain[s] for s in spans]), len(unused))
+        start, size = self.at[tokens], self.at[tokens + 1] - self.at[tokens]
+        ends = np.cumsum(size)
+        postings = np.repeat(start - ends + size, size)
+        postings += self.steps[:len(postings)]
+        score = np.bincount(self.held[postings], self.gain[postings], len(unused))
         near = np.flatnonzero(unused & (score > 0))
-        return near[np.argsort(-score[near], kind="stable")]
+        score = score[near]
+        best = score >= (np.partition(score, -NEAREST)[-NEAREST] if len(near) > NEAREST else 0)
+        for part in (best, ~best):
+            yield from near[part][np.argsort(-score[part], kind="stable")].tolist()
 
 
 def fill(docs: list[np.ndarray], copies: np.ndarray, index: LexicalIndex, length: int) -> list[tuple[int, int, int, int, int]]:
@@ -77,18 +90,16 @@ def fill(docs: list[np.ndarray], copies: np.ndarray, index: LexicalIndex, length
     """
     turn, now = pd.Series(copies).groupby(copies).cumcount().to_numpy(), 0
     unused, last = np.ones(len(docs), bool), np.full(copies.max() + 1, -2)
-    pieces, queue, window, offset = [], [], 0, 0
-    for _ in docs:
-        while queue and last[copies[queue[-1]]] >= window - 1:
-            queue.pop()
-        seed = offset == 0 or not queue
-        if not queue:
+    pieces, near, window, offset, indexed = [], iter(()), 0, 0, len(docs)
+    for done in range(1, len(docs) + 1):
+        doc, start = next((d for d in near if last[copies[d]] < window - 1), None), 0
+        seed = offset == 0 or doc is None
+        if doc is None:
             if not (unused & (turn == now)).any():
                 now += 1
             left = np.flatnonzero(unused & (turn == now))
             before = last[copies[left]]
-            queue = [left[np.argmin(np.maximum(before, window - 2))]]
-        doc, start = int(queue.pop()), 0
+            doc = int(left[np.argmin(np.maximum(before, window - 2))])
         unused[doc] = False
         while start < len(docs[doc]):
             size = min(length - offset, len(docs[doc]) - start)
@@ -98,7 +109,10 @@ def fill(docs: list[np.ndarray], copies: np.ndarray, index: LexicalIndex, length
                 window, offset, seed = window + 1, 0, True
         last[copies[doc]] = pieces[-1][3]
         if seed:
-            queue = index.neighbours(doc, unused & (turn == now))[::-1].tolist()
+            if len(docs) - done < 0.8 * indexed:
+                indexed = len(docs) - done
+                index.keep(unused)
+            near = index.neighbours(doc, unused & (turn == now))
     return pieces
 
 

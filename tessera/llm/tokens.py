@@ -9,8 +9,9 @@ from functools import lru_cache
 import numpy as np
 import tiktoken
 
-#: How byte-level BPE vocabularies of the GPT-2 family split a text before merging, written so that no run is tried twice.
-SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: How byte-level BPE vocabularies of the GPT-2 family split a text before merging. The first group needs no
+#: look-ahead, so the expression engine finds nearly every part in a single step.
+SPLIT = r"""(?:'(?:[sdmt]|ll|ve|re)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+))|\s++$|\s+(?!\S)|\s"""
 
 
 @lru_cache(maxsize=2)

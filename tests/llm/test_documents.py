@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from tokenizers import Tokenizer
 from tessera.llm.licenses import license_mentions
 from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.mixing import mix_sources, mixing_exponent
-from tessera.llm.packing import pack_documents
+from tessera.llm.packing import B, K1, LexicalIndex, Statistics, fill, pack_documents
 from tessera.llm.quality import fit_quality, marginals, quality_of
 from tessera.llm.simhash import close_pairs, fingerprint, simhash_groups
 from tessera.llm.surrogates import replace_personal_data
+from tessera.llm.tokens import token_ids
 from tests.llm.rows import DOCS, documents, odd_documents
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -179,6 +181,48 @@ def test_windows_of_short_texts_hold_neighbours_only(spark, ranks):
     assert sum(max(Counter(w).values()) for w in windows.values()) / sum(map(len, windows.values())) > 0.8
 
 
+def lexical_rows(docs):
+    """Rows as the index takes them, of documents given as lists of token numbers."""
+    found = [np.unique(np.array(d, "<u4"), return_counts=True) for d in docs]
+    return pd.DataFrame({"terms": [t.tobytes() for t, _ in found], "counts": [c.astype("<u4").tobytes() for _, c in found],
+                         "doc_tokens": [len(d) for d in docs]})
+
+
+def test_neighbours_come_in_the_order_of_bm25():
+    pick = random.Random(3)
+    docs = [[min(int(pick.expovariate(0.05)), 199) for _ in range(pick.randrange(5, 60))] for _ in range(150)]
+    spread = np.bincount([t for d in docs for t in set(d)], minlength=200)
+    mean, unused = float(np.mean([len(d) for d in docs])), np.array([i % 4 > 0 for i in range(150)])
+    index = LexicalIndex(lexical_rows(docs), Statistics(150, mean, spread))
+    for turn in range(2):
+        for seed in range(0, 150, 7):
+            score = {}
+            for i in np.flatnonzero(unused).tolist():
+                score[i] = sum(np.log(1 + (150 - spread[t] + 0.5) / (spread[t] + 0.5)) * docs[i].count(t) * (K1 + 1)
+                               / (docs[i].count(t) + K1 * (1 - B + B * len(docs[i]) / mean))
+                               for t in set(docs[seed]) & set(docs[i]) if 2 <= spread[t] <= 75)
+            got = list(index.neighbours(seed, unused))
+            assert sorted(got) == [i for i in score if score[i] > 0]
+            assert np.allclose([score[i] for i in got], sorted((x for x in score.values() if x > 0), reverse=True))
+        index.keep(unused)
+
+
+def test_searches_leave_out_what_is_already_packed():
+    docs = [np.array([i % 10, 10 + i % 7, 17 + i % 3] * 4, "<u4") for i in range(300)]
+    index = LexicalIndex(lexical_rows(docs), Statistics(300, 12.0, np.bincount(np.concatenate([np.unique(d) for d in docs]))))
+    before = len(index.held)
+    assert sorted({p[0] for p in fill(docs, np.arange(300), index, 32)}) == list(range(300))
+    assert before == 900 and len(index.held) < before / 10
+
+
+def test_texts_are_split_as_the_tokenizer_does(ranks):
+    pick, tokenizer = random.Random(6), Tokenizer.from_file(ranks.replace(".tiktoken", ".json"))
+    parts = [*" \t\n\r\x1c\x85\xa0\u3000'sdmtlvreSDab1९Ⅷ½.,!é漢\u0301\u200d😀\x00", "  ", "\n\n", "'ll", "'ve", " '", "<|endoftext|>"]
+    for _ in range(3000):
+        text = "".join(pick.choices(parts, k=pick.randrange(60)))
+        assert token_ids(ranks, text, 0).tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["Released under the MIT License. MIT-license; permit licenses", "Licenced under the Apache Lcense, Version 2.0",
              "nothing", None, "é MIT  \n License" + " word" * 3 + " CC BY 4.0"]
