hotels_booked_together: drop hopeless pairs before looking up large clients

Symptom: Ten times the reservations gave 24 times the shuffle (9 and 216 MB) and 12 times the CPU seconds (2.3 and 26.7).
Evidence: The self-join for pairs of hotels ran twice, and all 3.3 million pairs then went through four more exchanges to find their common large clients. Only 64,580 of them could still reach a hotel's best five.
Fix: Visits and pair counts are written once and read back. A pair is kept only if its count, plus the most large clients that both hotels can share, reaches the k-th best count of the hotel. Overlaps of large clients are computed once instead of twice.
Effect: at 1 GB of input CPU 1862 -> 984 s, shuffle 2.49 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.32 GB, longest task 44 -> 38 s, peak JVM execution memory of a task 688 -> 474 MB; at 6 GB of input CPU 28248 -> 14590 s, shuffle 18.28 -> 7.04 GB, spill 6.23 -> 3.99 GB, read 0.52 -> 2.84 GB, longest task 244 -> 363 s, peak JVM execution memory of a task 1426 -> 1309 MB; with hot keys, at 1 GB of input CPU 881 -> 679 s, shuffle 1.35 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.23 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 440 -> 268 MB.

@@ -77,6 +77,24 @@ def _best(rows: DataFrame, by: str, order: list, n: int) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
+def _promising_pairs(visits: DataFrame, large: DataFrame, k: int) -> DataFrame:
+    """Hotels ``a, b`` with common clients in ``visits``, as ``few``, if ``b`` can be among the ``k`` best of ``a``.
+
+    ``large`` has the number of further clients of a hotel, as ``large``. Each pair comes in both directions.
+    """
+    sized = visits.join(large, "hotel_id", "left").select("client_id", "hotel_id", F.coalesce("large", F.lit(0)).alias("large"))
+    counts = (sized.toDF("client_id", "a", "large_a").join(sized.toDF("client_id", "b", "large_b"), "client_id")
+              .where(F.col("a") < F.col("b")).groupBy("a", "b", F.least("large_a", "large_b").alias("more"))
+              .agg(F.count(F.lit(1)).alias("few")))
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    pairs = stored(counts, "hotel-pairs").select(both.alias("p"), "few", "more").select("p.*", "few", "more")
+    as_good = F.sum("count").over(Window.partitionBy("a").orderBy(F.desc("few")))
+    last = stored(pairs.groupBy("a", "few").count().withColumn("as_good", as_good).where(F.col("as_good") >= k)
+                  .groupBy("a").agg(F.max("few").alias("least")), "hotel-bounds")
+    return (pairs.join(last, "a", "left").where(F.col("least").isNull() | (F.col("few") + F.col("more") >= F.col("least")))
+            .select("a", "b", "few"))
+
+
 def hotels_booked_together(reservations: DataFrame, k: int = 5, large_client: int = 200) -> DataFrame:
     """For every hotel, the ``k`` others with the most clients in common, ties to the smaller id.
 
@@ -85,28 +103,27 @@ def hotels_booked_together(reservations: DataFrame, k: int = 5, large_client: in
     instead, whose common large clients are counted in blocks of groups. Of the hotels that share only large
     clients with a hotel, the first ``k`` by that count can alone be among its best, so no others are
     listed. The result is exact and doesn't depend on ``large_client``.
+
+    Two hotels have at most as many large clients in common as either has. Pairs that this can't lift to the
+    ``k``-th best count of a hotel are dropped before the large clients are looked at.
     """
-    visits = (reservations.where(F.col("client_id").isNotNull() & F.col("hotel_id").isNotNull())
-              .select("client_id", "hotel_id").distinct())
+    visits = stored(reservations.where(F.col("client_id").isNotNull() & F.col("hotel_id").isNotNull())
+                    .select("client_id", "hotel_id").distinct(), "hotel-visits")
     large = stored(visits.groupBy("client_id").count().where(F.col("count") > large_client)
                    .select("client_id", F.monotonically_increasing_id().alias("number")), "large-clients")
-
-    few = visits.join(large, "client_id", "left_anti")
-    pairs = (few.withColumnRenamed("hotel_id", "a").join(few.withColumnRenamed("hotel_id", "b"), "client_id")
-             .where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("few")))
-    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    pairs = pairs.select(both.alias("p"), "few").select("p.*", "few")
-
     profiles = (visits.join(large, "client_id").groupBy("hotel_id")
                 .agg(F.array_sort(F.collect_set("number")).alias("clients")))
     profiles = stored(profiles, "hotel-clients")
+    pairs = stored(_promising_pairs(visits.join(large, "client_id", "left_anti"),
+                                    profiles.select("hotel_id", F.size("clients").alias("large")), k), "promising-pairs")
+
     groups = stored(profiles.groupBy("clients").agg(F.min("hotel_id").alias("group")), "hotel-groups")
     member = profiles.join(groups, "clients").select("hotel_id", "group")
     a_group = member.select(F.col("hotel_id").alias("a"), F.col("group").alias("ga"))
     b_group = member.select(F.col("hotel_id").alias("b"), F.col("group").alias("gb"))
     pairs = pairs.join(a_group, "a", "left").join(b_group, "b", "left")
     wanted = pairs.where("ga IS NOT NULL AND gb IS NOT NULL").select(F.col("ga").alias("a"), F.col("gb").alias("b"))
-    common = largest_overlaps(groups.toDF("members", "id"), wanted, k + 1).toDF("ga", "gb", "many")
+    common = stored(largest_overlaps(groups.toDF("members", "id"), wanted, k + 1).toDF("ga", "gb", "many"), "group-overlaps")
 
     first = _best(b_group, "gb", ["b"], k + 1).drop("place")
     listed = _best(common.join(first, "gb"), "ga", [F.desc("many"), "b"], k + 1)

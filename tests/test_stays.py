@@ -85,6 +85,20 @@ def test_shared_clients_do_not_depend_on_the_split(spark, folder, reservations,
     assert set(got) == want and len(got) == len(want)
 
 
+def test_hopeless_pairs_are_not_looked_up(spark, monkeypatch):
+    """Made up: ten towns of four hotels. Five clients a town book all its hotels, one client books the first
+    hotel of every town, and an agency books everywhere. Only the hotels of a town can be each other's best."""
+    visits = [(5 * town + n, 10 * town + hotel) for town in range(10) for n in range(5) for hotel in range(4)]
+    visits += [(100, 10 * town) for town in range(10)] + [(200, 10 * town + hotel) for town in range(10) for hotel in range(4)]
+    table = spark.createDataFrame([*visits, *visits[:70], (None, 3), (None, 13), (7, None), (None, None)], "client_id long, hotel_id long")
+    asked, search = [], plan.largest_overlaps
+    monkeypatch.setattr(plan, "largest_overlaps", lambda sets, wanted, keep: asked.append(wanted.count()) or search(sets, wanted, keep))
+    got = rows(plan.hotels_booked_together(table, k=3, large_client=20))
+    assert set(got) == {(10 * town + a, place, 10 * town + b, 6) for town in range(10) for a in range(4)
+                        for place, b in enumerate([b for b in range(4) if b != a], 1)} and len(got) == 120
+    assert asked == [120]
+
+
 def test_one_night_separates_trips(spark):
     d = dt.date
     made_up = spark.createDataFrame(
