missed_connections: send each end of a flight over the network once

Symptom: The query shuffled 240 MB for a flight table of 60 MB.
Evidence: Arrivals and departures were first shuffled to count equal ones, which merged 2% of the rows, then shuffled again for the join, every departure twice.
Fix: Both sides go straight to the airport and time slot where they meet. Slots are twice as wide, so fewer departures go to two of them. Equal departures are counted there, in the order that the join sorts them in anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1089 -> 873 s, shuffle 2.43 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 24 -> 34 s, peak JVM execution memory of a task 340 -> 407 MB; at 6 GB of input CPU 5108 -> 4870 s, shuffle 13.68 -> 6.77 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 1019 -> 774 s, shuffle 2.40 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 340 -> 405 MB.

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.journeys import earliest_arrivals as search
@@ -38,25 +38,30 @@ def missed_connections(valid: DataFrame, within: int = 120) -> DataFrame:
     A connection is a flight in and another one out that is due at most ``within`` minutes later. It is
     missed if the first is late and lands after the second has left.
 
-    Flights are counted per airport and minute first, late ones also per minute of landing. These counts
-    meet in slots of ``within`` minutes, so a hub's flights are never compared across days, and the work
-    at a hub is bounded by its minutes, however many rows it holds.
+    Flights meet in slots of twice ``within`` minutes, so a hub's flights are never compared across days. A
+    departure goes to every slot from which it can be reached, mostly one. Departures are counted per minute
+    where they meet the arrivals: each arrival is compared with a hub's minutes, however many flights leave in them.
     """
     flights = with_due_times(valid)
     landed = F.when(F.col("is_delayed") == 1, F.col("due_in") + F.coalesce("arr_delay", F.lit(0))).alias("landed")
     left = (F.col("due_out") + F.coalesce("dep_delay", F.lit(0))).alias("left")
-    width = max(within, 1)
-    slot = F.floor(F.col("due_out") / width)
+    width = max(2 * within, 1)
+    slot = lambda minute: F.floor(minute / width)
     arrivals = (flights.where(F.col("dest").isNotNull() & F.col("due_in").isNotNull())
-                .groupBy(F.col("dest").alias("airport"), "due_in", landed).agg(F.count(F.lit(1)).alias("arrivals"))
-                .withColumn("slot", F.floor(F.col("due_in") / width)))
+                .select(F.col("dest").alias("airport"), slot(F.col("due_in")).alias("slot"), "due_in", landed))
+    slots = F.explode(F.sequence(slot(F.col("due_out") - within), slot(F.col("due_out"))))
+    # Equal departures are counted in the order that the join needs anyway, so neither is sorted or shuffled again.
+    equal = Window.partitionBy("airport", "slot", "due_out", "left").orderBy("left")
+    whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     departures = (flights.where(F.col("origin").isNotNull() & F.col("due_out").isNotNull())
-                  .groupBy(F.col("origin").alias("airport"), "due_out", left).agg(F.count(F.lit(1)).alias("departures"))
-                  .withColumn("slot", F.explode(F.array(slot, slot - 1))))
+                  .select(F.col("origin").alias("airport"), slots.alias("slot"), "due_out", left)
+                  .repartition("airport", "slot")
+                  .withColumn("departures", F.count(F.lit(1)).over(whole))
+                  .withColumn("copy", F.row_number().over(equal)).where(F.col("copy") == 1).drop("copy"))
     in_time = F.col("due_out").between(F.col("due_in"), F.col("due_in") + within)
     lost = F.coalesce(F.col("landed") > F.col("left"), F.lit(False)).cast("long")
     pairs = (arrivals.join(departures, ["airport", "slot"]).where(in_time)
-             .select("airport", "due_in", (F.col("arrivals") * F.col("departures")).alias("n"), lost.alias("lost")))
+             .select("airport", "due_in", F.col("departures").alias("n"), lost.alias("lost")))
     # A round trip without flying time would connect with itself.
     itself = (flights.where((F.col("origin") == F.col("dest")) & in_time)
               .select(F.col("dest").alias("airport"), "due_in", landed, left)

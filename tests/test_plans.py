@@ -58,3 +58,14 @@ def test_hub_connections_join_counts_not_flights(spark, small):
     join_at = text.index("Join")
     assert "HashAggregate" in text[join_at:] and "CartesianProduct" not in text
     assert "partial_count(1)" in text
+
+
+def test_connections_shuffle_each_end_of_a_flight_once(spark, small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_of(flights.missed_connections(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert text.count("Exchange hashpartitioning(airport") == 3  # arrivals, departures and the sums per day
+    assert text.count("Exchange") == 3 and text.count("Sort [airport") == 2
