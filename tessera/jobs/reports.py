flight_report_files: share one count among ten reports, split each line once

Symptom: For 2.6 million flights the script read 48.6 million rows, and most of its 74 CPU seconds went into parsing the text.
Evidence: Each of the 17 analyses scanned the parsed flights. The filter for valid flights was pushed onto the text, where it split a line into its 29 fields again for every test of a field: 48 of the CPU seconds.
Fix: Flights are counted once per carrier, month and day of week, and the ten analyses that need no more run on these counts. The text is parsed without a filter; valid flights are picked when the Parquet table is read.
Effect: at 1 GB of input CPU 1590 -> 1068 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.80 GB, longest task 45 -> 24 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6747 -> 3608 s, shuffle 0.36 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 23.00 -> 22.81 GB, longest task 51 -> 24 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1492 -> 1084 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.80 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -10,7 +10,7 @@ from tessera.plans import bookings, films, flights, payroll
 from tessera.plans.reports import write_reports
 from tessera.sinks import load_table, reset_tables, write_bucketed, write_partitioned
 from tessera.sources import read_delimited, read_nested_json, read_table
-from tessera.workspace import fresh_database, fresh_path
+from tessera.workspace import fresh_database, fresh_path, stored
 
 FLIGHT_REPORTS = ["busiest_airports", "airport_traffic_by_year", "carrier_volume_by_year", "carrier_popularity",
                   "delays_by_year", "delays_by_month", "delays_by_weekday", "delays_by_hour", "carrier_delays",
@@ -20,7 +20,8 @@ FLIGHT_REPORTS = ["busiest_airports", "airport_traffic_by_year", "carrier_volume
 
 
 #: The columns that the flight analyses use.
-FLIGHT_FIELDS = ["year", "month", "day_of_week", "dep_time", "carrier", "origin", "dest", "distance", "is_delayed"]
+FLIGHT_FIELDS = ["year", "month", "day_of_week", "dep_time", "carrier", "origin", "dest", "distance", "arr_delay",
+                 "cancelled"]
 
 
 def _parsed_once(rows: DataFrame, label: str) -> DataFrame:
@@ -70,12 +71,15 @@ def flight_reports(spark: SparkSession, flights_path: str, out: str, parsed: str
     A header line reads as a row with a null year, which the validity filter drops. The text is
     parsed once into a Parquet table at ``parsed`` (a fresh folder under the checkpoint folder by
     default): every analysis then reads only its own columns, and a lost executor re-reads that
-    table instead of re-parsing the text.
+    table instead of re-parsing the text. Analyses of carriers and days share one count of it.
     """
     parsed = parsed or fresh_path(spark, "flights_parsed")
-    flights.valid_flights(read_delimited(spark, flights_path, schemas.FLIGHTS)).select(*FLIGHT_FIELDS).write.mode("error").parquet(parsed)
-    valid = spark.read.parquet(parsed)
-    return write_reports(spark, {name: getattr(flights, name)(valid) for name in FLIGHT_REPORTS}, out)
+    # Valid flights are picked from the table: a filter on the text would split each line again for every test.
+    read_delimited(spark, flights_path, schemas.FLIGHTS).select(*FLIGHT_FIELDS).write.mode("error").parquet(parsed)
+    valid = flights.valid_flights(spark.read.parquet(parsed))
+    counts = stored(flights.carrier_day_counts(valid), "flights_counted")
+    return write_reports(spark, {name: getattr(flights, name)(counts if name in flights.CARRIER_DAY_ANALYSES else valid)
+                                 for name in FLIGHT_REPORTS}, out)
 
 
 def booking_reports(guests: DataFrame, hotels: DataFrame, reservations: DataFrame, out: str) -> DataFrame:

@@ -24,8 +24,29 @@ def valid_flights(flights: DataFrame, late_after: int = 15) -> DataFrame:
             .withColumn("is_delayed", late.cast("int")))
 
 
+def carrier_day_counts(valid: DataFrame) -> DataFrame:
+    """Valid flights counted per carrier, month and day of week: ``flights``, and those late as ``is_delayed``.
+
+    ``CARRIER_DAY_ANALYSES`` give the same result over these few rows as over the flights themselves.
+    """
+    return (valid.groupBy("year", "month", "day_of_week", "carrier")
+            .agg(F.count(F.lit(1)).alias("flights"), F.sum("is_delayed").alias("is_delayed")))
+
+
+CARRIER_DAY_ANALYSES = {"carrier_volume_by_year", "carrier_popularity", "delays_by_year", "delays_by_month", "delays_by_weekday",
+                        "carrier_delays", "carrier_delays_by_year", "carrier_delays_by_month", "carrier_delays_by_weekday",
+                        "worst_carriers"}
+
+
+def _number(rows: DataFrame, known: str | None = None) -> Column:
+    """The number of flights in a group of ``rows``, which are flights or ``carrier_day_counts``; only those with ``known``."""
+    if "flights" not in rows.columns:
+        return F.count(known or F.lit(1))
+    return F.sum(F.when(F.col(known).isNotNull(), F.col("flights")).otherwise(0) if known else "flights")
+
+
 def _delay_measures(valid: DataFrame, keys: list[Column | str], counted: str | None, rate: str) -> DataFrame:
-    total = F.count(counted) if counted else F.count(F.lit(1))
+    total = _number(valid, counted)
     return (valid.groupBy(*keys)
             .agg(total.alias("total_flights"), F.sum("is_delayed").cast("bigint").alias("delayed_flights"))
             .withColumn(rate, ratio(F.col("delayed_flights"), F.col("total_flights"))))
@@ -56,7 +77,7 @@ def airport_traffic_by_year(valid: DataFrame) -> DataFrame:
 
 
 def _carrier_years(valid: DataFrame) -> DataFrame:
-    return (valid.groupBy("year", "carrier").agg(F.count(F.lit(1)).alias("flight_count"))
+    return (valid.groupBy("year", "carrier").agg(_number(valid).alias("flight_count"))
             .withColumn("log_volume", F.log10(F.col("flight_count").cast("double"))))
 
 
